@@ -122,3 +122,17 @@ HORIZON_END = dt.date(2024, 7, 1)
 HISTORY_START = dt.date(2012, 7, 1)
 HISTORY_END = dt.date(2022, 12, 31)
 WEAK_CORRELATION = 0.05
+
+# Category values that get their own daily breakdown column, per field.
+STATUS_VALUES = ORDER_STATUSES
+DEVICE_VALUES = ("desktop", "mobile", "tablet")
+SOURCE_VALUES = ("direct", "email_campaign", "organic_search", "paid_search", "referral", "social_media")
+PAYMENT_VALUES = ("apple_pay", "bank_transfer", "cod", "credit_card", "paypal")
+REGION_VALUES = ("Central", "East", "West")
+CATEGORY_VALUES = ("Casual", "GenZ", "Outdoor", "Streetwear")
+SEGMENT_VALUES = ("Activewear", "All-weather", "Balanced", "Everyday", "Performance", "Premium", "Standard", "Trendy")
+RETURN_REASONS = ("changed_mind", "defective", "late_delivery", "not_as_described", "wrong_size")
+AGE_GROUPS = ("18-24", "25-34", "35-44", "45-54", "55+")
+GENDERS = ("Female", "Male", "Non-binary")
+PROMO_TYPES = ("fixed", "percentage")
+PROMO_CHANNELS = ("online", "all_channels", "email", "social_media")

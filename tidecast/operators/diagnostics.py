@@ -165,17 +165,26 @@ def top_correlated(corr: DataFrame, k: int = 20) -> DataFrame:
 def collinear_pairs(e: DataFrame, ranked: Sequence[str], k: int = 10) -> DataFrame:
     """The ``k`` most collinear pairs among ``ranked`` features (better-ranked first).
 
-    All pair correlations come from one aggregate over the wide table; an
-    undefined correlation drops its pair.
+    All pair correlations come from one aggregate over the wide table: a sample
+    variance per feature and a sample covariance per pair, both computed with
+    Spark's numerically stable running updates. The table is expected to be
+    complete (the engineered table is zero-filled); an undefined correlation,
+    such as one with a constant feature, drops its pair.
     """
     ranked = list(ranked)
     pairs = [(i, j) for i in range(len(ranked)) for j in range(i + 1, len(ranked))]
     if not pairs:
         return e.sparkSession.createDataFrame([], "rank int, feature_1 string, feature_2 string, abs_corr double")
-    aggs = [F.abs(safe_corr(F.col(f"`{ranked[i]}`"), F.col(f"`{ranked[j]}`"))).alias(f"p{n}") for n, (i, j) in enumerate(pairs)]
-    wide = e.agg(*aggs)
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(ranked[i]).alias("feature_1"), F.lit(ranked[j]).alias("feature_2"), F.col(f"p{n}").alias("abs_corr"))
+    col = [F.col(f"`{f}`").cast("double") for f in ranked]
+    stats = e.agg(
+        *[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(col)],
+        *[F.covar_samp(col[i], col[j]).alias(f"c{n}") for n, (i, j) in enumerate(pairs)],
+    )
+    long = stats.select(F.explode(F.array(*[
+        F.struct(
+            F.lit(ranked[i]).alias("feature_1"), F.lit(ranked[j]).alias("feature_2"),
+            F.abs(safe_div(F.col(f"c{n}"), F.sqrt(F.col(f"v{i}") * F.col(f"v{j}")))).alias("abs_corr"),
+        )
         for n, (i, j) in enumerate(pairs)
     ])).alias("p")).select("p.*").where(F.col("abs_corr").isNotNull())
     w = Window.orderBy(F.desc("abs_corr"), "feature_1", "feature_2")

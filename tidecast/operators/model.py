@@ -1,0 +1,228 @@
+"""Boosted-tree regression of daily targets with MLlib, time-ordered validation and tuning.
+
+Each target gets its own ``GBTRegressor`` (squared loss) on the label
+``log(1 + y)``, with rows weighted by recency. Early stopping reads the
+validation loss curve of a fitted model (``evaluateEachIteration``) and
+scores with the best round; tuning fits many candidates concurrently from
+driver threads, each fit a distributed MLlib job over a cached fold table.
+Only parameters, loss curves and scalar scores reach the driver.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidecast import config
+from tidecast.functions.columns import inverse_target, log_target
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    """Tree-booster settings, in the units of the search space.
+
+    ``feature_fraction`` is sampled per split node; ``min_child_weight`` is a
+    total sample weight, turned into MLlib's weight fraction per node; ``gamma``
+    is a minimum loss reduction, turned into a minimum gain per unit weight.
+    """
+
+    learning_rate: float = 0.05
+    max_depth: int = 6
+    subsample: float = 0.8
+    feature_fraction: float = 0.7
+    min_child_weight: int = 10
+    gamma: float = 0.0
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """Budget of the boosted-tree job: trials, folds, tree counts and patience.
+
+    The defaults keep the method's structure (30 seeded trials on 3 folds, a
+    5-fold backtest, patience-based early stopping) with tree counts sized
+    for MLlib, where every tree is a few Spark jobs. ``FULL_SETTINGS`` holds
+    the long-run budget.
+    """
+
+    trials: int = 30
+    tuning_folds: int = 3
+    tuning_trees: int = 4
+    tuning_patience: int = 100
+    cv_folds: int = 5
+    cv_trees: int = 12
+    cv_patience: int = 150
+    final_trees: int = 12
+    early_stopping_rounds: int = 30
+    parallelism: int = 16
+    seed: int = config.SEED
+    max_bins: int = 32
+
+
+FULL_SETTINGS = ModelSettings(tuning_trees=2000, cv_trees=5000, final_trees=5000, early_stopping_rounds=5000)
+
+# Search space of the tuning: (low, high) per parameter; the learning rate is drawn on a log scale.
+SEARCH_SPACE = {
+    "learning_rate": (0.005, 0.1),
+    "max_depth": (4, 10),
+    "subsample": (0.6, 0.95),
+    "feature_fraction": (0.4, 0.9),
+    "min_child_weight": (3, 30),
+    "gamma": (0.0, 1.0),
+}
+
+
+def draw_candidates(trials: int, seed: int = config.SEED) -> list[BoostParams]:
+    """``trials`` seeded candidate settings from the search space."""
+    rng = np.random.default_rng(seed)
+    out = []
+    for _ in range(trials):
+        lo, hi = SEARCH_SPACE["learning_rate"]
+        out.append(BoostParams(
+            learning_rate=float(math.exp(rng.uniform(math.log(lo), math.log(hi)))),
+            max_depth=int(rng.integers(SEARCH_SPACE["max_depth"][0], SEARCH_SPACE["max_depth"][1] + 1)),
+            subsample=float(rng.uniform(*SEARCH_SPACE["subsample"])),
+            feature_fraction=float(rng.uniform(*SEARCH_SPACE["feature_fraction"])),
+            min_child_weight=int(rng.integers(SEARCH_SPACE["min_child_weight"][0], SEARCH_SPACE["min_child_weight"][1] + 1)),
+            gamma=float(rng.uniform(*SEARCH_SPACE["gamma"])),
+        ))
+    return out
+
+
+def assemble(table: DataFrame, features: Sequence[str], target: str, keys: Sequence[str] = (),
+             weight_col: str | None = "weight", extra: Sequence[str] = ()) -> DataFrame:
+    """(keys, date, features vector, label = log(1 + target), weight, target, extra) rows."""
+    keys = list(keys)
+    vec = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    base = table.select(
+        *keys, "date", *[F.col(f"`{f}`").cast("double").alias(f) for f in features],
+        log_target(target).alias("label"), weight.alias("weight"), F.col(target).cast("double").alias("actual"),
+        *extra,
+    )
+    return vec.transform(base).select(*keys, "date", "features", "label", "weight", "actual", *extra)
+
+
+def regressor(params: BoostParams, trees: int, total_weight: float, seed: int = config.SEED,
+              max_bins: int = 32) -> GBTRegressor:
+    """An MLlib ``GBTRegressor`` for ``params``, with ``trees`` boosting rounds."""
+    frac = min(params.min_child_weight / max(total_weight, 1e-12), 0.49)
+    return GBTRegressor(
+        featuresCol="features", labelCol="label", weightCol="weight", lossType="squared",
+        maxIter=int(trees), stepSize=float(params.learning_rate), maxDepth=int(params.max_depth),
+        subsamplingRate=float(params.subsample), featureSubsetStrategy=str(round(params.feature_fraction, 6)),
+        minWeightFractionPerNode=float(frac), minInfoGain=float(params.gamma) / max(total_weight, 1e-12),
+        maxBins=int(max_bins), seed=int(seed),
+    )
+
+
+def fit(frame: DataFrame, params: BoostParams, trees: int, seed: int = config.SEED, max_bins: int = 32) -> GBTRegressionModel:
+    """Fit one model on the rows of an assembled frame."""
+    total = frame.agg(F.sum("weight")).head()[0] or 0.0
+    return regressor(params, trees, float(total), seed, max_bins).fit(frame)
+
+
+def loss_curve(model: GBTRegressionModel, frame: DataFrame) -> list[float]:
+    """Unweighted log-scale RMSE on ``frame`` after each boosting round."""
+    unweighted = frame.withColumn("weight", F.lit(1.0))
+    return [math.sqrt(max(v, 0.0)) for v in model.evaluateEachIteration(unweighted, "squared")]
+
+
+def stopping_point(curve: Sequence[float], patience: int) -> tuple[int, int]:
+    """(best round b, last round) of patience-based early stopping; rounds count from 1.
+
+    b is the first round with the lowest loss so far; training stops after
+    round b + patience, or at the end of the curve.
+    """
+    best, best_round = math.inf, 0
+    for r, v in enumerate(curve, start=1):
+        if v < best:
+            best, best_round = v, r
+        if r - best_round >= patience:
+            return best_round, r
+    return best_round, len(curve)
+
+
+def predict_log(model: GBTRegressionModel, frame: DataFrame, rounds: int | None = None) -> DataFrame:
+    """``frame`` with ``z``, the model's log-scale output after ``rounds`` rounds (all by default)."""
+    n = model.getNumTrees
+    if rounds is None or rounds >= n:
+        return model.transform(frame).withColumnRenamed("prediction", "z")
+    weights = model.treeWeights
+    out = frame
+    names = []
+    for i, tree in enumerate(model.trees[:rounds]):
+        name = f"_tree{i}"
+        out = tree.copy().setPredictionCol(name).transform(out)
+        names.append(F.lit(float(weights[i])) * F.col(name))
+    total = names[0]
+    for c in names[1:]:
+        total = total + c
+    return out.select(*frame.columns, total.alias("z"))
+
+
+def original_scale_metrics(scored: DataFrame, floor_zero: bool) -> dict:
+    """RMSE, MAE and R^2 of ``inverse(z)`` against ``actual`` (unweighted), as driver scalars."""
+    pred = inverse_target("z", floor_zero)
+    err = pred - F.col("actual")
+    row = scored.agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+        (F.lit(1.0) - F.try_divide(F.avg(err * err), F.when(F.var_pop("actual") != 0, F.var_pop("actual")))).alias("r2"),
+        F.count("*").alias("n"),
+    ).head()
+    return row.asDict()
+
+
+def fold_frames(frame: DataFrame, folds: DataFrame) -> dict[int, tuple[DataFrame, DataFrame]]:
+    """Per fold: (training rows, validation rows) of an assembled frame, joined on date."""
+    tagged = frame.join(folds, "date")
+    out = {}
+    for fold in sorted(r.fold for r in folds.select("fold").distinct().collect()):
+        f = tagged.where(F.col("fold") == fold)
+        out[fold] = (f.where(F.col("role") == "train").drop("fold", "role"),
+                     f.where(F.col("role") == "validation").drop("fold", "role"))
+    return out
+
+
+def fit_with_stopping(train: DataFrame, valid: DataFrame, params: BoostParams, max_trees: int,
+                      patience: int, seed: int, max_bins: int = 32) -> tuple[GBTRegressionModel, list[float], int, int]:
+    """Fit up to ``max_trees`` rounds, then stop by patience on the validation loss curve.
+
+    Returns the model, the recorded curve (up to the stopping round), the best
+    round and the stopping round. Predictions should use the best round.
+    """
+    model = fit(train, params, max_trees, seed, max_bins)
+    curve = loss_curve(model, valid)
+    best, stop = stopping_point(curve, patience)
+    return model, curve[:stop], best, stop
+
+
+def parallel_map(fn, items, parallelism: int):
+    """Apply ``fn`` to ``items`` from a pool of driver threads; each call submits Spark jobs."""
+    if parallelism <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(fn, items))
+
+
+def params_row(params: BoostParams) -> dict:
+    return asdict(params)
+
+
+def with_trees(settings: ModelSettings, **kw) -> ModelSettings:
+    return replace(settings, **kw)
+
+
+def assemble_features(table: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, date, features vector) rows for scoring, with no label."""
+    keys = list(keys)
+    vec = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    base = table.select(*keys, "date", *[F.col(f"`{f}`").cast("double").alias(f) for f in features])
+    return vec.transform(base).select(*keys, "date", "features")

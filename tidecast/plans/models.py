@@ -1,0 +1,396 @@
+"""The boosted-tree forecasting job and its parts, for series D or keyed series.
+
+The training table M is series D's dates with the engineered features, the
+same-day order measures and breakdowns, every null set to 0, plus recency
+weights. It is checkpointed once; every fit then reads the checkpoint, so a
+lost executor never recomputes the feature plan. Tuning, backtest and final
+models are computed once per process and settings and shared by the reports.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidecast import config
+from tidecast.functions.columns import inverse_target, round2
+from tidecast.operators import explain as ex
+from tidecast.operators import features as fx
+from tidecast.operators import model as md
+from tidecast.operators.horizon import future_feature_rows, to_wide
+from tidecast.session import cut_lineage
+
+TARGETS = (("Revenue", "revenue"), ("COGS", "cogs"))
+
+
+@dataclass
+class ModelData:
+    """A checkpointed training table with its model features and series keys."""
+
+    table: DataFrame
+    features: list[str]
+    keys: list[str] = field(default_factory=list)
+    frames: dict = field(default_factory=dict)
+    folds: dict = field(default_factory=dict)
+
+    def frame(self, target: str) -> DataFrame:
+        """Assembled (keys, date, features, label, weight, actual) rows for ``target``, cached."""
+        if target not in self.frames:
+            f = md.assemble(self.table, self.features_for(target), target, self.keys)
+            self.frames[target] = cut_lineage(f).cache()
+        return self.frames[target]
+
+    def features_for(self, target: str) -> list[str]:
+        """Model features of ``target``: the shared list plus the other target's lag 1 if absent."""
+        other = "cogs_lag_1d" if target == "Revenue" else "revenue_lag_1d"
+        feats = list(self.features)
+        if other in self.table.columns and other not in feats:
+            feats.append(other)
+        return feats
+
+    def fold_table(self, k: int) -> DataFrame:
+        """Time-ordered folds over the distinct dates of the table."""
+        if k not in self.folds:
+            self.folds[k] = cut_lineage(fx.time_series_folds(self.table, k)).cache()
+        return self.folds[k]
+
+
+_CACHE: dict = {}
+
+
+def _memo(kind: str, spark: SparkSession, folder: str, settings, build):
+    key = (kind, spark.sparkContext.applicationId, os.path.abspath(folder), repr(settings))
+    if key not in _CACHE:
+        _CACHE[key] = build()
+    return _CACHE[key]
+
+
+def with_weights(table: DataFrame, keys: Sequence[str] = (), rate: float = config.RECENCY_DECAY) -> DataFrame:
+    """``table`` with ``weight``: recency decay from each series' latest year, computed once."""
+    latest = F.max(F.year("date")).over(Window.partitionBy(*keys))
+    return table.withColumn("weight", fx.recency_weight(F.year("date"), latest, rate))
+
+
+def series_model_data(spark: SparkSession, folder: str) -> ModelData:
+    """Training table M of series D, checkpointed, with the selected features."""
+    from tidecast.plans.features import model_table
+
+    def build():
+        m = model_table(spark, folder)
+        feats = fx.select_features([c for c in m.columns if c != "date"])
+        return ModelData(cut_lineage(with_weights(m)).cache(), feats)
+
+    return _memo("data", spark, folder, None, build)
+
+
+# ---- tuning -------------------------------------------------------------------------------
+
+
+def search(data: ModelData, settings: md.ModelSettings) -> list[dict]:
+    """Score every seeded candidate by mean original-scale RMSE over both targets and the folds."""
+    candidates = md.draw_candidates(settings.trials, settings.seed)
+    folds = data.fold_table(settings.tuning_folds)
+    splits = {t: md.fold_frames(data.frame(t), folds) for t, _ in TARGETS}
+    jobs = [(i, t, f) for i in range(len(candidates)) for t, _ in TARGETS for f in sorted(splits[t])]
+
+    def run(job):
+        i, t, f = job
+        train, valid = splits[t][f]
+        model, _, best, _ = md.fit_with_stopping(
+            train, valid, candidates[i], settings.tuning_trees, settings.tuning_patience, settings.seed, settings.max_bins
+        )
+        return i, md.original_scale_metrics(md.predict_log(model, valid, best), floor_zero=False)["rmse"]
+
+    scores: dict[int, list[float]] = {}
+    for i, rmse in md.parallel_map(run, jobs, settings.parallelism):
+        scores.setdefault(i, []).append(float(rmse))
+    rows = [{"trial": i, **asdict(c), "score": sum(scores[i]) / len(scores[i])} for i, c in enumerate(candidates)]
+    best = min(rows, key=lambda r: (r["score"], r["trial"]))["trial"]
+    for r in rows:
+        r["is_best"] = r["trial"] == best
+    return rows
+
+
+def best_params(rows: list[dict]) -> md.BoostParams:
+    r = next(r for r in rows if r["is_best"])
+    return md.BoostParams(**{k: r[k] for k in asdict(md.BoostParams())})
+
+
+def trials_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    schema = ("trial int, learning_rate double, max_depth int, subsample double, feature_fraction double, "
+              "min_child_weight int, gamma double, score double, is_best boolean")
+    cols = ["trial", "learning_rate", "max_depth", "subsample", "feature_fraction", "min_child_weight", "gamma",
+            "score", "is_best"]
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+
+
+# ---- backtest, final models ----------------------------------------------------------------
+
+
+def cross_validate(data: ModelData, params: md.BoostParams, settings: md.ModelSettings) -> list[dict]:
+    """Per target and fold: early-stopped fit, floored best-round predictions, RMSE, MAE and R^2.
+
+    As in the method it re-aims, each validation block both stops training
+    and is scored, and tuning has seen the same rows, so the figures are
+    optimistic.
+    """
+    folds = data.fold_table(settings.cv_folds)
+    splits = {t: md.fold_frames(data.frame(t), folds) for t, _ in TARGETS}
+    jobs = [(t, s, f) for t, s in TARGETS for f in sorted(splits[t])]
+
+    def run(job):
+        t, s, f = job
+        train, valid = splits[t][f]
+        model, _, best, _ = md.fit_with_stopping(
+            train, valid, params, settings.cv_trees, settings.cv_patience, settings.seed, settings.max_bins
+        )
+        m = md.original_scale_metrics(md.predict_log(model, valid, best), floor_zero=True)
+        return {"target": s, "fold": f, "train_rows": train.count(), "validation_rows": m["n"],
+                "rmse": m["rmse"], "mae": m["mae"], "r2": m["r2"]}
+
+    rows = md.parallel_map(run, jobs, settings.parallelism)
+    for _, s in TARGETS:
+        mine = [r for r in rows if r["target"] == s]
+        mean = {k: sum(r[k] for r in mine) / len(mine) if all(r[k] is not None for r in mine) else None
+                for k in ("rmse", "mae", "r2")}
+        rows.append({"target": s, "fold": -1, "train_rows": sum(r["train_rows"] for r in mine) // len(mine),
+                     "validation_rows": sum(r["validation_rows"] for r in mine) // len(mine), **mean})
+    return rows
+
+
+def train_final(data: ModelData, params: md.BoostParams, settings: md.ModelSettings) -> dict:
+    """One model per target on all rows, with the final tree budget and no early stopping."""
+    def run(pair):
+        t, s = pair
+        return s, md.fit(data.frame(t), params, settings.final_trees, settings.seed, settings.max_bins)
+
+    return dict(md.parallel_map(run, TARGETS, min(settings.parallelism, 2)))
+
+
+@dataclass
+class Fitted:
+    trials: list
+    params: md.BoostParams
+    models: dict
+
+
+def fitted(spark: SparkSession, folder: str, settings: md.ModelSettings) -> Fitted:
+    """Tuned parameters and final models of series D, computed once per process and settings."""
+    def build():
+        data = series_model_data(spark, folder)
+        rows = search(data, settings)
+        params = best_params(rows)
+        return Fitted(rows, params, train_final(data, params, settings))
+
+    return _memo("fitted", spark, folder, settings, build)
+
+
+DEFAULT = md.ModelSettings()
+
+
+def hyperparameter_search(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT) -> DataFrame:
+    """One row per seeded trial with its parameters, mean RMSE score and the best flag."""
+    return trials_frame(spark, fitted(spark, folder, settings).trials)
+
+
+def gbt_cross_validation(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT) -> DataFrame:
+    """Per target and fold metrics of the tuned model, and their means as fold -1."""
+    f = fitted(spark, folder, settings)
+    rows = _memo("cv", spark, folder, settings, lambda: cross_validate(series_model_data(spark, folder), f.params, settings))
+    schema = "target string, fold int, train_rows bigint, validation_rows bigint, rmse double, mae double, r2 double"
+    cols = ["target", "fold", "train_rows", "validation_rows", "rmse", "mae", "r2"]
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+
+
+def gbt_train(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT) -> DataFrame:
+    """Per target: trees, internal nodes, features and training rows of the final model."""
+    f = fitted(spark, folder, settings)
+    data = series_model_data(spark, folder)
+    rows = []
+    for t, s in TARGETS:
+        model = f.models[s]
+        rows.append((s, model.getNumTrees, int(sum(tr.numNodes - (tr.numNodes + 1) // 2 for tr in model.trees)),
+                     len(data.features_for(t)), data.frame(t).count()))
+    return spark.createDataFrame(rows, "target string, trees int, internal_nodes int, features int, train_rows bigint")
+
+
+def gbt_predict(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT) -> DataFrame:
+    """Original-scale predictions of both final models on the training table, floored at 0."""
+    f = fitted(spark, folder, settings)
+    data = series_model_data(spark, folder)
+    parts = []
+    for t, s in TARGETS:
+        scored = md.predict_log(f.models[s], data.frame(t))
+        parts.append(scored.select("date", inverse_target("z").alias(f"{s}_pred")))
+    return parts[0].join(parts[1], "date")
+
+
+def early_stopping_fit(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT) -> DataFrame:
+    """Validation loss per round for the last 5-fold block, until the patience rule stops."""
+    f = fitted(spark, folder, settings)
+    data = series_model_data(spark, folder)
+    folds = data.fold_table(settings.cv_folds)
+    last = settings.cv_folds - 1
+
+    def run(pair):
+        t, s = pair
+        train, valid = md.fold_frames(data.frame(t), folds)[last]
+        _, curve, best, _ = md.fit_with_stopping(
+            train, valid, f.params, settings.early_stopping_rounds, settings.cv_patience, settings.seed, settings.max_bins
+        )
+        return [(s, r, float(v), best) for r, v in enumerate(curve, start=1)]
+
+    rows = [x for part in md.parallel_map(run, TARGETS, 2) for x in part]
+    return spark.createDataFrame(rows, "target string, round int, loss double, best_round int")
+
+
+def _nodes(spark: SparkSession, folder: str, settings: md.ModelSettings) -> dict:
+    f = fitted(spark, folder, settings)
+    return _memo("nodes", spark, folder, settings,
+                 lambda: {s: cut_lineage(ex.node_table(spark, f.models[s])).cache() for _, s in TARGETS})
+
+
+def tree_importance(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT,
+                    output: str | None = None) -> DataFrame:
+    """Split count, mean gain and mean cover per feature of each final model."""
+    data = series_model_data(spark, folder)
+    nodes = _nodes(spark, folder, settings)
+    parts = [ex.tree_importance(nodes[s], data.features_for(t)).select(F.lit(s).alias("target"), "*") for t, s in TARGETS]
+    out = parts[0].unionByName(parts[1])
+    if output:
+        _write_per_target(out, output, "feature_importance", "gain", ascending=False)
+    return out
+
+
+def shapley_values(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT) -> DataFrame:
+    """Per target, training date and feature: exact TreeSHAP contribution and the base value."""
+    data = series_model_data(spark, folder)
+    nodes = _nodes(spark, folder, settings)
+    parts = []
+    for t, s in TARGETS:
+        feats = data.features_for(t)
+        trees = ex.tree_arrays(nodes[s])
+        parts.append(ex.shapley_values(data.table, trees, feats, s))
+    return parts[0].unionByName(parts[1])
+
+
+def shapley_importance(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT,
+                       output: str | None = None) -> DataFrame:
+    """Mean absolute Shapley contribution per target and feature."""
+    out = shapley_values(spark, folder, settings).groupBy("target", "feature").agg(
+        F.avg(F.abs("contribution")).alias("mean_abs_shap")
+    )
+    if output:
+        _write_per_target(out, output, "shap_importance", "mean_abs_shap", ascending=False)
+    return out
+
+
+def combined_ranking(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT,
+                     output: str | None = None) -> DataFrame:
+    """Mean of the gain rank and the Shapley rank per target and feature (ties averaged)."""
+    from tidecast.operators.ranking import average_rank_desc
+
+    gain = tree_importance(spark, folder, settings).select("target", "feature", "gain")
+    shap = shapley_importance(spark, folder, settings)
+    j = gain.join(shap, ["target", "feature"], "full").na.fill(0.0, ["gain", "mean_abs_shap"])
+    j = average_rank_desc(j, "gain", ["target"], "gain_rank")
+    j = average_rank_desc(j, "mean_abs_shap", ["target"], "shap_rank")
+    out = j.select("target", "feature", "gain", "mean_abs_shap", "gain_rank", "shap_rank",
+                   ((F.col("gain_rank") + F.col("shap_rank")) / 2.0).alias("avg_rank"))
+    if output:
+        _write_per_target(out, output, "feature_ranking", "avg_rank", ascending=True)
+    return out
+
+
+def _write_per_target(df: DataFrame, folder: str, stem: str, order: str, ascending: bool) -> None:
+    from tidecast.sources.files import write_csv
+
+    for _, s in TARGETS:
+        part = df.where(F.col("target") == s).drop("target")
+        part = part.orderBy(F.col(order).asc() if ascending else F.col(order).desc(), "feature")
+        write_csv(part, os.path.join(folder, f"{stem}_{s}"), single_file=True)
+
+
+# ---- forecast -----------------------------------------------------------------------------
+
+
+def horizon_predictions(data: ModelData, models: dict, keys: Sequence[str] = ()) -> DataFrame:
+    """Unrounded, floored original-scale predictions per (keys, horizon date)."""
+    keys = list(keys)
+    out = None
+    for t, s in TARGETS:
+        feats = data.features_for(t)
+        long = future_feature_rows(data.table, [f for f in feats if f not in keys], keys)
+        wide = to_wide(long, [f for f in feats if f not in keys], keys)
+        frame = md.assemble_features(wide, feats, keys)
+        pred = md.predict_log(models[s], frame).select(*keys, "date", inverse_target("z").alias(t))
+        out = pred if out is None else out.join(pred, [*keys, "date"])
+    return out
+
+
+def gbt_forecast(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT,
+                 output: str | None = None) -> DataFrame:
+    """The whole job: a 548-day Revenue and COGS forecast, Date as text, rounded to 2 places.
+
+    With ``output`` it also writes the engineered table, the backtest metrics,
+    the importance, Shapley and ranking files per target, the forecast file
+    and its summary.
+    """
+    f = fitted(spark, folder, settings)
+    data = series_model_data(spark, folder)
+    pred = horizon_predictions(data, f.models)
+    out = pred.select(F.date_format("date", "yyyy-MM-dd").alias("Date"), round2("Revenue").alias("Revenue"),
+                      round2("COGS").alias("COGS"))
+    if output:
+        from tidecast.operators.baseline import forecast_summary
+        from tidecast.plans.features import engineered_features
+        from tidecast.sources.files import write_csv, write_parquet
+
+        write_parquet(engineered_features(spark, folder), os.path.join(output, "engineered_features"))
+        write_csv(gbt_cross_validation(spark, folder, settings), os.path.join(output, "cv_metrics"), single_file=True)
+        tree_importance(spark, folder, settings, output)
+        shapley_importance(spark, folder, settings, output)
+        combined_ranking(spark, folder, settings, output)
+        write_csv(out.orderBy("Date"), os.path.join(output, "forecast"), single_file=True)
+        write_csv(forecast_summary(pred), os.path.join(output, "forecast_summary"), single_file=True)
+    return out
+
+
+def keyed_model_data(spark: SparkSession, folder: str) -> ModelData:
+    """Training table of the per-category series: history features within each category,
+    recency weights per category and the category's index as a feature."""
+    from pyspark.ml.feature import StringIndexer
+
+    from tidecast.plans.sales import category_daily_sales
+
+    def build():
+        daily = category_daily_sales(spark, folder)
+        hist = fx.history_features(daily, None, keys=["category"])
+        indexer = StringIndexer(inputCol="category", outputCol="category_index", stringOrderType="alphabetAsc")
+        hist = indexer.fit(hist.select("category").distinct()).transform(hist)
+        feats = fx.select_features([c for c in hist.columns if c not in ("date", "category")])
+        return ModelData(cut_lineage(with_weights(hist, ["category"])).cache(), feats, ["category"])
+
+    return _memo("keyed-data", spark, folder, None, build)
+
+
+def keyed_gbt_forecast(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT,
+                       output: str | None = None) -> DataFrame:
+    """Per category and horizon date: pooled-model Revenue and COGS forecasts, unrounded."""
+    def build():
+        data = keyed_model_data(spark, folder)
+        rows = search(data, settings)
+        params = best_params(rows)
+        return data, train_final(data, params, settings)
+
+    data, models = _memo("keyed-fitted", spark, folder, settings, build)
+    out = horizon_predictions(data, models, ["category"]).select("category", "date", "Revenue", "COGS")
+    if output:
+        from tidecast.sources.files import write_parquet
+
+        write_parquet(out, output, partition_by=["category"])
+    return out

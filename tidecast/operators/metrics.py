@@ -104,13 +104,11 @@ def distinct_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.dropDuplicates(["session_id"])
 
 
-def traffic_aggregates(with_date: DataFrame, exact_visitors: bool = True) -> list[Column]:
-    """Aggregate columns of the daily traffic measures over distinct sessions."""
+def session_measures() -> list[Column]:
+    """Per-day session measures other than distinct visitors (all are streaming-safe aggregates)."""
     source = F.lower(F.trim(F.col("traffic_source")))
-    visitors = F.count_distinct("visitor_id") if exact_visitors else F.approx_count_distinct("visitor_id", 0.01)
     return [
         F.count("*").alias("total_sessions"),
-        visitors.alias("total_unique_visitors"),
         F.coalesce(F.sum("page_views"), F.lit(0)).cast("bigint").alias("total_page_views"),
         F.avg("duration_sec").alias("avg_session_duration_sec"),
         F.avg(F.col("bounced").cast("double")).alias("avg_bounce_rate"),
@@ -122,7 +120,10 @@ def daily_traffic_metrics(sessions: DataFrame) -> DataFrame:
     """Per day of ``started_at``: sessions, distinct visitors, page views, mean duration,
     bounce share and sessions per traffic source."""
     s = distinct_sessions(sessions).withColumn("date", F.to_date("started_at"))
-    return s.groupBy("date").agg(*traffic_aggregates(s))
+    out = s.groupBy("date").agg(F.count_distinct("visitor_id").alias("total_unique_visitors"), *session_measures())
+    return out.select("date", "total_sessions", "total_unique_visitors", *[
+        c for c in out.columns if c not in ("date", "total_sessions", "total_unique_visitors")
+    ])
 
 
 def approx_daily_unique_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -86,3 +86,16 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read one raw table as a file stream with its declared schema.
+
+    The table's files are matched by a pattern inside ``folder``, so a
+    single-file table and a folder of arriving part files both work.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = table_path(folder, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")

@@ -1,0 +1,125 @@
+"""Boosted trees and their explanations on a planted series with a strong signal."""
+
+import datetime as dt
+import itertools
+import math
+import zlib
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tidecast.operators import explain as ex
+from tidecast.operators import features as fx
+from tidecast.operators import model as md
+from tidecast.plans.models import ModelData, with_weights
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    # Made-up series for the test: growth, a yearly wave and a weekend lift, plus hashed noise.
+    rows = []
+    start = dt.date(2019, 1, 1)
+    for series, level in (("a", 1000.0), ("b", 400.0)):
+        for i in range(4 * 365):
+            d = start + dt.timedelta(days=i)
+            years = i / 365.0
+            rev = level * 1.1 ** years * (1 + 0.3 * math.sin(2 * math.pi * d.timetuple().tm_yday / 365)) * (
+                1.4 if d.weekday() >= 5 else 1.0)
+            h = (zlib.crc32(f"{series}-{i}".encode()) % 1000) / 1000.0
+            rows.append((series, d, rev, 0.8 * rev, int(h * 50), h, 7.0))
+    df = spark.createDataFrame(rows, "series string, date date, Revenue double, COGS double, order_count long, "
+                                     "noise double, constant double")
+    hist = fx.history_features(df.select("series", "date", "Revenue", "COGS"), None, keys=["series"])
+    hist = hist.join(df.select("series", "date", "noise", "constant"), ["series", "date"])
+    feats = fx.select_features([c for c in hist.columns if c not in ("date", "series")])
+    return ModelData(with_weights(hist, ["series"]).cache(), feats, ["series"])
+
+
+def test_model_beats_training_mean(planted):
+    frame = planted.frame("Revenue")
+    cut = dt.date(2022, 1, 1)
+    train, test = frame.where(F.col("date") < cut), frame.where(F.col("date") >= cut)
+    model = md.fit(train, md.BoostParams(learning_rate=0.3, max_depth=4, min_child_weight=3), 15)
+    m = md.original_scale_metrics(md.predict_log(model, test), floor_zero=True)
+    mean = train.agg(F.avg("actual")).head()[0]
+    base = test.agg(F.sqrt(F.avg((F.col("actual") - F.lit(mean)) ** 2))).head()[0]
+    assert m["rmse"] < base
+
+
+@pytest.fixture(scope="module")
+def fitted_model(planted):
+    return md.fit(planted.frame("Revenue"), md.BoostParams(learning_rate=0.3, max_depth=3, min_child_weight=3), 6)
+
+
+def test_importance_laws(spark, planted, fitted_model):
+    nodes = ex.node_table(spark, fitted_model)
+    feats = planted.features_for("Revenue")
+    imp = {r.feature: r for r in ex.tree_importance(nodes, feats).collect()}
+    internal = sum(t.numNodes - (t.numNodes + 1) // 2 for t in fitted_model.trees)
+    assert sum(r.weight for r in imp.values()) == internal
+    assert imp["constant"].weight == 0 and imp["constant"].gain == 0
+    assert all(r.gain >= 0 and r.cover >= 0 for r in imp.values())
+
+
+def test_shap_adds_up_to_prediction(spark, planted, fitted_model):
+    feats = planted.features_for("Revenue")
+    trees = ex.tree_arrays(ex.node_table(spark, fitted_model))
+    sv = ex.shapley_values(planted.table, trees, feats, "revenue", ["series"])
+    sums = sv.groupBy("series", "date").agg(F.sum("contribution").alias("s"), F.first("base_value").alias("b"))
+    scored = md.predict_log(fitted_model, planted.frame("Revenue")).select("series", "date", "z")
+    j = sums.join(scored, ["series", "date"])
+    worst = j.agg(F.max(F.abs(F.col("s") + F.col("b") - F.col("z")) / F.greatest(F.abs("z"), F.lit(1.0)))).head()[0]
+    assert worst < 1e-6
+    const = sv.where(F.col("feature") == "constant").agg(F.max(F.abs("contribution"))).head()[0]
+    assert const == 0.0
+
+
+def test_tree_shap_equals_brute_force():
+    rng = np.random.default_rng(7)
+    nodes = []
+
+    def build(depth, cover):
+        i = len(nodes)
+        nodes.append(None)
+        if depth == 0:
+            nodes[i] = (-1, -1, -1, 0.0, float(rng.normal()), cover)
+            return i
+        f, t, frac = int(rng.integers(0, 3)), float(rng.normal()), float(rng.uniform(0.2, 0.8))
+        nodes[i] = [None, None, f, t, 0.0, cover]
+        nodes[i][0] = build(depth - 1, cover * frac)
+        nodes[i][1] = build(depth - 1, cover * (1 - frac))
+        return i
+
+    build(3, 50.0)
+    arr = np.array([list(n) for n in nodes], dtype=float)
+    tree = {"weight": 1.0, "root": 0, "left": arr[:, 0].astype(int), "right": arr[:, 1].astype(int),
+            "feature": arr[:, 2].astype(int), "threshold": arr[:, 3], "value": arr[:, 4], "cover": arr[:, 5]}
+
+    def cond(x, s, j=0):
+        left, right, f, t, v, _ = nodes[j]
+        if left < 0:
+            return v
+        if f in s:
+            return cond(x, s, left if x[f] <= t else right)
+        return (nodes[left][5] * cond(x, s, left) + nodes[right][5] * cond(x, s, right)) / nodes[j][5]
+
+    x = rng.normal(size=(5, 3))
+    fast = ex.tree_shap(tree, x)
+    for r in range(5):
+        for i in range(3):
+            others = [k for k in range(3) if k != i]
+            exact = 0.0
+            for size in range(3):
+                for s in itertools.combinations(others, size):
+                    w = math.factorial(size) * math.factorial(3 - size - 1) / math.factorial(3)
+                    exact += w * (cond(x[r], set(s) | {i}) - cond(x[r], set(s)))
+            assert fast[r, i] == pytest.approx(exact, abs=1e-12)
+
+
+def test_seeded_candidates_in_range():
+    a, b = md.draw_candidates(30, 42), md.draw_candidates(30, 42)
+    assert a == b and len(a) == 30
+    for c in a:
+        assert 0.005 <= c.learning_rate <= 0.1 and 4 <= c.max_depth <= 10 and 0.6 <= c.subsample <= 0.95
+        assert 0.4 <= c.feature_fraction <= 0.9 and 3 <= c.min_child_weight <= 30 and 0 <= c.gamma <= 1

@@ -54,13 +54,28 @@ def current_orders(orders: DataFrame) -> DataFrame:
 def placed_orders(orders: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     """Current orders with a known ``order_ts`` and a status other than cancelled.
 
-    Adds ``day``, the calendar date of ``order_ts``.
+    Adds ``day``, the calendar date of ``order_ts``. With no extra columns the
+    latest version is taken column by column with fixed-width values (the
+    order time and a kept flag), which Spark aggregates in a hash table with
+    map-side partial aggregation; extra columns fall back to the packed form.
     """
-    need = tuple(dict.fromkeys(("order_ts", "order_status", *columns)))
-    cur = latest_versions(orders, need)
+    if columns:
+        need = tuple(dict.fromkeys(("order_ts", "order_status", *columns)))
+        cur = latest_versions(orders, need)
+        kept = cur.where(F.col("order_ts").isNotNull() & (F.col("order_status") != F.lit("cancelled")))
+        return kept.withColumn("day", F.to_date("order_ts"))
+    keep_status = norm_status("order_status") != F.lit("cancelled")
+    cur = (
+        orders.where(F.col("updated_at").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.max_by(F.col("order_ts"), F.col("updated_at")).alias("order_ts"),
+            F.max_by(F.coalesce(keep_status, F.lit(False)), F.col("updated_at")).alias("_kept"),
+        )
+    )
     return (
-        cur.where(F.col("order_ts").isNotNull() & (F.col("order_status") != F.lit("cancelled")))
-        .withColumn("day", F.to_date("order_ts"))
+        cur.where(F.col("order_ts").isNotNull() & F.col("_kept"))
+        .select("order_id", "order_ts", F.to_date("order_ts").alias("day"))
     )
 
 

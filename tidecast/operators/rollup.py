@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,19 +34,23 @@ def zero_fill(daily: DataFrame, measures: Sequence[str], keys: Sequence[str] = (
               date_col: str = "date") -> DataFrame:
     """Extend ``daily`` to every date between each series' first and last date, with 0 measures.
 
-    The span of each series comes from one small aggregate over ``daily``;
-    the spine is generated per series and left-joined back on the keys and date.
+    Each row is expanded to itself plus the empty days before the series'
+    next row (``lead`` over the date), so the rolled-up rows are read once and
+    no separate span aggregate re-reads the inputs.
     """
     keys = list(keys)
-    span = daily.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    if keys:
-        spine = span.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias(date_col))
-    else:
-        spine = span.select(F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias(date_col))
-    joined = spine.join(daily, [*keys, date_col], "left")
-    return joined.select(
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    with_next = daily.select(*keys, date_col, *measures, F.lead(F.col(date_col)).over(w).alias("_next"))
+    last = F.coalesce(F.date_sub(F.col("_next"), 1), F.col(date_col))
+    staged = with_next.select(
+        *keys, F.col(date_col).alias("_own"), *measures,
+        F.explode(F.sequence(F.col(date_col), last, F.expr("interval 1 day"))).alias(date_col),
+    )
+    own = F.col(date_col) == F.col("_own")
+    return staged.select(
         *keys, date_col,
-        *[F.coalesce(F.col(m), F.lit(0).cast(daily.schema[m].dataType)).alias(m) for m in measures],
+        *[F.when(own, F.coalesce(F.col(m), F.lit(0).cast(daily.schema[m].dataType)))
+          .otherwise(F.lit(0).cast(daily.schema[m].dataType)).alias(m) for m in measures],
     )
 
 

@@ -7,6 +7,7 @@ features, and return null instead of failing on a constant column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -165,32 +166,32 @@ def top_correlated(corr: DataFrame, k: int = 20) -> DataFrame:
 def collinear_pairs(e: DataFrame, ranked: Sequence[str], k: int = 10) -> DataFrame:
     """The ``k`` most collinear pairs among ``ranked`` features (better-ranked first).
 
-    All pair correlations come from one aggregate over the wide table: a sample
-    variance per feature and a sample covariance per pair, both computed with
-    Spark's numerically stable running updates. The table is expected to be
-    complete (the engineered table is zero-filled); an undefined correlation,
-    such as one with a constant feature, drops its pair.
+    The correlation matrix of the ranked features comes from MLlib's
+    ``Correlation.corr``, a distributed tree aggregate of the Gramian over the
+    rows; only the small matrix (ranked x ranked) reaches the driver. The table
+    is expected to be complete (the engineered table is zero-filled); an
+    undefined correlation, such as one with a constant feature, drops its pair.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
     ranked = list(ranked)
-    pairs = [(i, j) for i in range(len(ranked)) for j in range(i + 1, len(ranked))]
-    if not pairs:
-        return e.sparkSession.createDataFrame([], "rank int, feature_1 string, feature_2 string, abs_corr double")
-    col = [F.col(f"`{f}`").cast("double") for f in ranked]
-    stats = e.agg(
-        *[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(col)],
-        *[F.covar_samp(col[i], col[j]).alias(f"c{n}") for n, (i, j) in enumerate(pairs)],
-    )
-    long = stats.select(F.explode(F.array(*[
-        F.struct(
-            F.lit(ranked[i]).alias("feature_1"), F.lit(ranked[j]).alias("feature_2"),
-            F.abs(safe_div(F.col(f"c{n}"), F.sqrt(F.col(f"v{i}") * F.col(f"v{j}")))).alias("abs_corr"),
-        )
-        for n, (i, j) in enumerate(pairs)
-    ])).alias("p")).select("p.*").where(F.col("abs_corr").isNotNull())
-    w = Window.orderBy(F.desc("abs_corr"), "feature_1", "feature_2")
-    return long.select(F.row_number().over(w).cast("int").alias("rank"), "feature_1", "feature_2", "abs_corr").where(
-        F.col("rank") <= k
-    )
+    spark = e.sparkSession
+    schema = "rank int, feature_1 string, feature_2 string, abs_corr double"
+    if len(ranked) < 2:
+        return spark.createDataFrame([], schema)
+    vec = VectorAssembler(inputCols=ranked, outputCol="_v", handleInvalid="keep").transform(
+        e.select(*[F.col(f"`{f}`").cast("double").alias(f) for f in ranked])
+    ).select("_v")
+    matrix = Correlation.corr(vec, "_v").head()[0].toArray()
+    pairs = []
+    for i in range(len(ranked)):
+        for j in range(i + 1, len(ranked)):
+            v = float(matrix[i, j])
+            if math.isfinite(v):
+                pairs.append((ranked[i], ranked[j], abs(v)))
+    pairs.sort(key=lambda p: (-p[2], p[0], p[1]))
+    return spark.createDataFrame([(n + 1, a, b, c) for n, (a, b, c) in enumerate(pairs[:k])], schema)
 
 
 def trend_check(e: DataFrame) -> DataFrame:

@@ -89,10 +89,13 @@ def operational_lag_columns(columns: Sequence[str], keys: Sequence[str] = ()) ->
 
 def align_operational(daily: DataFrame, ops: DataFrame, columns: Sequence[str] = OPERATIONAL_LAGGED,
                       keys: Sequence[str] = ()) -> DataFrame:
-    """The series' dates with the operational columns left-joined; a missing day has 0."""
+    """``daily`` with the operational columns left-joined on its dates; a missing day has 0."""
     keys = list(keys)
-    j = daily.select(*keys, "date").join(ops.select(*keys, "date", *columns), [*keys, "date"], "left")
-    return j.select(*keys, "date", *[F.coalesce(F.col(c), F.lit(0).cast(ops.schema[c].dataType)).alias(c) for c in columns])
+    j = daily.join(ops.select(*keys, "date", *columns), [*keys, "date"], "left")
+    return j.select(
+        *daily.columns,
+        *[F.coalesce(F.col(c), F.lit(0).cast(ops.schema[c].dataType)).alias(c) for c in columns],
+    )
 
 
 def history_features(daily: DataFrame, ops: DataFrame | None = None, keys: Sequence[str] = (),
@@ -108,8 +111,7 @@ def history_features(daily: DataFrame, ops: DataFrame | None = None, keys: Seque
     op_cols: list[str] = []
     if ops is not None:
         op_cols = [c for c in OPERATIONAL_LAGGED if c in ops.columns]
-        aligned = align_operational(daily, ops, op_cols, keys)
-        base = daily.join(aligned, [*keys, "date"], "left")
+        base = align_operational(daily, ops, op_cols, keys)
     layer1 = base.select(
         *keys, "date", *config.TARGETS, *op_cols,
         *calendar_columns("date", origin_year),

@@ -68,9 +68,12 @@ def collinear_pairs(spark: SparkSession, folder: str, top: int = 20, k: int = 10
     """The ``k`` most collinear pairs among the ``top`` features most correlated with Revenue.
 
     Only the ``top`` feature names reach the driver; the pair correlations are
-    one aggregate over the table.
+    one aggregate over the table. The engineered table is read twice (ranking,
+    then pairs), so it is checkpointed once first.
     """
-    e = _e(spark, folder)
+    from tidecast.session import cut_lineage
+
+    e = cut_lineage(_e(spark, folder))
     ranked_rows = (
         dg.top_correlated(dg.target_correlation(e), top).where(F.col("target") == "Revenue").orderBy("rank")
         .select("feature").collect()

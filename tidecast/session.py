@@ -61,4 +61,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     re-reads the checkpoint instead of recomputing the whole plan.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so that writing the checkpoint does not compute the plan a second time.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

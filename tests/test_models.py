@@ -123,3 +123,28 @@ def test_seeded_candidates_in_range():
     for c in a:
         assert 0.005 <= c.learning_rate <= 0.1 and 4 <= c.max_depth <= 10 and 0.6 <= c.subsample <= 0.95
         assert 0.4 <= c.feature_fraction <= 0.9 and 3 <= c.min_child_weight <= 30 and 0 <= c.gamma <= 1
+
+
+def test_whole_job_writes_its_files_and_is_repeatable(spark, small_folder, tmp_path):
+    from tidecast.plans import models as pm
+
+    quick = md.ModelSettings(trials=2, tuning_trees=2, cv_trees=3, final_trees=3, early_stopping_rounds=3)
+    out = str(tmp_path / "run")
+    first = pm.gbt_forecast(spark, small_folder, quick, output=out).orderBy("Date").collect()
+    assert len(first) == 548 and first[0].Date == "2023-01-01" and first[-1].Date == "2024-07-01"
+    assert all(math.isfinite(r.Revenue) and r.Revenue >= 0 and math.isfinite(r.COGS) and r.COGS >= 0 for r in first)
+    for name in ("engineered_features", "cv_metrics", "forecast", "forecast_summary", "models/revenue", "models/cogs",
+                 "feature_importance_revenue", "shap_importance_cogs", "feature_ranking_revenue"):
+        assert (tmp_path / "run" / name).exists(), name
+    pm._CACHE.clear()
+    again = pm.gbt_forecast(spark, small_folder, quick).orderBy("Date").collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in first]
+    cv = pm.gbt_cross_validation(spark, small_folder, quick).collect()
+    assert {r.fold for r in cv} == {-1, 0, 1, 2, 3, 4}
+    assert all(0 <= r.mae <= r.rmse and r.r2 <= 1 for r in cv if r.fold >= 0)
+    stops = pm.early_stopping_fit(spark, small_folder, quick).collect()
+    for target in ("revenue", "cogs"):
+        mine = [r for r in stops if r.target == target]
+        best = mine[0].best_round
+        assert all(r.best_round == best for r in mine)
+        assert min(mine, key=lambda r: (r.loss, r.round)).round == best

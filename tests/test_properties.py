@@ -105,3 +105,11 @@ def test_weak_filter_keeps_undefined(spark, small_folder):
             assert r.keep
         else:
             assert r.keep == (r.max_abs_corr >= 0.05)
+
+
+def test_category_holdout_equals_separate_runs(spark, small_folder):
+    keyed = sl.category_baseline_holdout_accuracy(spark, small_folder)
+    daily = sl.category_daily_sales(spark, small_folder)
+    cat = daily.select("category").orderBy("category").head().category
+    alone = bl.baseline_holdout(daily.where(F.col("category") == cat).drop("category"))
+    assert_same(keyed.where(F.col("category") == cat).drop("category").toPandas(), alone.toPandas())

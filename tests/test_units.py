@@ -184,3 +184,34 @@ def test_schema_types_of_daily_table(spark, small_folder):
     assert [(f.name, f.dataType) for f in s.fields] == [
         ("date", T.DateType()), ("Revenue", T.DoubleType()), ("COGS", T.DoubleType())
     ]
+
+
+def test_period_filter_and_head_tail(spark):
+    from tidecast.operators.filters import period_filter
+    from tidecast.operators.ranking import head_tail
+
+    d = _series(spark, list(range(800)), start=dt.date(2020, 12, 1))
+    assert period_filter(d, year=2021).count() == 365
+    assert period_filter(d, years=[2020, 2022]).count() == 31 + 365
+    assert period_filter(d, between=(2021, 2022)).count() == 365 + 365
+    assert [r.Revenue for r in head_tail(d, 3).collect()] == [0.0, 1.0, 2.0]
+    assert [r.Revenue for r in head_tail(d, 2, first=False).collect()] == [799.0, 798.0]
+
+
+def test_csv_round_trip(spark, tmp_path):
+    from tidecast.sources.files import read_csv, write_csv
+
+    df = spark.createDataFrame(
+        [(dt.date(2023, 1, 1), 1.5, None), (dt.date(2023, 1, 2), float("nan"), 2.0)], "date date, a double, b double"
+    )
+    path = str(tmp_path / "t")
+    write_csv(df, path, single_file=True)
+    back = read_csv(spark, path, "date string, a double, b double", date_col="date").orderBy("date").collect()
+    assert back[0].date == dt.date(2023, 1, 1) and back[0].a == 1.5 and back[0].b is None
+    assert back[1].a is None and back[1].b == 2.0
+
+
+def test_same_day_drop_option():
+    cols = ["revenue_lag_1d", "order_count", "total_payment_value", "order_count_lag_1d"]
+    assert fx.select_features(cols) == cols
+    assert fx.select_features(cols, same_day="drop") == ["revenue_lag_1d", "order_count_lag_1d"]

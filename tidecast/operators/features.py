@@ -150,10 +150,24 @@ def to_long(wide: DataFrame, features: Sequence[str], keys: Sequence[str] = (),
     return cast.unpivot([*keys, "date"], list(features), feature_col, value_col)
 
 
-def select_features(columns: Sequence[str]) -> list[str]:
+# Same-day order measures: known only at the end of the day they describe.
+SAME_DAY_ORDER_MEASURES = (
+    "order_count", "unique_customers", "unique_zips", "total_quantity", "total_discount",
+    "total_payment_value", "total_shipping_fee", "avg_installments", "avg_delivery_days",
+)
+
+
+def select_features(columns: Sequence[str], same_day: str = "keep") -> list[str]:
     """Model feature columns by the name rules: all candidates except the base exclusions,
-    the same-day product columns and any name starting with a breakdown prefix."""
+    the same-day product columns and any name starting with a breakdown prefix.
+
+    ``same_day="drop"`` also removes the same-day order measures, which are
+    not known in advance and leak the target (the default keeps them, as the
+    method does).
+    """
     excluded = set(config.BASE_EXCLUSIONS) | set(config.SAME_DAY_EXCLUDED)
+    if same_day == "drop":
+        excluded |= set(SAME_DAY_ORDER_MEASURES)
     return [
         c for c in dict.fromkeys(columns)
         if c not in excluded and not any(c.startswith(p) for p in config.BREAKDOWN_PREFIXES)

@@ -33,8 +33,13 @@ def horizon_rows(history: DataFrame, keys: Sequence[str] = (), start=config.HORI
 def future_feature_rows(history: DataFrame, features: Sequence[str], keys: Sequence[str] = (),
                         start=config.HORIZON_START, end=config.HORIZON_END,
                         calendar: Sequence[str] = config.CALENDAR_COLUMNS,
-                        origin_year: int = config.ORIGIN_YEAR) -> DataFrame:
-    """Long-form (keys, date, feature, value) rows of ``features`` for the horizon; never null."""
+                        origin_year: int = config.ORIGIN_YEAR, calendar_values: str = "true") -> DataFrame:
+    """Long-form (keys, date, feature, value) rows of ``features`` for the horizon; never null.
+
+    ``calendar_values="zero"`` sets every calendar feature except month and
+    day of month to 0, which reproduces forecasts made by a method that lost
+    those columns in its merge; the default uses each date's true values.
+    """
     keys = list(keys)
     cal_feats = [f for f in features if f in set(calendar)]
     other = [f for f in features if f not in set(calendar)]
@@ -42,10 +47,12 @@ def future_feature_rows(history: DataFrame, features: Sequence[str], keys: Seque
     cal = horizon.select(*keys, "date", *calendar_columns("date", origin_year))
     parts = []
     if cal_feats:
-        parts.append(
-            cal.select(*keys, "date", *[F.col(f).cast("double").alias(f) for f in cal_feats])
-            .unpivot([*keys, "date"], cal_feats, "feature", "value")
-        )
+        kept = ("month", "day_of_month")
+        cal_cols = [
+            (F.col(f).cast("double") if calendar_values == "true" or f in kept else F.lit(0.0)).alias(f)
+            for f in cal_feats
+        ]
+        parts.append(cal.select(*keys, "date", *cal_cols).unpivot([*keys, "date"], cal_feats, "feature", "value"))
     if other:
         profile = history.groupBy(*keys, F.month("date").alias("_m"), F.dayofmonth("date").alias("_d")).agg(
             *[F.avg(F.col(f"`{f}`").cast("double")).alias(f) for f in other]

@@ -30,3 +30,9 @@ def average_rank_desc(df: DataFrame, score: str, group: Sequence[str] = (), out:
     ties = Window.partitionBy(*group, score)
     r = F.rank().over(w) + (F.count("*").over(ties) - 1) / 2.0
     return df.withColumn(out, F.floor(r).cast("int"))
+
+
+def head_tail(df: DataFrame, n: int, first: bool = True, order_col: str = "date") -> DataFrame:
+    """The first (or last) ``n`` rows by ``order_col``; Spark runs it as a top-k, not a full sort."""
+    order = F.col(order_col).asc() if first else F.col(order_col).desc()
+    return df.orderBy(order).limit(n)

@@ -351,6 +351,8 @@ def gbt_forecast(spark: SparkSession, folder: str, settings: md.ModelSettings =
         from tidecast.sources.files import write_csv, write_parquet
 
         write_parquet(engineered_features(spark, folder), os.path.join(output, "engineered_features"))
+        for _, s in TARGETS:
+            f.models[s].write().overwrite().save(os.path.join(output, "models", s))
         write_csv(gbt_cross_validation(spark, folder, settings), os.path.join(output, "cv_metrics"), single_file=True)
         tree_importance(spark, folder, settings, output)
         shapley_importance(spark, folder, settings, output)

@@ -91,6 +91,11 @@ def category_seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return bl.seasonal_forecast(category_daily_sales(spark, folder), keys=["category"])
 
 
+def category_baseline_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product category: the baseline fitted to 2020 and scored on 2021-2022 (RMSE, MAE, R^2, MAPE)."""
+    return bl.baseline_holdout(category_daily_sales(spark, folder), keys=["category"])
+
+
 def daily_table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns, first and last date and zero-revenue days of series D."""
     d = series_d(spark, folder)

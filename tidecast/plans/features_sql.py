@@ -12,12 +12,13 @@ def _w(frame: str = "") -> str:
 
 
 CALENDAR_SELECT = """
-  year(date) AS year, month(date) AS month, isodow(date) - 1 AS day_of_week, day(date) AS day_of_month,
-  dayofyear(date) AS day_of_year, weekofyear(date) AS week_of_year,
+  CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+  CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, CAST(day(date) AS INTEGER) AS day_of_month,
+  CAST(dayofyear(date) AS INTEGER) AS day_of_year, CAST(weekofyear(date) AS INTEGER) AS week_of_year,
   CASE WHEN isodow(date) - 1 >= 5 THEN 1 ELSE 0 END AS is_weekend,
   sin(2 * pi() * month(date) / 12) AS month_sin, cos(2 * pi() * month(date) / 12) AS month_cos,
-  sin(2 * pi() * (isodow(date) - 1) / 7) AS dow_sin, (isodow(date) - 1) * 12 + month(date) AS dow_x_month,
-  year(date) - 2012 AS year_trend, (year(date) - 2012) * (year(date) - 2012) AS trend_sq
+  sin(2 * pi() * (isodow(date) - 1) / 7) AS dow_sin, CAST((isodow(date) - 1) * 12 + month(date) AS INTEGER) AS dow_x_month,
+  CAST(year(date) - 2012 AS INTEGER) AS year_trend, CAST((year(date) - 2012) * (year(date) - 2012) AS INTEGER) AS trend_sq
 """
 
 LAG_SELECT = ",\n  ".join(
@@ -120,7 +121,7 @@ SELECT CAST(fold AS INTEGER) AS fold, date, role FROM r WHERE role IS NOT NULL
 """
 
 SEASONAL_FEATURE_PROFILE_SQL = "WITH " + SERIES_D_CTES + """
-SELECT month(date) AS month, day(date) AS day_of_month, avg(Revenue) AS Revenue, avg(COGS) AS COGS FROM d GROUP BY 1, 2
+SELECT CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day_of_month, avg(Revenue) AS Revenue, avg(COGS) AS COGS FROM d GROUP BY 1, 2
 """
 
 PRODUCT_DAILY_FEATURES_SQL = "WITH " + SERIES_D_CTES + """,

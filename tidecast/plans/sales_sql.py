@@ -53,7 +53,7 @@ FROM (SELECT DISTINCT category FROM products WHERE category IS NOT NULL)
 # Annual totals and changes over complete years 2013-2022 (changes for 2014-2022).
 ANNUAL_CTES = SERIES_D_CTES + """,
 ann AS (
-  SELECT year(date) AS year, sum(Revenue) AS Revenue, sum(COGS) AS COGS, count(*) AS days FROM d GROUP BY 1
+  SELECT CAST(year(date) AS INTEGER) AS year, sum(Revenue) AS Revenue, sum(COGS) AS COGS, count(*) AS days FROM d GROUP BY 1
 ),
 annual AS (
   SELECT a.year, a.Revenue, a.COGS, a.days,
@@ -81,7 +81,7 @@ ANNUAL_GROWTH_SQL = "WITH " + GROWTH_CTES + "SELECT * FROM growth"
 
 INDEX_CTES = GROWTH_CTES + """,
 normed AS (
-  SELECT date, month(date) AS month, day(date) AS day,
+  SELECT date, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
          Revenue / nullif(avg(Revenue) OVER (PARTITION BY year(date)), 0) AS rev_norm,
          COGS / nullif(avg(COGS) OVER (PARTITION BY year(date)), 0) AS cogs_norm
   FROM d
@@ -171,8 +171,8 @@ SELECT count(*) AS rows, 3 AS columns, min(date) AS min_date, max(date) AS max_d
 """
 
 TOP_PRODUCTS_BY_YEAR_SQL = "WITH " + SERIES_D_CTES + """,
-py AS (SELECT year(day) AS year, product_id, sum(revenue) AS revenue, sum(quantity) AS quantity FROM vl GROUP BY 1, 2),
-rk AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY revenue DESC, product_id) AS rank FROM py)
+py AS (SELECT CAST(year(day) AS INTEGER) AS year, product_id, sum(revenue) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity FROM vl GROUP BY 1, 2),
+rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY revenue DESC, product_id) AS INTEGER) AS rank FROM py)
 SELECT rk.year, rk.rank, rk.product_id, trim(p.product_name) AS product_name, rk.revenue, rk.quantity
 FROM rk LEFT JOIN products p USING (product_id) WHERE rank <= 10
 """

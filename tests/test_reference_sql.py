@@ -25,6 +25,7 @@ CASES = [
     (sl.seasonal_backtest, sls.SEASONAL_BACKTEST_SQL),
     (sl.baseline_holdout_accuracy, sls.BASELINE_HOLDOUT_ACCURACY_SQL),
     (sl.forecast_summary, sls.FORECAST_SUMMARY_SQL),
+    (sl.category_seasonal_forecast, sls.CATEGORY_SEASONAL_FORECAST_SQL),
     (sl.daily_table_profile, sls.DAILY_TABLE_PROFILE_SQL),
     (sl.top_products_by_year, sls.TOP_PRODUCTS_BY_YEAR_SQL),
     (mt.daily_order_metrics, mts.DAILY_ORDER_METRICS_SQL),
@@ -46,6 +47,7 @@ CASES = [
     (fx.time_series_folds, fxs.TIME_SERIES_FOLDS_SQL),
     (fx.seasonal_feature_profile, fxs.SEASONAL_FEATURE_PROFILE_SQL),
     (fx.product_daily_features, fxs.PRODUCT_DAILY_FEATURES_SQL),
+    (fx.future_features, fxs.FUTURE_FEATURES_SQL),
     (dg.yearly_trend, dgs.YEARLY_TREND_SQL),
     (dg.lag_audit, dgs.LAG_AUDIT_SQL),
     (dg.first_nonzero, dgs.FIRST_NONZERO_SQL),

@@ -136,3 +136,31 @@ SELECT product_id, date, revenue,
   avg(revenue) OVER (PARTITION BY product_id ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS revenue_rmean_7d
 FROM pr
 """
+
+_CAL = list(config.CALENDAR_COLUMNS)
+_HIST = [c for c in ENGINEERED_NAMES if c not in ("Revenue", "COGS") and c not in _CAL]
+
+FUTURE_FEATURES_SQL = "WITH " + ENGINEERED_CTES + f""",
+hz AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-07-01', INTERVAL 1 DAY)) AS DATE) AS date),
+prof AS (SELECT month(date) AS pm, day(date) AS pd, {", ".join(f"avg({c}) AS {c}" for c in _HIST)} FROM e GROUP BY 1, 2),
+hw AS (SELECT hz.date, prof.* EXCLUDE (pm, pd) FROM hz LEFT JOIN prof ON prof.pm = month(hz.date) AND prof.pd = day(hz.date)),
+hl AS (SELECT date, feature, value FROM hw UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(_HIST)}))),
+r AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY date) AS pos FROM hl),
+k AS (SELECT feature, pos, value FROM r WHERE value IS NOT NULL),
+b AS (
+  SELECT r.*,
+    (SELECT max(k.pos) FROM k WHERE k.feature = r.feature AND k.pos <= r.pos) AS pp,
+    (SELECT min(k.pos) FROM k WHERE k.feature = r.feature AND k.pos >= r.pos) AS np
+  FROM r
+),
+hist AS (
+  SELECT b.date, b.feature,
+    coalesce(b.value, CASE WHEN b.np > b.pp THEN kp.value + (kn.value - kp.value) * (b.pos - b.pp) / (b.np - b.pp) END,
+             kn.value, kp.value, 0) AS value
+  FROM b LEFT JOIN k kp ON kp.feature = b.feature AND kp.pos = b.pp LEFT JOIN k kn ON kn.feature = b.feature AND kn.pos = b.np
+),
+calw AS (SELECT date, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _CAL)} FROM (SELECT date, {CALENDAR_SELECT} FROM hz)),
+cal AS (SELECT date, feature, value FROM calw UNPIVOT (value FOR feature IN ({", ".join(_CAL)})))
+SELECT date, feature, CAST(value AS DOUBLE) AS value FROM hist
+UNION ALL SELECT date, feature, value FROM cal
+"""

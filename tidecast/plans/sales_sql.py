@@ -176,3 +176,44 @@ rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY revenue DESC
 SELECT rk.year, rk.rank, rk.product_id, trim(p.product_name) AS product_name, rk.revenue, rk.quantity
 FROM rk LEFT JOIN products p USING (product_id) WHERE rank <= 10
 """
+
+CATEGORY_SEASONAL_FORECAST_SQL = CATEGORY_DAILY_SALES_SQL.replace(
+    "SELECT s.category, s.date, CAST(coalesce(r, 0) AS DOUBLE) AS Revenue, CAST(coalesce(c, 0) AS DOUBLE) AS COGS\nFROM cspine s LEFT JOIN csum ON s.category = csum.category AND s.date = csum.day\n",
+    ""
+) + """,
+cd AS (
+  SELECT s.category, s.date, CAST(coalesce(r, 0) AS DOUBLE) AS Revenue, CAST(coalesce(c, 0) AS DOUBLE) AS COGS
+  FROM cspine s LEFT JOIN csum ON s.category = csum.category AND s.date = csum.day
+),
+cann AS (SELECT category, year(date) AS year, sum(Revenue) AS Revenue, sum(COGS) AS COGS FROM cd GROUP BY 1, 2),
+cchg AS (
+  SELECT a.category, a.year, a.Revenue, a.COGS,
+    CASE WHEN a.year BETWEEN 2014 AND 2022 THEN a.Revenue / nullif(p.Revenue, 0) - 1 END AS rc,
+    CASE WHEN a.year BETWEEN 2014 AND 2022 THEN a.COGS / nullif(p.COGS, 0) - 1 END AS cc
+  FROM cann a LEFT JOIN cann p ON p.category = a.category AND p.year = a.year - 1
+),
+cpar AS (
+  SELECT category,
+    coalesce(sum(Revenue) FILTER (WHERE year = 2022), 0) / 365.0 AS rl,
+    coalesce(sum(COGS) FILTER (WHERE year = 2022), 0) / 365.0 AS cl,
+    coalesce(CASE WHEN count(rc) > 0 THEN pow(product(1 + rc), 1.0 / count(rc)) END, 1) AS rg,
+    coalesce(CASE WHEN count(cc) > 0 THEN pow(product(1 + cc), 1.0 / count(cc)) END, 1) AS cg
+  FROM cchg GROUP BY category
+),
+cnorm AS (
+  SELECT category, month(date) AS month, day(date) AS day,
+    Revenue / nullif(avg(Revenue) OVER (PARTITION BY category, year(date)), 0) AS rn,
+    COGS / nullif(avg(COGS) OVER (PARTITION BY category, year(date)), 0) AS cn
+  FROM cd
+),
+cidx AS (SELECT category, month, day, avg(rn) AS rn, avg(cn) AS cn FROM cnorm GROUP BY 1, 2, 3),
+chz AS (
+  SELECT category, CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-07-01', INTERVAL 1 DAY)) AS DATE) AS date
+  FROM cpar
+)
+SELECT h.category, h.date,
+  roundbankers(rl * pow(rg, year(h.date) - 2022) * coalesce(i.rn, 1.0) * 100, 0) / 100 AS Revenue,
+  roundbankers(cl * pow(cg, year(h.date) - 2022) * coalesce(i.cn, 1.0) * 100, 0) / 100 AS COGS
+FROM chz h JOIN cpar USING (category)
+LEFT JOIN cidx i ON i.category = h.category AND i.month = month(h.date) AND i.day = day(h.date)
+"""

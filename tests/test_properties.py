@@ -113,3 +113,24 @@ def test_category_holdout_equals_separate_runs(spark, small_folder):
     cat = daily.select("category").orderBy("category").head().category
     alone = bl.baseline_holdout(daily.where(F.col("category") == cat).drop("category"))
     assert_same(keyed.where(F.col("category") == cat).drop("category").toPandas(), alone.toPandas())
+
+
+def test_order_value_quantiles_rank_error(spark, small_folder):
+    import math
+
+    from tidecast.operators.orders import current_orders
+    from tidecast.plans.metrics import approx_order_value_quantiles
+    from tidecast.sources.tables import Tables
+
+    cur = current_orders(Tables(spark, small_folder).shop_orders).where(
+        F.col("order_ts").isNotNull() & F.col("payment_value").isNotNull() & (F.col("order_status") != "cancelled")
+    ).select(F.trunc(F.to_date("order_ts"), "month").alias("month"), "payment_value").toPandas()
+    got = approx_order_value_quantiles(spark, small_folder).toPandas()
+    for _, r in got.iterrows():
+        values = sorted(cur[cur.month == r.month].payment_value)
+        n = len(values)
+        assert n == r.orders
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9

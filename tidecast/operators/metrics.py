@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidecast import config
 from tidecast.functions.columns import count_if, norm_status, safe_name
 from tidecast.operators.joins import join_small
-from tidecast.operators.orders import distinct_lines, latest_versions
+from tidecast.operators.orders import distinct_lines, latest_values, latest_versions, value_code
 
 
 def breakdown_counts(value: Column, prefix: str, values: Sequence[str]) -> list[Column]:
@@ -64,18 +64,26 @@ def daily_order_metrics(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def daily_breakdown_pivot(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per day: order counts per status, device, source, payment and region value, and
-    line quantities per product category and segment value. Every column is 0 when nothing matches."""
-    cur = latest_versions(orders, (
-        "order_ts", "order_status", "device_type", "order_source", "payment_method", "ship_region",
-    )).where(F.col("order_ts").isNotNull()).withColumn("date", F.to_date("order_ts"))
-    counts = cur.groupBy("date").agg(
-        *breakdown_counts(F.col("order_status"), "orders_status_", config.STATUS_VALUES),
-        *breakdown_counts(F.col("device_type"), "orders_device_", config.DEVICE_VALUES),
-        *breakdown_counts(F.col("order_source"), "orders_source_", config.SOURCE_VALUES),
-        *breakdown_counts(F.col("payment_method"), "orders_payment_", config.PAYMENT_VALUES),
-        *breakdown_counts(F.col("ship_region"), "orders_region_", config.REGION_VALUES),
+    line quantities per product category and segment value. Every column is 0 when nothing matches.
+
+    The category fields of each order's latest version are carried as small
+    integer codes, so the latest-version aggregate stays hash-based."""
+    fields = (
+        ("order_status", norm_status("order_status"), "orders_status_", config.STATUS_VALUES),
+        ("device_type", F.col("device_type"), "orders_device_", config.DEVICE_VALUES),
+        ("order_source", F.col("order_source"), "orders_source_", config.SOURCE_VALUES),
+        ("payment_method", F.col("payment_method"), "orders_payment_", config.PAYMENT_VALUES),
+        ("ship_region", F.col("ship_region"), "orders_region_", config.REGION_VALUES),
     )
-    kept = cur.where(F.col("order_status") != "cancelled").select("order_id", "date")
+    cancelled = config.STATUS_VALUES.index("cancelled") + 1
+    cur = latest_values(orders, {
+        "order_ts": F.col("order_ts"), **{name: value_code(expr, values) for name, expr, _, values in fields}
+    }).where(F.col("order_ts").isNotNull()).withColumn("date", F.to_date("order_ts"))
+    counts = cur.groupBy("date").agg(*[
+        count_if(F.col(name) == i + 1).alias(f"{prefix}{safe_name(v)}")
+        for name, _, prefix, values in fields for i, v in enumerate(values)
+    ])
+    kept = cur.where(F.col("order_status") != F.lit(cancelled)).select("order_id", "date")
     good = distinct_lines(lines.where(F.col("quantity") > 0).select("order_id", "line_no", "product_id", "quantity"))
     cats = products.select("product_id", "category", "segment")
     qty_lines = join_small(good.join(kept, "order_id"), cats, "product_id")
@@ -137,9 +145,10 @@ def approx_daily_unique_visitors(sessions: DataFrame, rsd: float = 0.01) -> Data
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per month of ``order_ts``: order count and approximate 0.5, 0.9 and 0.99 quantiles of
     payment value over current, dated, not-cancelled orders (rank error at most 1/accuracy)."""
-    cur = latest_versions(orders, ("order_ts", "order_status", "payment_value")).where(
-        F.col("order_ts").isNotNull() & F.col("payment_value").isNotNull() & (F.col("order_status") != "cancelled")
-    )
+    cur = latest_values(orders, {
+        "order_ts": F.col("order_ts"), "payment_value": F.col("payment_value"),
+        "_kept": F.coalesce(norm_status("order_status") != F.lit("cancelled"), F.lit(False)),
+    }).where(F.col("order_ts").isNotNull() & F.col("payment_value").isNotNull() & F.col("_kept"))
     q = cur.groupBy(F.trunc(F.to_date("order_ts"), "month").alias("month")).agg(
         F.count("*").alias("orders"),
         F.percentile_approx("payment_value", [0.5, 0.9, 0.99], accuracy).alias("_q"),

@@ -46,6 +46,26 @@ def latest_versions(orders: DataFrame, columns: tuple[str, ...] | list[str] | No
     return out
 
 
+def latest_values(orders: DataFrame, values: dict) -> DataFrame:
+    """One row per ``order_id`` with each named expression taken from the latest version.
+
+    Intended for fixed-width expressions (timestamps, numbers, flags, small
+    integer codes): Spark then keeps the aggregate in a hash table with
+    map-side partial aggregation instead of sorting the feed. Versions equal in
+    ``order_id`` and ``updated_at`` are identical, so column-wise picks agree.
+    """
+    return (
+        orders.where(F.col("updated_at").isNotNull())
+        .groupBy("order_id")
+        .agg(*[F.max_by(expr, F.col("updated_at")).alias(name) for name, expr in values.items()])
+    )
+
+
+def value_code(value, values) -> "F.Column":
+    """1-based position of ``value`` among ``values``; 0 for any other value, null for null."""
+    return F.array_position(F.array(*[F.lit(v) for v in values]), value).cast("int")
+
+
 def current_orders(orders: DataFrame) -> DataFrame:
     """The current-state orders table: every column of each order's latest version."""
     return latest_versions(orders, ORDER_COLUMNS).select(*ORDER_COLUMNS)
@@ -65,14 +85,7 @@ def placed_orders(orders: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame
         kept = cur.where(F.col("order_ts").isNotNull() & (F.col("order_status") != F.lit("cancelled")))
         return kept.withColumn("day", F.to_date("order_ts"))
     keep_status = norm_status("order_status") != F.lit("cancelled")
-    cur = (
-        orders.where(F.col("updated_at").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.max_by(F.col("order_ts"), F.col("updated_at")).alias("order_ts"),
-            F.max_by(F.coalesce(keep_status, F.lit(False)), F.col("updated_at")).alias("_kept"),
-        )
-    )
+    cur = latest_values(orders, {"order_ts": F.col("order_ts"), "_kept": F.coalesce(keep_status, F.lit(False))})
     return (
         cur.where(F.col("order_ts").isNotNull() & F.col("_kept"))
         .select("order_id", "order_ts", F.to_date("order_ts").alias("day"))

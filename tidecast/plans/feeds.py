@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidecast.operators.ingest import rejection_counts, write_ingest
 from tidecast.session import scratch_path

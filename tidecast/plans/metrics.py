@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidecast.operators import metrics as m
 from tidecast.operators.interpolate import interpolate_linear
-from tidecast.operators.rollup import date_spine
 from tidecast.sources.tables import Tables
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast import config
 from tidecast.operators import baseline as bl
 from tidecast.operators.orders import valid_lines
 from tidecast.operators.rollup import daily_sales, product_daily_revenue

@@ -117,3 +117,32 @@ def test_streaming_traffic_restart_counts_each_session_once(spark):
     assert (day1.total_sessions, day1.total_unique_visitors, day1.traffic_sessions_direct) == (2, 2, 1)
     assert day1.avg_bounce_rate == 0.5 and day1.avg_session_duration_sec == 30.0
     assert (day2.total_sessions, day2.traffic_sessions_email_campaign) == (1, 1)
+
+
+def test_streaming_sales_restart_and_late_versions(spark):
+    from tidecast.streaming import sales as ss
+
+    feed = _feed(spark)
+    lines, products = _lines_products(spark)
+    root = tempfile.mkdtemp(prefix="tidecast-sales-stream-")
+    src_o, src_l = os.path.join(root, "orders_in"), os.path.join(root, "lines_in")
+    early = feed.where(F.col("updated_at") < F.lit(T0 + dt.timedelta(days=3)))
+    later = feed.where(F.col("updated_at") >= F.lit(T0 + dt.timedelta(days=3)))
+    early.write.parquet(os.path.join(src_o, "p1"))
+    lines.write.parquet(os.path.join(src_l, "p1"))
+    data, ck = os.path.join(root, "data"), os.path.join(root, "ck")
+
+    def run():
+        o = spark.readStream.schema(SCHEMAS["shop_orders"]).parquet(os.path.join(src_o, "*"))
+        ln = spark.readStream.schema(SCHEMAS["order_lines"]).parquet(os.path.join(src_l, "*"))
+        for q in ss.start_sales_streams(o, ln, data, ck, 45):
+            q.awaitTermination()
+
+    run()
+    later.write.parquet(os.path.join(src_o, "p2"))
+    run()
+    got = ss.landed_series(spark, data, products)
+    on_time = feed.where(~F.coalesce(F.col("updated_at") > F.col("order_ts") + F.expr("INTERVAL 45 DAYS"), F.lit(False)))
+    assert_same(got.toPandas(), daily_sales(valid_lines(on_time, lines, products)).toPandas())
+    late = spark.read.parquet(os.path.join(data, "late_versions"))
+    assert late.count() == 1 and late.head().order_id == 1

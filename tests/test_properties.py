@@ -134,3 +134,20 @@ def test_order_value_quantiles_rank_error(spark, small_folder):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_written_tables_round_trip(spark, small_folder, tmp_path):
+    from tidecast.sources.files import read_csv
+
+    d = sl.daily_sales_rollup(spark, small_folder, output=str(tmp_path / "d"))
+    assert_same(spark.read.parquet(str(tmp_path / "d")).toPandas(), d.toPandas())
+    c = sl.category_daily_sales(spark, small_folder, output=str(tmp_path / "c"))
+    back = spark.read.parquet(str(tmp_path / "c")).select(*c.columns)
+    assert_same(back.toPandas(), c.toPandas())
+    f = sl.seasonal_forecast(spark, small_folder, output=str(tmp_path / "f"))
+    csv = read_csv(spark, str(tmp_path / "f"), "Date string, Revenue double, COGS double")
+    assert_same(csv.toPandas(), f.toPandas())
+    header = open(next((tmp_path / "f").glob("part-*.csv"))).readline().strip()
+    assert header == "Date,Revenue,COGS"
+    pf.engineered_features(spark, small_folder, output=str(tmp_path / "e"))
+    assert len(spark.read.parquet(str(tmp_path / "e")).columns) == 74

@@ -62,9 +62,16 @@ def operational_lag_features(spark: SparkSession, folder: str) -> DataFrame:
     return aligned.select("date", *fx.operational_lag_columns(fx.OPERATIONAL_LAGGED))
 
 
-def engineered_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The engineered training table in long form: (date, feature, value), nulls as 0."""
+def engineered_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The engineered training table in long form: (date, feature, value), nulls as 0.
+
+    With ``output`` the wide table (one column per feature) is written as Parquet.
+    """
     wide = engineered_wide(spark, folder)
+    if output:
+        from tidecast.sources.files import write_parquet
+
+        write_parquet(wide, output)
     return fx.to_long(wide, fx.feature_names(wide))
 
 

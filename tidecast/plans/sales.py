@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidecast.operators import baseline as bl
 from tidecast.operators.orders import valid_lines
 from tidecast.operators.rollup import daily_sales, product_daily_revenue
+from tidecast.sources.files import write_csv, write_parquet
 from tidecast.sources.tables import Tables
 
 
@@ -27,14 +28,23 @@ def series_d(spark: SparkSession, folder: str) -> DataFrame:
     return daily_sales(sales_lines(spark, folder))
 
 
-def daily_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Series D: date, Revenue, COGS."""
-    return series_d(spark, folder)
+def daily_sales_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Series D: date, Revenue, COGS; written as Parquet to ``output`` if given."""
+    d = series_d(spark, folder)
+    if output:
+        write_parquet(d, output)
+    return d
+
 
+def category_daily_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Series D split by product category, each category zero-filled over its own span.
 
-def category_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Series D split by product category, each category zero-filled over its own span."""
-    return daily_sales(sales_lines(spark, folder, ("category",)), keys=["category"])
+    With ``output`` the keyed table is written as Parquet partitioned by category.
+    """
+    d = daily_sales(sales_lines(spark, folder, ("category",)), keys=["category"])
+    if output:
+        write_parquet(d, output, partition_by=["category"])
+    return d
 
 
 def product_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +75,15 @@ def seasonal_index(spark: SparkSession, folder: str) -> DataFrame:
     return bl.seasonal_index(series_d(spark, folder))
 
 
-def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Baseline forecast of series D for the horizon, as exported (Date text, rounded values)."""
-    return bl.forecast_file_rows(bl.seasonal_forecast(series_d(spark, folder)))
+def seasonal_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Baseline forecast of series D for the horizon, as exported (Date text, rounded values).
+
+    With ``output`` the forecast is written as one headed CSV file: Date, Revenue, COGS.
+    """
+    out = bl.forecast_file_rows(bl.seasonal_forecast(series_d(spark, folder)))
+    if output:
+        write_csv(out.orderBy("Date"), output, single_file=True)
+    return out
 
 
 def seasonal_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,3 +146,22 @@ def test_streaming_sales_restart_and_late_versions(spark):
     assert_same(got.toPandas(), daily_sales(valid_lines(on_time, lines, products)).toPandas())
     late = spark.read.parquet(os.path.join(data, "late_versions"))
     assert late.count() == 1 and late.head().order_id == 1
+
+
+def test_ingest_writes_clean_and_quarantine_tables(spark, small_folder, tmp_path):
+    from tidecast.plans.feeds import order_feed_ingest
+    from tidecast.sources.tables import Tables
+
+    out = str(tmp_path / "ingest")
+    counts = {(r.table_name, r.reason): r.rows for r in order_feed_ingest(spark, small_folder, output=out).collect()}
+    t = Tables(spark, small_folder)
+    clean_o = spark.read.parquet(os.path.join(out, "shop_orders"))
+    clean_l = spark.read.parquet(os.path.join(out, "order_lines"))
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    rejected = {(r.table_name, r.reason): r["count"] for r in quarantine.groupBy("table_name", "reason").count().collect()}
+    assert rejected == {k: v for k, v in counts.items() if k[1] != "repeated"}
+    n_o = t.shop_orders.count() - counts.get(("shop_orders", "repeated"), 0)
+    n_l = t.order_lines.count() - counts.get(("order_lines", "repeated"), 0)
+    assert clean_o.count() + sum(v for k, v in rejected.items() if k[0] == "shop_orders") == n_o
+    assert clean_l.count() + sum(v for k, v in rejected.items() if k[0] == "order_lines") == n_l
+    assert clean_o.count() == clean_o.distinct().count()

@@ -99,21 +99,39 @@ def align_operational(daily: DataFrame, ops: DataFrame, columns: Sequence[str] =
 
 
 def history_features(daily: DataFrame, ops: DataFrame | None = None, keys: Sequence[str] = (),
-                     origin_year: int = config.ORIGIN_YEAR, fill_zero: bool = True) -> DataFrame:
+                     origin_year: int = config.ORIGIN_YEAR, fill_zero: bool = True,
+                     carry: Sequence[str] = ()) -> DataFrame:
     """The engineered training table, wide: the series, calendar, lag, rolling, ratio and
     operational history columns, in that order; with ``fill_zero`` every null becomes 0 last.
 
     ``ops`` holds the daily operational measures (keyed like ``daily``); its
     ``OPERATIONAL_LAGGED`` columns are aligned to the series' dates first.
+    ``carry`` names columns of ``daily`` passed through after the features;
+    when they include operational measures and ``ops`` is not given, those
+    measures (missing days as 0) feed the operational lags, so one join
+    serves both.
     """
     keys = list(keys)
+    carry = list(carry)
     base = daily
     op_cols: list[str] = []
+    op_inputs: list = []
     if ops is not None:
         op_cols = [c for c in OPERATIONAL_LAGGED if c in ops.columns]
         base = align_operational(daily, ops, op_cols, keys)
-    layer1 = base.select(
-        *keys, "date", *config.TARGETS, *op_cols,
+        op_inputs = [F.col(c) for c in op_cols]
+    else:
+        op_cols = [c for c in OPERATIONAL_LAGGED if c in carry]
+        op_inputs = [F.coalesce(F.col(c), F.lit(0).cast(daily.schema[c].dataType)).alias(f"_op_{c}") for c in op_cols]
+    if ops is None and op_cols:
+        base = base.select("*", *op_inputs)
+        renamed = {f"_op_{c}": c for c in op_cols}
+        staged = base.select(*keys, "date", *config.TARGETS, *[F.col(k).alias(v) for k, v in renamed.items()],
+                             *[F.col(c).alias(f"_carry_{c}") for c in carry])
+    else:
+        staged = base.select(*keys, "date", *config.TARGETS, *op_cols, *[F.col(c).alias(f"_carry_{c}") for c in carry])
+    layer1 = staged.select(
+        *keys, "date", *config.TARGETS, *op_cols, *[f"_carry_{c}" for c in carry],
         *calendar_columns("date", origin_year),
         *target_lag_columns(keys),
         *rolling_target_columns(keys),
@@ -131,9 +149,10 @@ def history_features(daily: DataFrame, ops: DataFrame | None = None, keys: Seque
     ratio_cols = target_ratio_columns()
     out = layer1.select(
         *keys, "date", *config.TARGETS, *config.CALENDAR_COLUMNS, *lag_names, *roll_names, *ratio_cols, *op_names,
+        *[F.col(f"_carry_{c}").alias(c) for c in carry],
     )
     if fill_zero:
-        out = out.na.fill(0, [c for c in out.columns if c not in (*keys, "date")])
+        out = out.na.fill(0, [c for c in out.columns if c not in (*keys, "date", *carry)])
     return out
 
 

@@ -27,10 +27,14 @@ RATIO_FEATURES = [
 ] + ["rev_cogs_ratio_lag1", "revenue_cv_7d"]
 
 
-def engineered_wide(spark: SparkSession, folder: str, fill_zero: bool = True) -> DataFrame:
-    """The wide engineered table of series D (73 feature columns plus date)."""
-    t = Tables(spark, folder)
-    ops = m.daily_order_metrics(t.shop_orders, t.order_lines)
+def engineered_wide(spark: SparkSession, folder: str, fill_zero: bool = True, ops: DataFrame | None = None) -> DataFrame:
+    """The wide engineered table of series D (73 feature columns plus date).
+
+    ``ops`` are the daily order measures, when the caller already has them.
+    """
+    if ops is None:
+        t = Tables(spark, folder)
+        ops = m.daily_order_metrics(t.shop_orders, t.order_lines)
     return fx.history_features(series_d(spark, folder), ops, fill_zero=fill_zero)
 
 
@@ -78,10 +82,12 @@ def engineered_features(spark: SparkSession, folder: str, output: str | None = N
 def model_table(spark: SparkSession, folder: str, fill_zero: bool = True) -> DataFrame:
     """Series D's dates with the engineered table, order measures and breakdowns joined on date."""
     t = Tables(spark, folder)
-    wide = engineered_wide(spark, folder)
     ops = m.daily_order_metrics(t.shop_orders, t.order_lines)
+    same_day = [c for c in ops.columns if c != "date"]
+    with_ops = series_d(spark, folder).join(ops, "date", "left")
+    wide = fx.history_features(with_ops, None, carry=same_day)
     pivot = m.daily_breakdown_pivot(t.shop_orders, t.order_lines, t.products)
-    out = wide.join(ops, "date", "left").join(pivot, "date", "left")
+    out = wide.join(pivot, "date", "left")
     if fill_zero:
         out = out.na.fill(0, [c for c in out.columns if c != "date"])
     return out

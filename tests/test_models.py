@@ -148,3 +148,21 @@ def test_whole_job_writes_its_files_and_is_repeatable(spark, small_folder, tmp_p
         best = mine[0].best_round
         assert all(r.best_round == best for r in mine)
         assert min(mine, key=lambda r: (r.loss, r.round)).round == best
+
+
+def test_keyed_forecast_laws(spark, small_folder, tmp_path):
+    from tidecast.plans import models as pm
+
+    quick = md.ModelSettings(trials=2, tuning_trees=2, cv_trees=2, final_trees=3, early_stopping_rounds=2)
+    out = pm.keyed_gbt_forecast(spark, small_folder, quick, output=str(tmp_path / "keyed")).cache()
+    per = {r.category: r["count"] for r in out.groupBy("category").count().collect()}
+    assert per and all(n == 548 for n in per.values())
+    bad = out.where(F.isnan("Revenue") | F.isnan("COGS") | (F.col("Revenue") < 0) | (F.col("COGS") < 0)
+                    | F.col("Revenue").isNull() | F.col("COGS").isNull())
+    assert bad.count() == 0
+    assert sorted(p.name for p in (tmp_path / "keyed").iterdir() if p.name.startswith("category=")) == sorted(
+        f"category={c}" for c in per)
+    data = pm.keyed_model_data(spark, small_folder)
+    assert "category_index" in data.features
+    lag = data.table.where(F.col("category") == sorted(per)[0]).orderBy("date").select("revenue_lag_1d").head()
+    assert lag.revenue_lag_1d == 0.0

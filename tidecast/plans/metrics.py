@@ -100,3 +100,32 @@ def daily_feature_table(spark: SparkSession, folder: str) -> DataFrame:
         means += [c for c in s.columns if c.startswith("avg_")]
     fill = {c: 0 for c in out.columns if c not in ("date", "Revenue", "COGS") and c not in means}
     return out.na.fill(fill)
+
+
+def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and month: quantity sold on valid lines, quantity returned, refunds and return rate.
+
+    Sales count in the month of the order's day, returns in the month of their
+    return date; either side may be absent (0). ``return_rate`` is returned over
+    sold quantity, null when nothing sold that month. Both sides are grouped
+    before the join, so a hot product is one row per month on each side.
+    """
+    from tidecast.plans.sales import sales_lines
+
+    sold = sales_lines(spark, folder).groupBy("product_id", F.trunc("day", "month").alias("month")).agg(
+        F.sum("quantity").cast("bigint").alias("sold_quantity")
+    )
+    returns = Tables(spark, folder).order_returns.groupBy(
+        "product_id", F.trunc("return_date", "month").alias("month")
+    ).agg(
+        F.sum("return_quantity").cast("bigint").alias("returned_quantity"),
+        F.coalesce(F.sum("refund_amount"), F.lit(0.0)).alias("refund_amount"),
+    )
+    j = sold.join(returns, ["product_id", "month"], "full")
+    sold_q = F.coalesce("sold_quantity", F.lit(0).cast("bigint"))
+    ret_q = F.coalesce("returned_quantity", F.lit(0).cast("bigint"))
+    return j.select(
+        "product_id", "month", sold_q.alias("sold_quantity"), ret_q.alias("returned_quantity"),
+        F.coalesce("refund_amount", F.lit(0.0)).alias("refund_amount"),
+        F.try_divide(ret_q.cast("double"), F.when(sold_q > 0, sold_q.cast("double"))).alias("return_rate"),
+    )

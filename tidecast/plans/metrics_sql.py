@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the daily measure jobs return."""
 
 from tidecast import config
+from tidecast.plans.sales_sql import SERIES_D_CTES
 from tidecast.functions.columns import safe_name
 
 
@@ -133,3 +134,16 @@ SELECT e.date, e.v AS avg_rating,
   coalesce(e.v, CASE WHEN e.np > e.pp THEN kp.v + (kn.v - kp.v) * (e.pos - e.pp) / (e.np - e.pp) END, kn.v, kp.v) AS avg_rating_filled
 FROM e LEFT JOIN k kp ON kp.pos = e.pp LEFT JOIN k kn ON kn.pos = e.np
 """
+
+RETURN_RATE_BY_PRODUCT_SQL = "WITH " + SERIES_D_CTES + """,
+sold AS (SELECT product_id, date_trunc('month', day) AS month, sum(quantity) AS q FROM vl GROUP BY 1, 2),
+ret AS (
+  SELECT product_id, date_trunc('month', return_date) AS month, sum(return_quantity) AS rq,
+         coalesce(sum(refund_amount), 0) AS refund FROM order_returns GROUP BY 1, 2
+)
+SELECT coalesce(s.product_id, r.product_id) AS product_id, CAST(coalesce(s.month, r.month) AS DATE) AS month,
+  CAST(coalesce(s.q, 0) AS BIGINT) AS sold_quantity, CAST(coalesce(r.rq, 0) AS BIGINT) AS returned_quantity,
+  CAST(coalesce(r.refund, 0) AS DOUBLE) AS refund_amount,
+  CAST(coalesce(r.rq, 0) AS DOUBLE) / nullif(coalesce(s.q, 0), 0) AS return_rate
+FROM sold s FULL JOIN ret r ON s.product_id = r.product_id AND s.month = r.month
+"""

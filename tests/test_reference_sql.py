@@ -38,6 +38,7 @@ CASES = [
     (mt.daily_inventory_metrics, mts.DAILY_INVENTORY_METRICS_SQL),
     (mt.interpolate_gaps, mts.INTERPOLATE_GAPS_SQL),
     (mt.return_rate_by_product, mts.RETURN_RATE_BY_PRODUCT_SQL),
+    (mt.promotion_lift, mts.PROMOTION_LIFT_SQL),
     (fx.calendar_features, fxs.CALENDAR_FEATURES_SQL),
     (fx.target_lag_features, fxs.TARGET_LAG_FEATURES_SQL),
     (fx.rolling_target_features, fxs.ROLLING_TARGET_FEATURES_SQL),

@@ -129,3 +129,39 @@ def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("refund_amount", F.lit(0.0)).alias("refund_amount"),
         F.try_divide(ret_q.cast("double"), F.when(sold_q > 0, sold_q.cast("double"))).alias("return_rate"),
     )
+
+
+def promotion_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per promotion type and channel: revenue lift on days with such a promotion active.
+
+    Promotion days are the dates of series D on which at least one promotion of
+    that type and channel is active. Their mean Revenue is compared with the
+    expected Revenue of the same weekdays on days without any active promotion:
+    ``expected`` weights each weekday's promotion-free mean by that weekday's
+    number of promotion days, and ``lift = revenue_mean / expected - 1`` (null
+    when nothing is expected). The date range of each promotion becomes an
+    equi-join by expanding it to its dates.
+    """
+    from tidecast.plans.sales import series_d
+
+    d = series_d(spark, folder).select("date", "Revenue", F.weekday("date").alias("weekday"))
+    promos = Tables(spark, folder).promotions
+    active = promos.select(
+        "promo_type", "promo_channel",
+        F.explode(F.sequence("start_date", "end_date", F.expr("interval 1 day"))).alias("date"),
+    )
+    promo_days = active.select("date", "promo_type", "promo_channel").distinct().join(d, "date")
+    free = d.join(active.select("date").distinct(), "date", "left_anti")
+    base = free.groupBy("weekday").agg(F.avg("Revenue").alias("base_mean"), F.count("*").alias("base_days"))
+    per_day = promo_days.groupBy("promo_type", "promo_channel", "weekday").agg(
+        F.count("*").alias("n"), F.sum("Revenue").alias("revenue")
+    ).join(base, "weekday", "left")
+    out = per_day.groupBy("promo_type", "promo_channel").agg(
+        F.sum("n").alias("promo_days"),
+        (F.sum("revenue") / F.sum("n")).alias("revenue_mean"),
+        F.try_divide(F.sum(F.col("n") * F.col("base_mean")), F.sum(F.when(F.col("base_mean").isNotNull(), F.col("n")))).alias("expected"),
+    )
+    return out.select(
+        "promo_type", "promo_channel", "promo_days", "revenue_mean", "expected",
+        (F.try_divide(F.col("revenue_mean"), F.when(F.col("expected") != 0, F.col("expected"))) - 1).alias("lift"),
+    )

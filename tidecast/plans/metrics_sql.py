@@ -147,3 +147,24 @@ SELECT coalesce(s.product_id, r.product_id) AS product_id, CAST(coalesce(s.month
   CAST(coalesce(r.rq, 0) AS DOUBLE) / nullif(coalesce(s.q, 0), 0) AS return_rate
 FROM sold s FULL JOIN ret r ON s.product_id = r.product_id AND s.month = r.month
 """
+
+PROMOTION_LIFT_SQL = "WITH " + SERIES_D_CTES + """,
+dd AS (SELECT date, Revenue, isodow(date) - 1 AS weekday FROM d),
+act AS (
+  SELECT DISTINCT c.date, p.promo_type, p.promo_channel
+  FROM dd c JOIN promotions p ON c.date BETWEEN p.start_date AND p.end_date
+),
+free AS (SELECT * FROM dd WHERE date NOT IN (SELECT date FROM act)),
+base AS (SELECT weekday, avg(Revenue) AS base_mean FROM free GROUP BY weekday),
+pw AS (
+  SELECT a.promo_type, a.promo_channel, dd.weekday, count(*) AS n, sum(dd.Revenue) AS revenue
+  FROM act a JOIN dd USING (date) GROUP BY 1, 2, 3
+),
+agg AS (
+  SELECT promo_type, promo_channel, sum(n) AS promo_days, sum(revenue) / sum(n) AS revenue_mean,
+    sum(n * base_mean) / nullif(sum(n) FILTER (WHERE base_mean IS NOT NULL), 0) AS expected
+  FROM pw LEFT JOIN base USING (weekday) GROUP BY 1, 2
+)
+SELECT promo_type, promo_channel, CAST(promo_days AS BIGINT) AS promo_days, revenue_mean, expected,
+  revenue_mean / nullif(expected, 0) - 1 AS lift FROM agg
+"""

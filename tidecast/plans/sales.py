@@ -130,7 +130,9 @@ def top_products_by_year(spark: SparkSession, folder: str, k: int = 10) -> DataF
         F.sum("revenue").alias("revenue"), F.sum("quantity").cast("bigint").alias("quantity")
     )
     top = top_k_per_group(yearly, ["year"], [F.desc("revenue"), F.asc("product_id")], k)
-    names = Tables(spark, folder).products.select("product_id", F.trim(F.col("product_name"), ).alias("product_name"))
+    names = Tables(spark, folder).products.select(
+        "product_id", F.regexp_replace("product_name", r"^\s+|\s+$", "").alias("product_name")
+    )
     from tidecast.operators.joins import join_small
 
     out = join_small(top, names, "product_id", "left")

@@ -173,7 +173,7 @@ SELECT count(*) AS rows, 3 AS columns, min(date) AS min_date, max(date) AS max_d
 TOP_PRODUCTS_BY_YEAR_SQL = "WITH " + SERIES_D_CTES + """,
 py AS (SELECT CAST(year(day) AS INTEGER) AS year, product_id, sum(revenue) AS revenue, CAST(sum(quantity) AS BIGINT) AS quantity FROM vl GROUP BY 1, 2),
 rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY revenue DESC, product_id) AS INTEGER) AS rank FROM py)
-SELECT rk.year, rk.rank, rk.product_id, trim(p.product_name) AS product_name, rk.revenue, rk.quantity
+SELECT rk.year, rk.rank, rk.product_id, regexp_replace(p.product_name, '^\\s+|\\s+$', '', 'g') AS product_name, rk.revenue, rk.quantity
 FROM rk LEFT JOIN products p USING (product_id) WHERE rank <= 10
 """
 

@@ -166,3 +166,19 @@ def test_keyed_forecast_laws(spark, small_folder, tmp_path):
     assert "category_index" in data.features
     lag = data.table.where(F.col("category") == sorted(per)[0]).orderBy("date").select("revenue_lag_1d").head()
     assert lag.revenue_lag_1d == 0.0
+
+
+def test_keyed_backtest_laws(spark, small_folder):
+    from tidecast.plans import models as pm
+
+    quick = md.ModelSettings(trials=2, tuning_trees=2, cv_trees=2, final_trees=3, early_stopping_rounds=2)
+    out = pm.keyed_gbt_backtest(spark, small_folder, quick).collect()
+    data = pm.keyed_model_data(spark, small_folder)
+    folds = data.fold_table(quick.cv_folds)
+    last = folds.agg(F.max("fold")).head()[0]
+    dates = folds.where((F.col("fold") == last) & (F.col("role") == "validation")).select("date").distinct()
+    expected = {r.category: r["count"] for r in data.table.join(dates, "date").groupBy("category").count().collect()}
+    assert sorted((r.category, r.target) for r in out) == sorted(itertools.product(expected, ["cogs", "revenue"]))
+    for r in out:
+        assert r.validation_rows == expected[r.category]
+        assert r.rmse >= r.mae >= 0

@@ -380,16 +380,50 @@ def keyed_model_data(spark: SparkSession, folder: str) -> ModelData:
     return _memo("keyed-data", spark, folder, None, build)
 
 
-def keyed_gbt_forecast(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT,
-                       output: str | None = None) -> DataFrame:
-    """Per category and horizon date: pooled-model Revenue and COGS forecasts, unrounded."""
+def keyed_fitted(spark: SparkSession, folder: str, settings: md.ModelSettings) -> tuple:
+    """(training data, tuned parameters, final models) of the pooled per-category model, once per process."""
     def build():
         data = keyed_model_data(spark, folder)
-        rows = search(data, settings)
-        params = best_params(rows)
-        return data, train_final(data, params, settings)
+        params = best_params(search(data, settings))
+        return data, params, train_final(data, params, settings)
+
+    return _memo("keyed-fitted", spark, folder, settings, build)
+
+
+def keyed_gbt_backtest(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT) -> DataFrame:
+    """Per category and target: the pooled model's error on the last time-ordered validation block.
+
+    One model per target is fitted on the block's training dates over all
+    categories together (tuned parameters, early stopping on the block), as in
+    the series D backtest. Its floored original-scale errors are then grouped
+    by category in a single aggregate, so each category's accuracy can be set
+    beside its seasonal-baseline hold-out accuracy.
+    """
+    data, params, _ = keyed_fitted(spark, folder, settings)
+    folds = data.fold_table(settings.cv_folds)
 
-    data, models = _memo("keyed-fitted", spark, folder, settings, build)
+    def run(pair):
+        t, s = pair
+        splits = md.fold_frames(data.frame(t), folds)
+        train, valid = splits[max(splits)]
+        model, _, best, _ = md.fit_with_stopping(
+            train, valid, params, settings.cv_trees, settings.cv_patience, settings.seed, settings.max_bins
+        )
+        return md.predict_log(model, valid, best).select("category", F.lit(s).alias("target"), "z", "actual")
+
+    scored = md.parallel_map(run, TARGETS, min(settings.parallelism, 2))
+    err = inverse_target("z", True) - F.col("actual")
+    return scored[0].unionByName(scored[1]).groupBy("category", "target").agg(
+        F.count("*").alias("validation_rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+    )
+
+
+def keyed_gbt_forecast(spark: SparkSession, folder: str, settings: md.ModelSettings = DEFAULT,
+                       output: str | None = None) -> DataFrame:
+    """Per category and horizon date: pooled-model Revenue and COGS forecasts, unrounded."""
+    data, _, models = keyed_fitted(spark, folder, settings)
     out = horizon_predictions(data, models, ["category"]).select("category", "date", "Revenue", "COGS")
     if output:
         from tidecast.sources.files import write_parquet

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm import bpe, decontamination, lines, perplexity, simhash
+from tidecast.llm.batches import in_small_batches
 from tidecast.session import scratch_path
 
 # A page that would lose more of its text than this to boilerplate is a copy, which the next stage sees to.
@@ -18,7 +19,7 @@ MAX_LINE_LOSS = 0.5
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the repetition rules or their language's perplexity band reject."""
-    return perplexity.rate_quality(docs).filter("quality.kept").select(*docs.columns)
+    return perplexity.rate_quality(in_small_batches(docs)).filter("quality.kept").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,20 +30,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return simhash.keep_one_per_group(docs, shingle_words=3, max_bits=2)
+    return simhash.keep_one_per_group(in_small_batches(docs), shingle_words=3, max_bits=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.find_contamination(docs, benchmark)
+    found = decontamination.find_contamination(in_small_batches(docs), benchmark)
     return found.filter(~decontamination.is_contaminated(F.col("contamination"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    ids = docs.select("doc_id", "source", "lang", bpe.encode_text(F.col("text")).alias("ids"))
-    return ids.select("doc_id", "source", "lang", bpe.n_ids(F.col("ids")).alias("n_tokens"), "ids", bpe.decode_text(F.col("ids")).alias("decoded"))
+    tokens = in_small_batches(docs).select("doc_id", "source", "lang", bpe.encode_and_decode(F.col("text")).alias("tokens"))
+    return tokens.select("doc_id", "source", "lang", bpe.n_ids(F.col("tokens.ids")).alias("n_tokens"), "tokens.ids", "tokens.decoded")
 
 
 STAGES = [

@@ -4,7 +4,7 @@ A word is cut into the longest tokens that an Aho-Corasick automaton finds. Two
 are compatible when merging their joined text gives exactly these two; a cut whose neighbours are all
 compatible is the encoding that rank-ordered merging gives. Where a pair is not compatible, the encoder
 steps back to the next shorter token, and never tries a dead position twice. Words recur, so each
-Python worker keeps the encodings of recent words.
+Python worker keeps the encodings of recent pieces of text.
 
 Token ids travel as one binary value per text: unsigned 32-bit little-endian integers.
 """
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.words import BYTE_SYMBOLS, Vocabulary, WordSplitter
 
-# Words whose encodings a Python worker keeps; all are dropped when there are more.
-KEPT_WORDS = 400_000
+# Pieces of text whose encodings a Python worker keeps; all are dropped when there are more.
+KEPT_PIECES = 600_000
 # Ids decoded at once, so that a very long text needs little memory beside its own.
 DECODE_BLOCK = 1 << 17
 # The last symbol of a word is another symbol than the same byte inside a word.
@@ -111,47 +111,52 @@ class BacktrackingEncoder:
         text = raw[:-1].decode("latin-1").translate(self.inside) + self.last[raw[-1]]
         cut = [n for _, n in self.automaton.iter_long(text)]
         known = self.pairs
-        for pair in zip(cut, cut[1:]):
+        for i, pair in enumerate(zip(cut, cut[1:])):
             if not (known[pair] if pair in known else self.compatible(*pair)):
-                cut = self._backtrack(text)
+                cut = self._backtrack(text, cut[:i + 1], cut[i + 1])
                 break
         return b"".join([self.packed[n] for n in cut])
 
-    def _backtrack(self, text: str) -> list[int]:
-        cut: list[int] = []
+    def _backtrack(self, text: str, cut: list[int], token: int) -> list[int]:
+        """Finish a cut whose next longest token, ``token``, does not go with the last one."""
+        length, shorter, known, longest = self.length, self.shorter, self.pairs, self.automaton.iter_long
+        at, whole = sum([length[n] for n in cut]), len(text)
         dead = set()
-        at, token = 0, self._longest(text, 0)
         while True:
-            end = at + self.length[token]
-            if end not in dead and (not cut or self.compatible(cut[-1], token)):
-                cut.append(token)
-                at = end
-                if at == len(text):
-                    return cut
-                token = self._longest(text, at)
-                continue
-            token = self.shorter[token]
+            end = at + length[token]
+            if end not in dead:
+                pair = (cut[-1], token) if cut else None
+                if pair is None or (known[pair] if pair in known else self.compatible(*pair)):
+                    cut.append(token)
+                    if end == whole:
+                        return cut
+                    at = end
+                    token = next(longest(text, at))[1]
+                    continue
+            token = shorter[token]
             while token < 0:
                 dead.add(at)
                 last = cut.pop()
-                at -= self.length[last]
-                token = self.shorter[last]
+                at -= length[last]
+                token = shorter[last]
 
-    def _longest(self, text: str, at: int) -> int:
-        return next(self.automaton.iter_long(text, at))[1]
 
+class PieceIds(dict):
+    """Packed ids by piece of text; an unknown piece is encoded when first asked for."""
 
-class WordIds(dict):
-    """Packed ids by word; unknown words are encoded when first asked for."""
+    def __init__(self, vocabulary: Vocabulary, splitter: WordSplitter):
+        self.words = splitter.words
+        self.encode = BacktrackingEncoder(vocabulary).encode
+        self.special = {mark: i.to_bytes(4, "little") for mark, i in vocabulary.special.items()}
 
-    def __init__(self, encode: Callable[[str], bytes], special: dict[str, int]):
-        self.encode = encode
-        self.special = {word: i.to_bytes(4, "little") for word, i in special.items()}
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= KEPT_PIECES:
             self.clear()
-        packed = self[word] = self.special.get(word) or self.encode(word)
+        packed = self.special.get(piece)
+        if packed is None:
+            words = self.words(piece)
+            packed = self.encode(piece) if words == [piece] else b"".join([self[w] for w in words])
+        self[piece] = packed
         return packed
 
 
@@ -160,8 +165,8 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     """This worker's function from a text to its packed ids."""
     vocabulary = Vocabulary(path)
     splitter = WordSplitter(list(vocabulary.special))
-    known = WordIds(BacktrackingEncoder(vocabulary).encode, vocabulary.special)
-    return lambda text: b"".join(map(known.__getitem__, splitter.words(text)))
+    known = PieceIds(vocabulary, splitter)
+    return lambda text: b"".join(map(known.__getitem__, splitter.pieces(text)))
 
 
 @lru_cache(maxsize=2)
@@ -209,6 +214,20 @@ def decode_text(ids: Column, path: str | None = None) -> Column:
     return decoded(F.coalesce(ids, F.lit(b"")))
 
 
+def encode_and_decode(text: Column, path: str | None = None) -> Column:
+    """(ids, decoded) of each text in one pass: packed token ids, and the text that they decode to."""
+    where = path or default_tokenizer_path()
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        encode = text_encoder(where)
+        ids = [encode(t.as_py()) for t in texts]
+        decoded = pa.array([decode_ids(where, i) for i in ids], pa.string())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def n_ids(ids: Column) -> Column:
     """How many token ids a packed value holds."""
     return (F.octet_length(ids) / 4).cast("long")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm import bpe, decontamination, lines, perplexity, pii, repeats, shards, simhash, token_files, token_totals
+from tidecast.llm.batches import in_small_batches
 from tidecast.session import cut_lineage, scratch_path
 
 N_SHARDS = 16
@@ -18,7 +19,7 @@ END_ID = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
 def _sha256(text: Column) -> Column:
@@ -27,10 +28,9 @@ def _sha256(text: Column) -> Column:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text by backtracking BPE, and the text decoded from them, as checksums."""
-    docs = _table(spark, folder, "documents").select("doc_id", bpe.encode_text(F.col("text")).alias("ids"))
-    docs = docs.select("doc_id", "ids", bpe.decode_text(F.col("ids")).alias("decoded"))
-    return docs.select("doc_id", bpe.n_ids(F.col("ids")).alias("n_tokens"), _sha256(F.col("ids")).alias("ids_sha256"),
-                       _sha256(F.col("decoded")).alias("decoded_sha256"))
+    docs = _table(spark, folder, "documents").select("doc_id", bpe.encode_and_decode(F.col("text")).alias("tokens"))
+    ids, decoded = F.col("tokens.ids"), F.col("tokens.decoded")
+    return docs.select("doc_id", bpe.n_ids(ids).alias("n_tokens"), _sha256(ids).alias("ids_sha256"), _sha256(decoded).alias("decoded_sha256"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from tidecast.llm.bpe import KEPT_WORDS, default_tokenizer_path
+from tidecast.llm.bpe import KEPT_PIECES, default_tokenizer_path
 from tidecast.llm.words import Vocabulary, WordSplitter
 
 # Stands for a null document id in the index.
@@ -37,7 +37,7 @@ NO_ID = -(1 << 63)
 def library_encoder(path: str) -> Callable[[str], bytes]:
     """This worker's function from a text to its packed 32-bit ids, by the tokenizers library.
 
-    The library encodes each word when it is first met; the ids of recent words are kept.
+    The library encodes the words of a piece when it is first met; the ids of recent pieces are kept.
     """
     vocabulary = Vocabulary(path)
     splitter = WordSplitter(list(vocabulary.special))
@@ -52,18 +52,20 @@ def library_encoder(path: str) -> Callable[[str], bytes]:
     known: dict[str, bytes] = dict(special)
 
     def encode(text: str) -> bytes:
-        words = splitter.words(text)
-        new = list(set(words).difference(known))
+        pieces = splitter.pieces(text)
+        new = list(set(pieces).difference(known))
         if new:
-            if len(known) + len(new) > KEPT_WORDS:
+            if len(known) + len(new) > KEPT_PIECES:
                 known.clear()
                 known.update(special)
-                new = list(set(words).difference(known))
-            ids = np.array(tokenizer.encode("\n".join(new), add_special_tokens=False).ids, dtype="<u4")
-            ends = (np.flatnonzero(last[ids]) + 1) * 4
+                new = list(set(pieces).difference(known))
+            words = [splitter.words(piece) for piece in new]
+            ids = np.array(tokenizer.encode("\n".join(chain.from_iterable(words)), add_special_tokens=False).ids, dtype="<u4")
+            word_ends = np.concatenate([[0], np.flatnonzero(last[ids]) + 1]) * 4
+            ends = word_ends[np.cumsum([0, *map(len, words)])].tolist()
             packed = ids.tobytes()
-            known.update(zip(new, [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
-        return b"".join([known[w] for w in words])
+            known.update(zip(new, [packed[a:b] for a, b in zip(ends, ends[1:])]))
+        return b"".join([known[piece] for piece in pieces])
 
     return encode
 

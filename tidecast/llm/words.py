@@ -55,18 +55,25 @@ class Vocabulary:
 
 
 class WordSplitter:
-    """Normalises text (composed form, lower case) and finds its words, special tokens apart."""
+    """Normalises text (composed form, lower case) and splits it into pieces, and pieces into words.
+
+    A piece has no white space inside, and a word never crosses pieces, so the encodings of whole pieces can be
+    kept. A special token's string is a piece of its own.
+    """
 
     def __init__(self, special: list[str]):
-        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.marks = special
+        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
         letters, numbers = _ranges("L"), _ranges("N")
-        self.ascii = re.compile(rf"{_CONTRACTIONS}|[a-z]+|[0-9]|[^ \t\n\r\x0b\x0ca-z0-9]+").findall
-        self.all = re.compile(rf"{_CONTRACTIONS}|[{letters}]+|[{numbers}]|[^{_SPACE}{letters}{numbers}]+").findall
+        self.ascii = re.compile(rf"[a-z]+|{_CONTRACTIONS}|[0-9]|[^ \t\n\r\x0b\x0ca-z0-9]+").findall
+        self.all = re.compile(rf"[{letters}]+|{_CONTRACTIONS}|[{numbers}]|[^{_SPACE}{letters}{numbers}]+").findall
+        self.separators = re.compile("[\x1c-\x1f]").search
+
+    def words(self, piece: str) -> list[str]:
+        return self.ascii(piece) if piece.isascii() else self.all(piece)
 
-    def words(self, text: str) -> list[str]:
-        """The words of ``text``; a special token's string stands as a word of its own."""
-        if self.special and any(m in text for m in self.marks):
+    def pieces(self, text: str) -> list[str]:
+        if any(m in text for m in self.marks):
             out = []
             for i, part in enumerate(self.special.split(text)):
                 out += [part] if i % 2 else self._plain(part)
@@ -75,6 +82,9 @@ class WordSplitter:
 
     def _plain(self, text: str) -> list[str]:
         if text.isascii():
-            return self.ascii(text.lower())
-        # Lower-casing is per character: a capital sigma has one small form wherever it stands.
-        return self.all(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+            text = text.lower()
+        else:
+            # Lower-casing is per character: a capital sigma has one small form wherever it stands.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        # Python splits at these control characters, the vocabulary does not.
+        return self.words(text) if self.separators(text) else text.split()

@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tidecast.llm.bpe import KEPT_PIECES, default_tokenizer_path
 from tidecast.llm.words import Vocabulary, WordSplitter
@@ -45,43 +45,37 @@ def library_encoder(path: str) -> Callable[[str], bytes]:
     tokenizer.normalizer = None
     # The words come split and normalised, one per line.
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-        [pre_tokenizers.Split(Regex("\n"), "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        [pre_tokenizers.CharDelimiterSplit("\n"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     last = np.zeros(len(vocabulary.tokens()), dtype=bool)
     last[[i for t, i in vocabulary.ids.items() if t.endswith("</w>")]] = True
     special = {word: i.to_bytes(4, "little") for word, i in vocabulary.special.items()}
     known: dict[str, bytes] = dict(special)
 
+    def learn(new: set[str]) -> None:
+        words = {piece: splitter.words(piece) for piece in new}
+        unknown = list(set(chain.from_iterable(words.values())).difference(known))
+        if unknown:
+            ids = np.array(tokenizer.encode_batch_fast(["\n".join(unknown)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = ((np.flatnonzero(last[ids]) + 1) * 4).tolist()
+            packed = ids.tobytes()
+            known.update(zip(unknown, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+        known.update({piece: b"".join([known[w] for w in own]) for piece, own in words.items() if len(own) > 1})
+
     def encode(text: str) -> bytes:
         pieces = splitter.pieces(text)
-        new = list(set(pieces).difference(known))
-        if new:
-            if len(known) + len(new) > KEPT_PIECES:
+        packed = list(map(known.get, pieces))
+        if None in packed:
+            if len(known) > KEPT_PIECES:
                 known.clear()
                 known.update(special)
-                new = list(set(pieces).difference(known))
-            words = [splitter.words(piece) for piece in new]
-            ids = np.array(tokenizer.encode("\n".join(chain.from_iterable(words)), add_special_tokens=False).ids, dtype="<u4")
-            word_ends = np.concatenate([[0], np.flatnonzero(last[ids]) + 1]) * 4
-            ends = word_ends[np.cumsum([0, *map(len, words)])].tolist()
-            packed = ids.tobytes()
-            known.update(zip(new, [packed[a:b] for a, b in zip(ends, ends[1:])]))
-        return b"".join([known[piece] for piece in pieces])
+                packed = list(map(known.get, pieces))
+            learn({piece for piece, ids in zip(pieces, packed) if ids is None})
+            packed = [known[piece] for piece in pieces]
+        return b"".join(packed)
 
     return encode
 
 
-def library_ids(text: Column, path: str | None = None) -> Column:
-    """Packed 32-bit token ids of each text; a null or empty text has none."""
-    where = path or default_tokenizer_path()
-
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        encode = library_encoder(where)
-        return pa.array([encode(t.as_py()) for t in texts], pa.binary())
-
-    return encoded(F.coalesce(text, F.lit("")))
-
-
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root) if "://" in root or root.startswith("file:") else (fs.LocalFileSystem(), root)
 
@@ -96,7 +90,10 @@ def write_token_files(docs: DataFrame, root: str, end_id: int, vocabulary_size:
     kind = "<u2" if max(vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
     end = np.array([end_id], dtype=kind).tobytes()
 
+    where = path or default_tokenizer_path()
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = library_encoder(where)
         store, folder = _open_store(root)
         store.create_dir(folder, recursive=True)
         part = TaskContext.get().partitionId()
@@ -104,8 +101,8 @@ def write_token_files(docs: DataFrame, root: str, end_id: int, vocabulary_size:
         doc_ids, sizes = [], []
         with store.open_output_stream(f"{folder}/{name}.bin") as out:
             for batch in batches:
-                for doc_id, ids in zip(batch.column("id").to_pylist(), batch.column("ids")):
-                    packed = np.frombuffer(ids.as_buffer(), dtype="<u4")
+                for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+                    packed = np.frombuffer(encode(text.as_py() or ""), dtype="<u4")
                     out.write(packed.astype(kind).tobytes() + end)
                     doc_ids.append(NO_ID if doc_id is None else doc_id)
                     sizes.append(len(packed) + 1)
@@ -116,9 +113,8 @@ def write_token_files(docs: DataFrame, root: str, end_id: int, vocabulary_size:
 
     # Texts are dealt out by id before they are encoded, so each is encoded once and written where it is encoded.
     ranged = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).repartitionByRange("id")
-    encoded = ranged.sortWithinPartitions("id").select("id", library_ids(F.col("text"), path).alias("ids"))
     parts = f"{root}/parts"
-    encoded.mapInArrow(write, "part long, file string, n_docs long, n_ids long").write.parquet(parts)
+    ranged.sortWithinPartitions("id").mapInArrow(write, "part long, file string, n_docs long, n_ids long").write.parquet(parts)
     spark = docs.sparkSession
     # One row per part, so the list stays short.
     listed = sorted(tuple(r) for r in spark.read.parquet(parts).collect())

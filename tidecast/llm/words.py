@@ -70,6 +70,8 @@ class WordSplitter:
         self.separators = re.compile("[\x1c-\x1f]").search
 
     def words(self, piece: str) -> list[str]:
+        if piece.isalpha():
+            return [piece]
         return self.ascii(piece) if piece.isascii() else self.all(piece)
 
     def pieces(self, text: str) -> list[str]:

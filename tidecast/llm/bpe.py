@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidecast.llm.words import BYTE_SYMBOLS, Vocabulary, WordSplitter
 
 # Pieces of text whose encodings a Python worker keeps; all are dropped when there are more.
-KEPT_PIECES = 600_000
+KEPT_PIECES = 300_000
 # Ids decoded at once, so that a very long text needs little memory beside its own.
 DECODE_BLOCK = 1 << 17
 # The last symbol of a word is another symbol than the same byte inside a word.

@@ -23,7 +23,7 @@ ORDER = 3
 LOWER_BAND = 0.85
 UPPER_BAND = 2.0
 # Bytes of text whose n-grams are counted at once.
-_BLOCK = 8 << 20
+_BLOCK = 2 << 20
 _SPACES = " \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
@@ -37,8 +37,8 @@ def _framed(text: str) -> bytes:
 
 def _grams(data: bytes, order: int = ORDER) -> np.ndarray:
     """The numbers of all n-grams: their bytes read as one big-endian integer."""
-    raw = np.frombuffer(data, dtype=np.uint8).astype(np.int64)
-    out = np.zeros(max(0, len(raw) - order + 1), dtype=np.int64)
+    raw = np.frombuffer(data, dtype=np.uint8).astype(np.int32)
+    out = np.zeros(max(0, len(raw) - order + 1), dtype=np.int32)
     for k in range(order):
         out = (out << 8) | raw[k:k + len(out)]
     return out
@@ -52,10 +52,10 @@ def count_ngrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         held: dict[str | None, int] = defaultdict(int)
 
         def counted(lang: str | None) -> pa.RecordBatch:
-            n = np.bincount(_grams(b"".join(waiting.pop(lang))))
+            grams, n = np.unique(_grams(b"".join(waiting.pop(lang))), return_counts=True)
             held[lang] = 0
-            grams = np.flatnonzero(n)
-            return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n[grams])], ["lang", "gram", "n"])
+            columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int64()), pa.array(n, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
         for batch in batches:
             for text, lang in zip(*(c.to_pylist() for c in batch.columns)):

@@ -71,21 +71,6 @@ def test_merge_ignores_order_and_repeats(spark):
     assert statuses == {1: "cancelled", 2: "shipped", 3: "created", 4: "paid"}
 
 
-def test_incremental_refresh_resumes_and_matches_rebuild(spark):
-    feed = _feed(spark)
-    lines, products = _lines_products(spark)
-    root = tempfile.mkdtemp(prefix="tidecast-refresh-")
-    batches = _by_day(feed)
-    first = so.refresh_daily_sales(spark, root, batches[:3], lines, products)
-    seen = feed.where(F.to_date("updated_at") <= F.lit(batches[2][1].select(F.to_date("updated_at")).head()[0]))
-    assert_same(first.toPandas(), daily_sales(valid_lines(seen, lines, products)).toPandas())
-    final = so.refresh_daily_sales(spark, root, batches, lines, products)
-    want = daily_sales(valid_lines(feed, lines, products))
-    assert_same(final.toPandas(), want.toPandas())
-    commits = spark.read.json(os.path.join(root, "_commits")).collect()
-    assert sorted(r.batch for r in commits) == list(range(len(batches)))
-
-
 def test_late_cancellation_moves_its_order_day(spark):
     feed = _feed(spark)
     lines, products = _lines_products(spark)

@@ -87,6 +87,12 @@ def operational_lag_columns(columns: Sequence[str], keys: Sequence[str] = ()) ->
     return cols
 
 
+def lagged(daily: DataFrame, columns: Sequence[str], rows: Sequence[int] = (1, 7)) -> DataFrame:
+    """``date`` and each column as it was the given numbers of rows earlier; null on the first rows."""
+    w = _window(())
+    return daily.select("date", *[F.lag(c, n).over(w).alias(f"{c}_lag_{n}d") for c in columns for n in rows])
+
+
 def align_operational(daily: DataFrame, ops: DataFrame, columns: Sequence[str] = OPERATIONAL_LAGGED,
                       keys: Sequence[str] = ()) -> DataFrame:
     """``daily`` with the operational columns left-joined on its dates; a missing day has 0."""

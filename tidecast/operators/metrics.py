@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast import config
@@ -220,3 +220,15 @@ def daily_inventory_metrics(snapshots: DataFrame) -> DataFrame:
         F.avg("stockout_days").alias("avg_stockout_days"),
         F.avg("fill_rate").alias("avg_fill_rate"),
     )
+
+
+def stock_as_of(dates: DataFrame, inventory: DataFrame) -> DataFrame:
+    """For each of ``dates``, the stock measures of the latest snapshot on or before it; null before the first.
+
+    Both tables have one row per date.
+    """
+    measures = [c for c in inventory.columns if c != "snapshot_date"]
+    snapshots = inventory.select(F.col("snapshot_date").alias("date"), F.struct(*measures).alias("stock"))
+    both = dates.select("date", F.lit(True).alias("wanted")).join(snapshots, "date", "full")
+    latest = F.last("stock", ignorenulls=True).over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    return both.select("date", "wanted", latest.alias("stock")).where("wanted").select("date", "stock.*")

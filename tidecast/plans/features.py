@@ -66,16 +66,25 @@ def operational_lag_features(spark: SparkSession, folder: str) -> DataFrame:
     return aligned.select("date", *fx.operational_lag_columns(fx.OPERATIONAL_LAGGED))
 
 
+def operational_history_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """All daily operational measures of series D's dates, one and seven days earlier."""
+    from tidecast.plans.metrics import operational_measures
+
+    return fx.lagged(operational_measures(spark, folder), config.OPERATIONAL_COLUMNS)
+
+
 def engineered_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The engineered training table in long form: (date, feature, value), nulls as 0.
 
-    With ``output`` the wide table (one column per feature) is written as Parquet.
+    The wide table (one column per feature) is written as Parquet to ``output``, or to a new folder under the
+    shared root.
     """
-    wide = engineered_wide(spark, folder)
-    if output:
-        from tidecast.sources.files import write_parquet
+    from tidecast.session import scratch_path
+    from tidecast.sources.files import write_parquet
 
-        write_parquet(wide, output)
+    path = output or scratch_path(spark, "engineered-features")
+    write_parquet(engineered_wide(spark, folder), path)
+    wide = spark.read.parquet(path)
     return fx.to_long(wide, fx.feature_names(wide))
 
 

@@ -3,6 +3,7 @@ incremental refresh of the daily series, and streaming versions of the daily job
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,18 @@ from tidecast.operators.ingest import rejection_counts, write_ingest
 from tidecast.session import scratch_path
 from tidecast.sources.tables import Tables, read_stream
 from tidecast.streaming import orders as so
+from tidecast.streaming import refresh
 from tidecast.streaming import sales as ss
 from tidecast.streaming import traffic as st
 
 
 def order_feed_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rejected rows per table and reason; with ``output``, also the clean and quarantine tables."""
+    """Write the clean and the quarantine tables; return the rejected rows per table and reason.
+
+    Without ``output`` the tables go to a new folder under the session's shared root.
+    """
     t = Tables(spark, folder)
-    if output:
-        write_ingest(t.shop_orders, t.order_lines, t.products, output)
+    write_ingest(t.shop_orders, t.order_lines, t.products, output or scratch_path(spark, "order-feed"))
     return rejection_counts(t.shop_orders, t.order_lines, t.products)
 
 
@@ -27,16 +31,16 @@ def current_orders_upsert(spark: SparkSession, folder: str, period: str = "year"
     """Merge the order change feed, one batch per ``period`` of updated_at, into the current orders table."""
     feed = Tables(spark, folder).shop_orders
     root = state or scratch_path(spark, "current-orders")
-    return so.upsert_batches(spark, root, so.period_batches(feed, period))
+    return so.upsert_batches(spark, root, feed, so.period_bounds(feed, period))
 
 
-def daily_sales_incremental_refresh(spark: SparkSession, folder: str, period: str = "year",
+def daily_sales_incremental_refresh(spark: SparkSession, folder: str, until: dt.date | None = None,
                                     state: str | None = None) -> DataFrame:
-    """Series D kept current batch by batch (one batch per ``period`` of updated_at), restartable."""
+    """Series D kept current with one commit per calendar date of updated_at, up to ``until`` if given; restartable."""
     t = Tables(spark, folder)
     root = state or scratch_path(spark, "daily-refresh")
-    batches = so.period_batches(t.shop_orders, period)
-    return so.refresh_daily_sales(spark, root, batches, t.order_lines, t.products)
+    refresh.apply_waiting_dates(spark, root, t.shop_orders, t.order_lines, t.products, until)
+    return refresh.stored_series(spark, root)
 
 
 def streaming_traffic_metrics(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -63,5 +67,3 @@ def streaming_daily_sales(spark: SparkSession, folder: str, delay_days: int = 45
 def late_versions(spark: SparkSession, root: str) -> DataFrame:
     """The side table of late order versions written by the sales stream under ``root``."""
     return spark.read.parquet(os.path.join(root, "data", "late_versions")).drop("batch")
-
-

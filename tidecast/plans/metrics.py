@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast import config
 from tidecast.operators import metrics as m
 from tidecast.operators.interpolate import interpolate_linear
 from tidecast.sources.tables import Tables
@@ -76,8 +77,8 @@ def interpolate_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def daily_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per date of series D with every daily source joined on the date.
 
-    Counts and sums of a source are 0 on days it has no row; means stay null.
-    Inventory joins on its month-end snapshot dates.
+    Counts and sums of a source are 0 on days it has no row; means and the largest discount stay null.
+    Stock is counted at month end, so a day has the stock of the latest snapshot.
     """
     from tidecast.plans.sales import series_d
 
@@ -91,15 +92,30 @@ def daily_feature_table(spark: SparkSession, folder: str) -> DataFrame:
         m.daily_customer_acquisition(t.customers),
         m.daily_review_metrics(t.product_reviews),
         m.daily_promotion_calendar(t.promotions),
-        m.daily_inventory_metrics(t.inventory_snapshots).withColumnRenamed("snapshot_date", "date"),
     ]
     out = d
     means = []
     for s in sources:
         out = out.join(s, "date", "left")
         means += [c for c in s.columns if c.startswith("avg_")]
-    fill = {c: 0 for c in out.columns if c not in ("date", "Revenue", "COGS") and c not in means}
-    return out.na.fill(fill)
+    fill = {c: 0 for c in out.columns if c not in ("date", "Revenue", "COGS", "max_discount_value") and c not in means}
+    stock = m.stock_as_of(d, m.daily_inventory_metrics(t.inventory_snapshots))
+    return out.na.fill(fill).join(stock, "date", "left")
+
+
+def operational_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The operational measures of every date of series D, 0 where a source has no row, stock as last counted."""
+    from tidecast.plans.sales import series_d
+
+    t = Tables(spark, folder)
+    out = dates = series_d(spark, folder).select("date")
+    for source in (m.daily_order_metrics(t.shop_orders, t.order_lines), m.daily_traffic_metrics(t.web_sessions),
+                   m.daily_customer_acquisition(t.customers), m.daily_returns_metrics(t.order_returns),
+                   m.daily_review_metrics(t.product_reviews)):
+        own = [c for c in config.OPERATIONAL_COLUMNS if c in source.columns]
+        out = out.join(source.select("date", *own), "date", "left").na.fill(0, own)
+    stock = m.stock_as_of(dates, m.daily_inventory_metrics(t.inventory_snapshots))
+    return out.join(stock, "date", "left").select("date", *config.OPERATIONAL_COLUMNS)
 
 
 def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidecast.operators import baseline as bl
 from tidecast.operators.orders import valid_lines
 from tidecast.operators.rollup import daily_sales, product_daily_revenue
+from tidecast.session import scratch_path
 from tidecast.sources.files import write_csv, write_parquet
 from tidecast.sources.tables import Tables
 
@@ -29,22 +30,21 @@ def series_d(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_sales_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Series D: date, Revenue, COGS; written as Parquet to ``output`` if given."""
-    d = series_d(spark, folder)
-    if output:
-        write_parquet(d, output)
-    return d
+    """Series D: date, Revenue, COGS; written as Parquet to ``output``, or to a new folder under the shared root."""
+    path = output or scratch_path(spark, "daily-sales")
+    write_parquet(series_d(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def category_daily_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Series D split by product category, each category zero-filled over its own span.
 
-    With ``output`` the keyed table is written as Parquet partitioned by category.
+    The table is written as Parquet partitioned by category to ``output``, or to a new folder under the shared root.
     """
     d = daily_sales(sales_lines(spark, folder, ("category",)), keys=["category"])
-    if output:
-        write_parquet(d, output, partition_by=["category"])
-    return d
+    path = output or scratch_path(spark, "category-sales")
+    write_parquet(d, path, partition_by=["category"])
+    return spark.read.schema(d.schema).parquet(path).select(*d.columns)
 
 
 def product_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,12 +78,13 @@ def seasonal_index(spark: SparkSession, folder: str) -> DataFrame:
 def seasonal_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Baseline forecast of series D for the horizon, as exported (Date text, rounded values).
 
-    With ``output`` the forecast is written as one headed CSV file: Date, Revenue, COGS.
+    The forecast is written as one headed CSV file (Date, Revenue, COGS) to ``output``, or to a new folder under
+    the shared root.
     """
     out = bl.forecast_file_rows(bl.seasonal_forecast(series_d(spark, folder)))
-    if output:
-        write_csv(out.orderBy("Date"), output, single_file=True)
-    return out
+    path = output or scratch_path(spark, "forecast")
+    write_csv(out.orderBy("Date"), path, single_file=True)
+    return spark.read.schema(out.schema).option("header", True).csv(path)
 
 
 def seasonal_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,23 +1,27 @@
-"""Current-state orders from the change feed, merged batch by batch, and the daily
-sales series kept up to date with it.
-
-Merging keeps, per order, the version with the greatest ``updated_at``: the
-result does not depend on arrival order or batch boundaries, and applying a
-batch twice changes nothing. Each merge writes a new snapshot (copy on
-write) and then commits it in the log; the daily table is refreshed only for
-the days whose orders changed in the batch.
+"""Current-state orders from the change feed, merged batch by batch.
+
+Merging keeps, per order, the version with the greatest ``updated_at``: the result does not depend on arrival
+order or batch boundaries, and applying a batch twice changes nothing. A batch reads its own span of the feed and
+writes only the orders it touches. Readers merge the few folders that are live; now and then these are compacted
+into one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from tidecast.operators.orders import ORDER_COLUMNS, current_orders
 
-from tidecast.operators.orders import ORDER_COLUMNS, current_orders, distinct_lines
-from tidecast.operators.joins import join_small
-from tidecast.streaming.commits import CommitLog, version_path
+# Live folders that are merged into one.
+COMPACT_AFTER = 8
+_LOG = "step int, batch int, folders array<string>"
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -26,99 +30,71 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_orders(raw if current is None else current.select(*ORDER_COLUMNS).unionByName(raw))
 
 
-def upsert_batches(spark: SparkSession, root: str, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
-    """Apply numbered batches in order to the current-orders table under ``root``.
+def period_bounds(feed: DataFrame, period: str = "day") -> list[tuple[int, dt.date, dt.date]]:
+    """Number, first date and end date (exclusive) of each calendar ``period`` of updated_at that has rows.
 
-    Batches at or below the last committed number are skipped, so a restarted
-    run resumes where it stopped. Returns the table after the last batch.
+    Only the list of periods reaches the driver.
     """
-    log = CommitLog(spark, root)
-    done = log.last()
-    for n, batch in batches:
-        if done is not None and n <= done:
-            continue
-        prev = None if done is None else spark.read.parquet(version_path(root, "orders", done))
-        merge_latest(prev, batch).write.mode("overwrite").parquet(version_path(root, "orders", n))
-        log.commit(n)
-        done = n
-    if done is None:
-        raise ValueError("no batch was applied")
-    return spark.read.parquet(version_path(root, "orders", done))
+    if period not in ("day", "month", "year"):
+        raise ValueError("period must be day, month or year")
+    start = F.date_trunc(period, F.col("updated_at")).cast("date")
+    end = (F.col("start") + F.expr(f"interval 1 {period}")).cast("date")
+    rows = feed.where(F.col("updated_at").isNotNull()).select(start.alias("start")).distinct().select("start", end).orderBy("start").collect()
+    return [(n, *row) for n, row in enumerate(rows)]
 
 
-def order_line_sums(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order: Revenue and COGS of its valid lines (distinct, positive quantity, priced, known product).
+def feed_between(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Versions from ``start`` up to before ``end``, as a range that the scan itself can skip by."""
+    kind = feed.schema["updated_at"].dataType
+    at = F.col("updated_at")
+    return feed.where((at >= F.lit(start.isoformat()).cast(kind)) & (at < F.lit(end.isoformat()).cast(kind)))
 
-    Lines and the catalogue do not change between feed batches, so this is
-    computed once and each batch only joins the orders it touches.
-    """
-    good = distinct_lines(
-        lines.where((F.col("quantity") > 0) & F.col("unit_price").isNotNull())
-        .select("order_id", "line_no", "product_id", "quantity", "unit_price", "discount_amount")
-    )
-    j = join_small(good, products.select("product_id", "cogs"), "product_id")
-    return j.groupBy("order_id").agg(
-        F.sum(F.col("quantity") * F.col("unit_price") - F.coalesce("discount_amount", F.lit(0.0))).alias("revenue"),
-        F.sum(F.col("quantity") * F.coalesce("cogs", F.lit(0.0))).alias("cost"),
-    )
-
-
-def _day_sums(orders: DataFrame, sums: DataFrame) -> DataFrame:
-    """Per day: Revenue and COGS of the given current orders (days with sales only)."""
-    placed = orders.where(F.col("order_ts").isNotNull() & (F.col("order_status") != "cancelled")).select(
-        "order_id", F.to_date("order_ts").alias("date")
-    )
-    return placed.join(sums, "order_id").groupBy("date").agg(
-        F.sum("revenue").alias("Revenue"), F.sum("cost").alias("COGS")
-    )
-
-
-def refresh_daily_sales(spark: SparkSession, root: str, batches: Iterable[tuple[int, DataFrame]],
-                        lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Keep the daily Revenue and COGS table current as order-feed batches arrive.
-
-    For each batch: merge it into the current orders, find the days of every
-    order whose current version changed (its old and its new day), recompute
-    only those days, and commit the new orders and daily snapshots. A late
-    version that cancels an order changes the day of its ``order_ts``, not the
-    day it arrived. Returns the zero-filled daily table after the last batch.
-    """
-    from tidecast.session import cut_lineage
 
-    log = CommitLog(spark, root)
-    done = log.last()
-    sums = cut_lineage(order_line_sums(lines, products))
-    for n, batch in batches:
-        if done is not None and n <= done:
+def upsert_batches(spark: SparkSession, root: str, feed: DataFrame, bounds: Iterable[tuple[int, dt.date, dt.date]],
+                   compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Apply numbered spans of the feed in order to the current-orders table under ``root``.
+
+    Batches at or below the last committed number are skipped, so a restarted run resumes where it stopped.
+    Returns the table after the last batch.
+    """
+    step, done, live = _last_commit(spark, root)
+    own: set[str] = set()
+
+    def commit(batch: int, rows: DataFrame, others: list[str]) -> None:
+        nonlocal step, done, live
+        folder = f"orders-{uuid.uuid4().hex}"
+        rows.write.parquet(os.path.join(root, folder))
+        own.add(folder)
+        step, done, live = step + 1, batch, [*others, folder]
+        spark.createDataFrame([(step, done, live)], _LOG).coalesce(1).write.mode("append").json(os.path.join(root, "_commits"))
+
+    for n, start, end in bounds:
+        if n <= done:
             continue
-        prev_orders = None if done is None else spark.read.parquet(version_path(root, "orders", done))
-        prev_daily = None if done is None else spark.read.parquet(version_path(root, "daily", done))
-        merge_latest(prev_orders, batch).write.mode("overwrite").parquet(version_path(root, "orders", n))
-        merged = spark.read.parquet(version_path(root, "orders", n))
-        changed = batch.select("order_id").distinct()
-        days = merged.join(changed, "order_id", "left_semi").select(F.to_date("order_ts").alias("date"))
-        if prev_orders is not None:
-            days = days.unionByName(prev_orders.join(changed, "order_id", "left_semi").select(F.to_date("order_ts").alias("date")))
-        days = days.where(F.col("date").isNotNull()).distinct()
-        touched = merged.withColumn("date", F.to_date("order_ts")).join(days, "date", "left_semi").drop("date")
-        fresh = _day_sums(touched, sums)
-        daily = fresh if prev_daily is None else prev_daily.join(days, "date", "left_anti").unionByName(fresh)
-        daily.write.mode("overwrite").parquet(version_path(root, "daily", n))
-        log.commit(n)
-        done = n
-    if done is None:
+        commit(n, current_orders(feed_between(feed, start, end)), live)
+        if len(live) > compact_after:
+            merged = list(live)
+            commit(n, current_orders(_read(spark, root, merged)), [])
+            # Folders of an earlier run may still be read elsewhere; only those of this run go.
+            _delete(spark, [os.path.join(root, f) for f in merged if f in own])
+    if not live:
         raise ValueError("no batch was applied")
-    from tidecast.operators.rollup import zero_fill
+    return current_orders(_read(spark, root, live))
 
-    return zero_fill(spark.read.parquet(version_path(root, "daily", done)), ["Revenue", "COGS"])
 
+def _last_commit(spark: SparkSession, root: str) -> tuple[int, int, list[str]]:
+    try:
+        row = spark.read.schema(_LOG).json(os.path.join(root, "_commits")).orderBy(F.desc("step")).head()
+    except AnalysisException:
+        row = None
+    return (row["step"], row["batch"], row["folders"]) if row else (-1, -1, [])
 
-def period_batches(feed: DataFrame, period: str = "day") -> list[tuple[int, DataFrame]]:
-    """Split the order feed into numbered batches, one per calendar ``period`` of updated_at, in order.
 
-    Only the list of distinct period starts reaches the driver.
-    """
-    unit = {"day": "day", "month": "month", "year": "year"}[period]
-    key = F.date_trunc(unit, F.col("updated_at")).cast("date")
-    starts = [r[0] for r in feed.select(key.alias("p")).distinct().orderBy("p").collect()]
-    return [(i, feed.where(key == F.lit(p))) for i, p in enumerate(starts)]
+def _read(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    return spark.read.parquet(*[os.path.join(root, f) for f in folders])
+
+
+def _delete(spark: SparkSession, folders: list[str]) -> None:
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

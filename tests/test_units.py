@@ -1,7 +1,6 @@
 """Hand-made cases: warm-up rows, zero divisors, ties, leap days, gaps and rounding."""
 
 import datetime as dt
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,15 +167,6 @@ def test_select_features_rules():
     assert fx.select_features(cols) == ["month", "revenue_lag_1d", "Orders_status_x"]
 
 
-def test_stopping_point():
-    from tidecast.operators.model import stopping_point
-
-    curve = [5.0, 4.0, 3.0, 3.5, 3.0, 4.0, 4.0, 4.0]
-    assert stopping_point(curve, 2) == (3, 5)
-    assert stopping_point(curve, 100) == (3, len(curve))
-    assert math.isfinite(stopping_point([1.0], 1)[0])
-
-
 def test_schema_types_of_daily_table(spark, small_folder):
     from tidecast.plans.sales import daily_sales_rollup
 

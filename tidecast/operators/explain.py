@@ -1,40 +1,39 @@
-"""Explanations of fitted boosted-tree models: split importance and TreeSHAP values.
+"""Explanations of fitted forests: split importance and exact Shapley values.
 
 The node table of a model is read from its saved form with Spark (the model's
 ``data`` folder is Parquet: one row per tree node). Importance is a grouped
-aggregate over that table. Shapley values use the path-dependent TreeSHAP
-algorithm of Lundberg, Erion and Lee (2018), vectorised over the rows of each
-Arrow batch inside ``mapInPandas``; the trees are broadcast once.
+aggregate over that table. Shapley values are path-dependent, as TreeSHAP
+defines them: a feature outside the coalition sends a row down both branches,
+in proportion to the training weight that went there.
 """
 
 from __future__ import annotations
 
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark import cloudpickle
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.session import scratch_path
 
 
-def node_table(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
-    """One row per tree node: tree, weight, node id, children, split feature and threshold,
-    leaf value, cover (total sample weight reaching the node) and gain per unit weight.
+def node_table(spark: SparkSession, model: RandomForestRegressionModel, path: str | None = None) -> DataFrame:
+    """One row per tree node: tree, node id, children, split feature and threshold, leaf value,
+    cover (total sample weight reaching the node) and gain per unit weight.
 
+    The model is saved to ``path``, or to a new folder under the shared root.
     The layout of the saved model is read in this one place.
     """
-    path = os.path.join(scratch_path(spark, "model"), "gbt")
+    path = path or os.path.join(scratch_path(spark, "model"), "forest")
     model.write().overwrite().save(path)
-    nodes = spark.read.parquet(os.path.join(path, "data"))
-    weights = spark.createDataFrame(
-        [(i, float(w)) for i, w in enumerate(model.treeWeights)], "treeID int, tree_weight double"
-    )
-    n = nodes.select(
+    return spark.read.parquet(os.path.join(path, "data")).select(
         "treeID",
         F.col("nodeData.id").alias("node"),
         F.col("nodeData.leftChild").alias("left"),
@@ -45,7 +44,6 @@ def node_table(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
         F.get(F.col("nodeData.impurityStats"), 0).alias("cover"),
         F.col("nodeData.gain").alias("gain"),
     )
-    return n.join(F.broadcast(weights), "treeID")
 
 
 def tree_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -57,186 +55,102 @@ def tree_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     spark = nodes.sparkSession
     names = spark.createDataFrame([(i, f) for i, f in enumerate(features)], "feature_index int, feature string")
     splits = nodes.where(F.col("left") >= 0).groupBy("feature_index").agg(
-        F.count("*").cast("double").alias("weight"),
+        F.count("*").alias("weight"),
         F.avg(F.col("gain") * F.col("cover")).alias("gain"),
         F.avg("cover").alias("cover"),
     )
     j = names.join(splits, "feature_index", "left")
-    return j.select(
-        "feature", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("weight", "gain", "cover")]
-    )
+    return j.select("feature", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("weight", "gain", "cover")])
 
 
 def tree_arrays(nodes: DataFrame) -> list[dict]:
-    """The trees as NumPy arrays indexed by node id (model metadata, small)."""
-    pdf = nodes.toPandas()
+    """The trees as NumPy arrays indexed by node id.
+
+    The node count is bounded by trees x 2^(depth + 1), whatever the data: 100
+    trees of depth 10 have at most 204,800 nodes, about 10 MB.
+    """
     trees = []
-    for tree_id, g in pdf.groupby("treeID", sort=True):
-        size = int(g["node"].max()) + 1
-        arr = {k: np.zeros(size) for k in ("threshold", "value", "cover")}
-        left = np.full(size, -1, dtype=np.int64)
-        right = np.full(size, -1, dtype=np.int64)
-        feat = np.full(size, -1, dtype=np.int64)
-        idx = g["node"].to_numpy(dtype=np.int64)
-        left[idx] = g["left"].to_numpy(dtype=np.int64)
-        right[idx] = g["right"].to_numpy(dtype=np.int64)
-        feat[idx] = g["feature_index"].fillna(-1).to_numpy(dtype=np.int64)
-        arr["threshold"][idx] = g["threshold"].fillna(0.0).to_numpy(dtype=float)
-        arr["value"][idx] = g["value"].to_numpy(dtype=float)
-        arr["cover"][idx] = g["cover"].to_numpy(dtype=float)
-        trees.append({"weight": float(g["tree_weight"].iloc[0]), "left": left, "right": right,
-                      "feature": feat, "root": 0, **arr})
+    for _, g in nodes.toPandas().sort_values(["treeID", "node"]).groupby("treeID", sort=True):
+        whole = {c: g[c].fillna(-1).to_numpy(dtype=np.int64) for c in ("left", "right", "feature_index")}
+        trees.append(whole | {c: g[c].fillna(0.0).to_numpy(dtype=float) for c in ("threshold", "value", "cover")})
     return trees
 
 
 def expected_value(tree: dict) -> float:
-    """Cover-weighted mean of the tree's leaf values."""
-    leaves = tree["left"] < 0
-    used = leaves & (tree["cover"] > 0)
-    root = tree["cover"][tree["root"]]
-    return float((tree["cover"][used] * tree["value"][used]).sum() / root) if root > 0 else 0.0
-
-
-class _Path:
-    """The unique path of the recursion: feature, zero fraction (scalars) and one fraction,
-    permutation weight (one value per row)."""
-
-    __slots__ = ("d", "z", "o", "w")
-
-    def __init__(self, d, z, o, w):
-        self.d, self.z, self.o, self.w = d, z, o, w
-
-    def copy(self) -> "_Path":
-        return _Path(list(self.d), list(self.z), list(self.o), [x.copy() for x in self.w])
-
-
-def _extend(p: _Path, pz: float, po: np.ndarray, pi: int, n: int) -> None:
-    depth = len(p.d)
-    p.d.append(pi)
-    p.z.append(pz)
-    p.o.append(po)
-    p.w.append(np.ones(n) if depth == 0 else np.zeros(n))
-    for i in range(depth - 1, -1, -1):
-        p.w[i + 1] += po * p.w[i] * (i + 1) / (depth + 1)
-        p.w[i] = pz * p.w[i] * (depth - i) / (depth + 1)
-
-
-def _unwind(p: _Path, k: int) -> None:
-    depth = len(p.d) - 1
-    one, zero = p.o[k], p.z[k]
-    hot = one != 0
-    safe_one = np.where(hot, one, 1.0)
-    nxt = p.w[depth].copy()
-    for i in range(depth - 1, -1, -1):
-        tmp = p.w[i]
-        w_hot = nxt * (depth + 1) / ((i + 1) * safe_one)
-        w_cold = tmp * (depth + 1) / (zero * (depth - i)) if zero != 0 else np.zeros_like(tmp)
-        new_w = np.where(hot, w_hot, w_cold)
-        nxt = np.where(hot, tmp - new_w * zero * (depth - i) / (depth + 1), nxt)
-        p.w[i] = new_w
-    for i in range(k, depth):
-        p.d[i], p.z[i], p.o[i] = p.d[i + 1], p.z[i + 1], p.o[i + 1]
-    p.d.pop()
-    p.z.pop()
-    p.o.pop()
-    p.w.pop()
-
-
-def _unwound_sum(p: _Path, k: int) -> np.ndarray:
-    depth = len(p.d) - 1
-    one, zero = p.o[k], p.z[k]
-    hot = one != 0
-    safe_one = np.where(hot, one, 1.0)
-    nxt = p.w[depth].copy()
-    total_hot = np.zeros_like(nxt)
-    total_cold = np.zeros_like(nxt)
-    for i in range(depth - 1, -1, -1):
-        tmp = nxt / ((i + 1) * safe_one)
-        total_hot += tmp
-        nxt = p.w[i] - tmp * zero * (depth - i)
-        if zero != 0:
-            total_cold += p.w[i] / (zero * (depth - i))
-    return np.where(hot, total_hot, total_cold) * (depth + 1)
+    """Mean of the tree's leaf values by the training weight that reached them."""
+    leaf = tree["left"] < 0
+    return float(np.average(tree["value"][leaf], weights=tree["cover"][leaf]))
+
+
+def leaf_paths(tree: dict, x: np.ndarray) -> Iterator[tuple[float, dict]]:
+    """Each leaf's value and, per feature on its path, the share of training weight that
+    passed the feature's splits and which rows of ``x`` pass them all."""
+    waiting = [(0, {})]
+    while waiting:
+        node, path = waiting.pop()
+        if tree["left"][node] < 0:
+            yield tree["value"][node], path
+            continue
+        f = int(tree["feature_index"][node])
+        share, passed = path.get(f, (1.0, True))
+        goes_left = x[:, f] <= tree["threshold"][node]
+        for child, goes in ((tree["left"][node], goes_left), (tree["right"][node], ~goes_left)):
+            part = tree["cover"][child] / tree["cover"][node]
+            waiting.append((child, {**path, f: (share * part, passed & goes)}))
 
 
 def tree_shap(tree: dict, x: np.ndarray) -> np.ndarray:
-    """Path-dependent TreeSHAP values of one tree for every row of ``x`` (rows x features)."""
-    n, m = x.shape
-    phi = np.zeros((n, m))
-    left, right, feat, thr = tree["left"], tree["right"], tree["feature"], tree["threshold"]
-    cover, value = tree["cover"], tree["value"]
-
-    def recurse(node: int, path: _Path, pz: float, po: np.ndarray, pi: int) -> None:
-        path = path.copy()
-        _extend(path, pz, po, pi, n)
-        if left[node] < 0:
-            for i in range(1, len(path.d)):
-                w = _unwound_sum(path, i)
-                phi[:, path.d[i]] += w * (path.o[i] - path.z[i]) * value[node]
-            return
-        f = int(feat[node])
-        go_left = (x[:, f] <= thr[node]).astype(float)
-        iz, io = 1.0, np.ones(n)
-        if f in path.d[1:]:
-            k = path.d.index(f, 1)
-            iz, io = path.z[k], path.o[k]
-            _unwind(path, k)
-        c = cover[node]
-        l_node, r_node = int(left[node]), int(right[node])
-        recurse(l_node, path, iz * (cover[l_node] / c if c > 0 else 0.0), io * go_left, f)
-        recurse(r_node, path, iz * (cover[r_node] / c if c > 0 else 0.0), io * (1.0 - go_left), f)
-
-    recurse(tree["root"], _Path([], [], [], []), 1.0, np.ones(n), -1)
-    return phi
-
-
-def ensemble_shap(trees: Sequence[dict], x: np.ndarray) -> tuple[np.ndarray, float]:
-    """Shapley values of a weighted tree ensemble and its expected output."""
-    phi = np.zeros(x.shape)
-    base = 0.0
-    for t in trees:
-        phi += t["weight"] * tree_shap(t, x)
-        base += t["weight"] * expected_value(t)
-    return phi, base
-
-
-def shapley_values(frame: DataFrame, trees: list[dict], features: Sequence[str], target: str,
-                   keys: Sequence[str] = ()) -> DataFrame:
-    """Long rows (keys, target, date, feature, contribution, base_value) for every row of ``frame``.
-
-    ``frame`` holds ``date`` and one double column per feature; rows are
-    processed in Arrow batches, each batch vectorised through every tree.
+    """Path-dependent Shapley values of one tree for every row of ``x`` (rows x features).
+
+    A leaf with d features on its path pays feature i its value times
+    (passed_i - share_i) times the Shapley-weighted sum, over coalitions of the
+    other features, of the product of their passed and share terms. That sum is
+    the integral over t in [0, 1] of the product of t * passed_j + (1 - t) *
+    share_j, a polynomial of degree d - 1, which Gauss-Legendre quadrature with
+    d / 2 points, rounded up, integrates exactly. Every share is positive,
+    since each node holds training rows.
+    """
+    phi = np.zeros(x.shape[::-1])
+    for value, path in leaf_paths(tree, x):
+        if not path:
+            continue
+        share = np.array([s for s, _ in path.values()])[:, None, None]
+        passed = np.array([p for _, p in path.values()], dtype=float)[:, None, :]
+        points, weights = np.polynomial.legendre.leggauss((len(path) + 1) // 2)
+        t = ((points + 1) / 2)[:, None]
+        terms = t * passed + (1 - t) * share
+        others = np.einsum("q,dqn->dn", weights / 2, terms.prod(axis=0) / terms)
+        phi[list(path)] += value * (passed - share)[:, 0] * others
+    return phi.T
+
+
+def shapley_values(scored: DataFrame, trees: list[dict], features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """(keys, date, feature, contribution, base_value, prediction) for every row and feature.
+
+    ``scored`` holds the vector ``features`` and the forest's output ``z``. Its
+    rows are spread over the cluster; each Arrow batch goes through every tree.
     """
-    keys = list(keys)
-    spark = frame.sparkSession
     # Ship this module's code with the task, so executors need no installed copy of it.
-    from pyspark import cloudpickle
-
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark = scored.sparkSession
     shared = spark.sparkContext.broadcast(trees)
-    feats = list(features)
-    key_fields = ", ".join(f"{k} {frame.schema[k].dataType.simpleString()}" for k in keys)
-    schema = (key_fields + ", " if key_fields else "") + (
-        "target string, date date, feature string, contribution double, base_value double"
-    )
 
-    def explain(batches):
-        ts = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[feats].to_numpy(dtype=float)
-            phi, base = ensemble_shap(ts, x)
-            n, m = phi.shape
-            out = {k: np.repeat(pdf[k].to_numpy(), m) for k in keys}
-            out.update({
-                "target": np.full(n * m, target),
-                "date": np.repeat(pdf["date"].to_numpy(), m),
-                "feature": np.tile(np.array(feats, dtype=object), n),
-                "contribution": phi.reshape(-1),
-                "base_value": np.full(n * m, base),
-            })
-            yield pd.DataFrame(out)
-
-    cols = [*keys, "date", *[F.col(f"`{f}`").cast("double").alias(f) for f in feats]]
-    return frame.select(*cols).mapInPandas(explain, schema)
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forest = shared.value
+        base = sum(expected_value(t) for t in forest) / len(forest)
+        for rows in batches:
+            if len(rows):
+                x = np.stack(rows.pop("x").to_numpy())
+                total = sum(tree_shap(t, x) for t in forest) / len(forest)
+                yield rows.assign(contributions=list(total), base_value=base)
+
+    ids = scored.select(*keys, "date", F.col("z").alias("prediction"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ids.schema)
+    rows = scored.select(*keys, "date", F.col("z").alias("prediction"), vector_to_array("features").alias("x"))
+    explained = rows.repartition(spark.sparkContext.defaultParallelism, *keys, "date").mapInPandas(
+        explain, f"{fields}, contributions array<double>, base_value double"
+    )
+    names = F.array(*[F.lit(f) for f in features])
+    return explained.select(
+        *keys, "date", "base_value", "prediction", F.posexplode("contributions").alias("position", "contribution")
+    ).select(*keys, "date", F.get(names, "position").alias("feature"), "contribution", "base_value", "prediction")

@@ -142,15 +142,20 @@ class BacktrackingEncoder:
 
 
 class PieceIds(dict):
-    """Packed ids by piece of text; an unknown piece is encoded when first asked for."""
+    """Packed ids by piece of text; the words of an unknown piece go through ``encode`` when first asked for.
 
-    def __init__(self, vocabulary: Vocabulary, splitter: WordSplitter):
-        self.words = splitter.words
-        self.encode = BacktrackingEncoder(vocabulary).encode
+    All are dropped when there are more than ``kept``.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, encode: Callable[[str], bytes], kept: int = KEPT_PIECES):
+        self.splitter = WordSplitter(list(vocabulary.special))
+        self.words = self.splitter.words
+        self.encode = encode
+        self.kept = kept
         self.special = {mark: i.to_bytes(4, "little") for mark, i in vocabulary.special.items()}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
+        if len(self) >= self.kept:
             self.clear()
         packed = self.special.get(piece)
         if packed is None:
@@ -159,14 +164,15 @@ class PieceIds(dict):
         self[piece] = packed
         return packed
 
+    def encode_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.splitter.pieces(text)))
+
 
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> Callable[[str], bytes]:
     """This worker's function from a text to its packed ids."""
     vocabulary = Vocabulary(path)
-    splitter = WordSplitter(list(vocabulary.special))
-    known = PieceIds(vocabulary, splitter)
-    return lambda text: b"".join(map(known.__getitem__, splitter.pieces(text)))
+    return PieceIds(vocabulary, BacktrackingEncoder(vocabulary).encode).encode_text
 
 
 @lru_cache(maxsize=2)

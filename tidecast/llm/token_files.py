@@ -16,7 +16,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,56 +24,30 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from tidecast.llm.bpe import KEPT_PIECES, default_tokenizer_path
-from tidecast.llm.words import Vocabulary, WordSplitter
+from tidecast.llm.bpe import PieceIds, default_tokenizer_path
+from tidecast.llm.words import BYTE_SYMBOLS, Vocabulary
 
+# Pieces of text whose ids a Python worker keeps: about 130 MB.
+KEPT_PIECES = 600_000
 # Stands for a null document id in the index.
 NO_ID = -(1 << 63)
 
 
 @lru_cache(maxsize=2)
 def library_encoder(path: str) -> Callable[[str], bytes]:
-    """This worker's function from a text to its packed 32-bit ids, by the tokenizers library.
-
-    The library encodes the words of a piece when it is first met; the ids of recent pieces are kept.
-    """
+    """This worker's function from a text to its packed 32-bit ids, each new word encoded by the tokenizers library."""
     vocabulary = Vocabulary(path)
-    splitter = WordSplitter(list(vocabulary.special))
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.normalizer = None
-    # The words come split and normalised, one per line.
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-        [pre_tokenizers.CharDelimiterSplit("\n"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    last = np.zeros(len(vocabulary.tokens()), dtype=bool)
-    last[[i for t, i in vocabulary.ids.items() if t.endswith("</w>")]] = True
-    special = {word: i.to_bytes(4, "little") for word, i in vocabulary.special.items()}
-    known: dict[str, bytes] = dict(special)
-
-    def learn(new: set[str]) -> None:
-        words = {piece: splitter.words(piece) for piece in new}
-        unknown = list(set(chain.from_iterable(words.values())).difference(known))
-        if unknown:
-            ids = np.array(tokenizer.encode_batch_fast(["\n".join(unknown)], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = ((np.flatnonzero(last[ids]) + 1) * 4).tolist()
-            packed = ids.tobytes()
-            known.update(zip(unknown, [packed[a:b] for a, b in zip([0, *ends], ends)]))
-        known.update({piece: b"".join([known[w] for w in own]) for piece, own in words.items() if len(own) > 1})
-
-    def encode(text: str) -> bytes:
-        pieces = splitter.pieces(text)
-        packed = list(map(known.get, pieces))
-        if None in packed:
-            if len(known) > KEPT_PIECES:
-                known.clear()
-                known.update(special)
-                packed = list(map(known.get, pieces))
-            learn({piece for piece, ids in zip(pieces, packed) if ids is None})
-            packed = [known[piece] for piece in pieces]
-        return b"".join(packed)
-
-    return encode
+    tokenize = Tokenizer.from_file(path).model.tokenize
+    packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.tokens()))]
+
+    def encode(word: str) -> bytes:
+        if not (word.isascii() and word.isprintable()):
+            word = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return b"".join([packed[token.id] for token in tokenize(word)])
+
+    return PieceIds(vocabulary, encode, KEPT_PIECES).encode_text
 
 
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:

@@ -188,7 +188,14 @@ def seasonal_backtest(daily: DataFrame, keys: Sequence[str] = (), years: Sequenc
         F.count(F.when(F.col("actual") == 0, 1)).alias("zero_actual_days"),
         mape_column("actual", "pred").alias("mape"),
     )
-    return drop_internal(out)
+    return drop_internal(out) if keys else _with_every_target(drop_internal(out))
+
+
+def _with_every_target(scores: DataFrame) -> DataFrame:
+    """``scores`` of a single series with a row for each target: counts of 0 and null errors where no day was scored."""
+    targets = scores.sparkSession.range(1).select(F.explode(F.array(*[F.lit(t) for t in config.TARGETS])).alias("target"))
+    counts = [c for c, kind in scores.dtypes if kind == "bigint"]
+    return targets.join(scores, "target", "left").na.fill(0, counts)
 
 
 def _scored_days(daily: DataFrame, keys: list[str], params: DataFrame, index: DataFrame,
@@ -222,7 +229,7 @@ def baseline_holdout(daily: DataFrame, keys: Sequence[str] = (), last_fit_year:
     out = _score_long(scored, k).groupBy(*k, "target").agg(
         F.count("*").alias("days"), *regression_metric_columns(), mape_column("actual", "pred").alias("mape"),
     )
-    return drop_internal(out)
+    return drop_internal(out) if keys else _with_every_target(drop_internal(out))
 
 
 def forecast_summary(forecast_values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

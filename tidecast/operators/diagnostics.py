@@ -150,7 +150,10 @@ def zero_period_split(e: DataFrame, column: str = "order_count_lag_1d") -> DataF
 
 
 def top_correlated(corr: DataFrame, k: int = 20) -> DataFrame:
-    """Per target, the ``k`` features with the largest absolute correlation (ties by name)."""
+    """Per target, the ``k`` features with the largest absolute correlation.
+
+    Correlations equal to 12 decimals are ties, ordered by name: they differ only by rounding.
+    """
     long = corr.select(
         "feature",
         F.explode(F.array(
@@ -159,7 +162,7 @@ def top_correlated(corr: DataFrame, k: int = 20) -> DataFrame:
         )).alias("p"),
     ).select("p.target", "feature", "p.corr").where(F.col("corr").isNotNull())
     long = long.withColumn("abs_corr", F.abs("corr"))
-    top = top_k_per_group(long, ["target"], [F.desc("abs_corr"), F.asc("feature")], k)
+    top = top_k_per_group(long, ["target"], [F.round("abs_corr", 12).desc(), F.asc("feature")], k)
     return top.select("target", F.col("rank").cast("int"), "feature", "corr", "abs_corr")
 
 

@@ -93,8 +93,11 @@ def placed_orders(orders: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with exact repeats counted once (rows equal in order and line number are copies)."""
-    return lines.dropDuplicates(["order_id", "line_no"])
+    """Order lines with exact repeats counted once (rows equal in order and line number are copies).
+
+    The lines are dealt out by order, so that a join or sum by order needs no second shuffle.
+    """
+    return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
 
 
 def valid_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidecast.operators import diagnostics as dg
 from tidecast.plans.features import engineered_wide
+from tidecast.session import cut_lineage, scratch_path
+from tidecast.sources.files import write_csv
 
 
 def _e(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,13 +41,14 @@ def yearly_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def target_correlation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Pearson correlation of every feature with Revenue and COGS; written as CSV to ``output`` if given."""
-    corr = dg.target_correlation(_e(spark, folder))
-    if output:
-        from tidecast.sources.files import write_csv
+    """Pearson correlation of every feature with Revenue and COGS.
 
-        write_csv(corr.orderBy("feature"), output)
-    return corr
+    The table is written as one headed CSV file to ``output``, or to a new folder under the shared root.
+    """
+    corr = dg.target_correlation(_e(spark, folder))
+    path = output or scratch_path(spark, "target-correlation")
+    write_csv(corr.orderBy("feature"), path, single_file=True)
+    return spark.read.schema(corr.schema).option("header", True).csv(path)
 
 
 def group_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +74,6 @@ def collinear_pairs(spark: SparkSession, folder: str, top: int = 20, k: int = 10
     one aggregate over the table. The engineered table is read twice (ranking,
     then pairs), so it is checkpointed once first.
     """
-    from tidecast.session import cut_lineage
-
     e = cut_lineage(_e(spark, folder))
     ranked_rows = (
         dg.top_correlated(dg.target_correlation(e), top).where(F.col("target") == "Revenue").orderBy("rank")

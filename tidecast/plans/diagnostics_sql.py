@@ -74,7 +74,7 @@ tl AS (
 ),
 top AS (
   SELECT * FROM (
-    SELECT target, CAST(row_number() OVER (PARTITION BY target ORDER BY abs(corr) DESC, feature) AS INTEGER) AS rank,
+    SELECT target, CAST(row_number() OVER (PARTITION BY target ORDER BY round(abs(corr), 12) DESC, feature) AS INTEGER) AS rank,
            feature, corr, abs(corr) AS abs_corr FROM tl
   ) WHERE rank <= 20
 )

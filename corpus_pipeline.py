@@ -13,9 +13,6 @@ from tidecast.llm import bpe, decontamination, lines, perplexity, simhash
 from tidecast.llm.batches import in_small_batches
 from tidecast.session import scratch_path
 
-# A page that would lose more of its text than this to boilerplate is a copy, which the next stage sees to.
-MAX_LINE_LOSS = 0.5
-
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the repetition rules or their language's perplexity band reject."""
@@ -23,8 +20,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that many documents of a source share, and count the characters anew."""
-    cleaned = lines.drop_boilerplate(docs, "source", max_loss=MAX_LINE_LOSS)
+    """Drop lines that many different documents of a source share, and count the characters anew."""
+    cleaned = lines.drop_boilerplate(docs, "source", near_copies_once=True)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

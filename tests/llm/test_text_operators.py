@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tidecast.llm import components, decontamination, lines, perplexity, pii, repeats, shards, simhash
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -147,6 +148,17 @@ def test_copies_of_a_page_are_not_boilerplate(documents):
     assert lines.drop_boilerplate(documents([])).count() == 0
 
 
+def test_menus_go_from_short_pages_and_near_copies_keep_their_content(spark, documents):
+    menu = prose(40, 1)
+    short = [f"{menu}\n{prose(15, 100 + i)}" for i in range(60)]
+    page = [prose(60, 1000 + i) for i in range(6)]
+    near = ["\n".join([*page[:i % 6], f"{page[i % 6]} new{i}", *page[i % 6 + 1:]]) for i in range(30)]
+    others = [prose(50, 2000 + i) for i in range(60)]
+    docs = documents(short + near + others)
+    found = [r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()]
+    assert found == [text.split("\n")[1] for text in short] + near + others
+
+
 # Shards.
 def test_shards_are_even_and_keep_equal_texts_together(documents):
     texts = [prose(20 + i % 50, i) for i in range(3000)] + [prose(30, 1)] * 40 + ["", None]

@@ -214,6 +214,23 @@ def test_perplexity_keeps_prose_and_rejects_the_rest(documents):
     assert perplexity.rate_quality(documents([])).count() == 0
 
 
+WORDS = """the a old new river mill garden market winter summer baker farmer teacher letter window road bridge house train paper
+sold bought found carried opened painted near behind under after before with without and while quiet small large green morning
+evening village harbour captain doctor sister brother bread water stone silver""".split()
+
+
+def english(n, seed):
+    """Made-up text of n English words."""
+    draw = random.Random(seed)
+    return " ".join(draw.choice(WORDS) for _ in range(n))
+
+
+def test_clean_text_with_many_copies_is_kept(documents):
+    copied = english(30, 999)
+    rows = perplexity.rate_quality(documents([english(30, i) for i in range(100)] + [copied] * 50)).collect()
+    assert all(r["quality"]["kept"] for r in rows)
+
+
 def test_text_of_another_kind_is_above_the_band(documents):
     model = perplexity.language_models(perplexity.count_ngrams(documents([prose(80, i) for i in range(50)])))["en"]
     assert model.cross_entropy(prose(80, 99)) == pytest.approx(model.mean, rel=0.1)

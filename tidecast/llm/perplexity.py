@@ -1,8 +1,8 @@
 """Quality rules: repetition rules, and perplexity bands under a character n-gram model of each language.
 
 The model is an interpolated modified Kneser-Ney model over the bytes of the text. Spark counts the trigrams
-of all texts; a language has at most 256 ** 3 of them, so the counts and the model stay small however large
-the corpus is. The model is a set of sorted arrays that are searched by the n-gram's number. A language's
+of all different texts; a language has at most 256 ** 3 of them, so the counts and the model stay small
+however large the corpus is. The model is a set of sorted arrays that are searched by the n-gram's number. A language's
 own mean cross-entropy, which follows from the counts, sets its band: text far below it repeats itself, text
 far above it is not written in that language.
 """
@@ -45,7 +45,10 @@ def _grams(data: bytes, order: int = ORDER) -> np.ndarray:
 
 
 def count_ngrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Trigram counts by language over all texts: ``lang``, ``gram``, ``n``. Null texts count nothing."""
+    """Trigram counts by language over all different texts: ``lang``, ``gram``, ``n``. Null texts count nothing.
+
+    Copies count once, or a text with many copies would seem to repeat itself.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str | None, list[bytes]] = defaultdict(list)
@@ -67,7 +70,7 @@ def count_ngrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         for lang in list(waiting):
             yield counted(lang)
 
-    texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter("text is not null")
+    texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter("text is not null").distinct()
     return texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 

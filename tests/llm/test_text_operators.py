@@ -234,7 +234,18 @@ def test_clean_text_with_many_copies_is_kept(documents):
 def test_text_of_another_kind_is_above_the_band(documents):
     model = perplexity.language_models(perplexity.count_ngrams(documents([prose(80, i) for i in range(50)])))["en"]
     assert model.cross_entropy(prose(80, 99)) == pytest.approx(model.mean, rel=0.1)
-    assert model.cross_entropy("QX#7 ZW@9 " * 20) > perplexity.UPPER_BAND * model.mean
+    assert model.cross_entropy("QX#7 ZW@9 " * 20) > 2.0 * model.mean
+
+
+def test_bands_follow_the_scores_of_each_language(documents):
+    clean = [english(60, i) for i in range(300)]
+    # Made up for the test: text of another language, and words of random letters.
+    foreign = [prose(60, i) for i in range(5)]
+    draw = random.Random(4)
+    letters = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(5)) for _ in range(300)]
+    odd = [" ".join(letters[i:i + 60]) for i in range(0, 300, 60)]
+    kept = [r["quality"]["kept"] for r in perplexity.rate_quality(documents(clean + foreign + odd)).orderBy("doc_id").collect()]
+    assert kept == [True] * 300 + [False] * 10
 
 
 def test_model_probabilities_sum_to_one(documents):

@@ -2,9 +2,9 @@
 
 The model is an interpolated modified Kneser-Ney model over the bytes of the text. Spark counts the trigrams
 of all different texts; a language has at most 256 ** 3 of them, so the counts and the model stay small
-however large the corpus is. The model is a set of sorted arrays that are searched by the n-gram's number. A language's
-own mean cross-entropy, which follows from the counts, sets its band: text far below it repeats itself, text
-far above it is not written in that language.
+however large the corpus is. The model is a set of sorted arrays that are searched by the n-gram's number. The
+cross-entropies of a language's different texts set its band: text far below them repeats itself, text far
+above them is not written in that language.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 3
-# Accepted cross-entropy as a share of the language's mean.
-LOWER_BAND = 0.85
-UPPER_BAND = 2.0
+# A language's band reaches so many times as far from the median score as the 5th and 95th percentiles do.
+BAND_WIDTH = 5.0
 # Bytes of text whose n-grams are counted at once.
 _BLOCK = 2 << 20
 _SPACES = " \t\n\r\x0b\x0c"
@@ -178,28 +177,50 @@ def language_models(counts: DataFrame) -> dict[str | None, KneserNey]:
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, cross_entropy double, kept boolean"
 
 
-def rate_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", lower: float = LOWER_BAND,
-                 upper: float = UPPER_BAND) -> DataFrame:
+def score_bands(scores: DataFrame, width: float = BAND_WIDTH) -> dict[str | None, tuple[float, float]]:
+    """Lowest and highest accepted score by language, from ``lang``, ``text_key`` and ``score`` of all texts.
+
+    Copies count once. Scores are rounded, so a language has few different ones and its percentiles are exact.
+    """
+    marks = F.percentile("score", F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95)))
+    rows = scores.filter("score is not null").distinct().groupBy("lang").agg(marks.alias("marks")).collect()
+    return {lang: (mid - width * (mid - low), mid + width * (high - mid)) for lang, (low, mid, high) in rows}
+
+
+def rate_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", width: float = BAND_WIDTH) -> DataFrame:
     """Add ``quality``: a struct of the text's measures, its cross-entropy and ``kept``.
 
-    A text is kept when it has MIN_WORDS words, repeats few of them, and its cross-entropy lies between
-    ``lower`` and ``upper`` times the mean of its language. A null language is a language of its own. Null and
-    empty texts have no words and are not kept. An input column named ``quality`` is replaced.
+    A text is kept when it has MIN_WORDS words, repeats few of them, and its cross-entropy lies in the band of
+    its language, which ``width`` widens. A null language is a language of its own. Null and empty texts have no
+    words and are not kept. An input column named ``quality`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(language_models(count_ngrams(docs, text_col, lang_col)))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(language_models(count_ngrams(docs, text_col, lang_col)))
+    text, lang = F.coalesce(F.col(text_col), F.lit("")), F.col(lang_col).cast("string")
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), langs.to_pylist())
+        return pa.array([_score(shared.value[lang].cross_entropy(text)) if text else None for text, lang in pairs], pa.float64())
+
+    scores = docs.select(lang.alias("lang"), F.xxhash64(text).alias("text_key"), scored(text, lang).alias("score"))
+    bands = score_bands(scores, width)
 
     @F.arrow_udf(MEASURES)
     def rated(texts: pa.Array, langs: pa.Array) -> pa.Array:
         rows = []
         for text, lang in zip(texts.to_pylist(), langs.to_pylist()):
             row = text_measures(text)
-            model = shared.value.get(lang)
-            row["cross_entropy"] = model.cross_entropy(text) if model and text else None
-            row["kept"] = not row["base_failed"] and lower * model.mean <= row["cross_entropy"] <= upper * model.mean
+            row["cross_entropy"] = shared.value[lang].cross_entropy(text) if text else None
+            row["kept"] = not row["base_failed"] and bands[lang][0] <= _score(row["cross_entropy"]) <= bands[lang][1]
             rows.append(row)
         return pa.array(rows, rated_type())
 
-    return docs.withColumn("quality", rated(F.coalesce(F.col(text_col), F.lit("")), F.col(lang_col).cast("string")))
+    return docs.withColumn("quality", rated(text, lang))
+
+
+def _score(cross_entropy: float) -> float:
+    return round(cross_entropy, 3)
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm import bpe, decontamination, lines, perplexity, pii, repeats, shards, simhash, token_files, token_totals
+from tidecast.llm import bpe, decontamination, lines, perplexity, pii, repeats, shards, similar_texts, simhash, token_files, token_totals
 from tidecast.llm.batches import in_small_batches
 from tidecast.session import cut_lineage, scratch_path
 
@@ -111,3 +111,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     c = F.col("contamination")
     return found.select("doc_id", c["n_words"].alias("n_words"), c["n_hit"].alias("n_hit"), F.size(c["items"]).cast("long").alias("n_items"),
                         _sha256(F.array_join(c["items"], ",")).alias("items_sha256"), decontamination.is_contaminated(c).alias("contaminated"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of five-word shingles, and its group of texts that share 80 percent of them."""
+    groups = similar_texts.group_similar_texts(_table(spark, folder, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("group").alias("component_id"))

@@ -8,9 +8,8 @@ group is not opened; otherwise the matrix gives the exact overlap with all membe
   must share a known part of these with each other, so a set that shares fewer with all others together is done.
 * The sets left over are sorted so that similar ones mostly stand together, and groups of neighbours are joined.
   This is done in two different orders, and links most copies at a cost that grows with the number of sets.
-* Groups are then formed within each class of linked sets. Sets query the groups of other classes with which they
-  share one of their rarest shingles. For each shingle, the largest class only answers, so a class with a large part
-  of all texts is never compared with itself.
+* Sets then query the groups that hold sets of other classes with which they share one of their rarest shingles. For
+  each shingle, the largest class only answers, so a class with a large part of all texts is never compared with itself.
 """
 
 from __future__ import annotations
@@ -59,6 +58,11 @@ def _missing(n: int, percent: int) -> int:
     return n * (100 - percent) // 100
 
 
+def _surplus(n: int, percent: int) -> int:
+    """How many more shingles than can be missing a set shows; a similar set must have at least so many of those shown."""
+    return _missing(n, percent) // 2 + 1
+
+
 class ShingleGroup:
     """The union of some sets' shingles, and which members hold each."""
 
@@ -98,19 +102,20 @@ def _unpacked(batch: pa.RecordBatch, name: str = "shingles") -> list[np.ndarray]
     return [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in batch.column(name)]
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[np.ndarray]]]:
-    """Cut sorted rows of ``key``, ``shingles`` and ``class`` into groups within a class."""
-    keys, sets, held, now = [], [], 0, None
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray], list[int]]]:
+    """Cut sorted rows of ``key``, ``shingles`` and ``class`` into groups."""
+    keys, sets, classes, held = [], [], [], 0
     for batch in batches:
         for key, shingles, of in zip(batch.column("key").to_pylist(), _unpacked(batch), batch.column("class").to_pylist()):
-            if keys and (of != now or len(keys) == GROUP_SETS or held + len(shingles) > GROUP_SHINGLES):
-                yield now, keys, sets
-                keys, sets, held = [], [], 0
+            if keys and (len(keys) == GROUP_SETS or held + len(shingles) > GROUP_SHINGLES):
+                yield keys, sets, classes
+                keys, sets, classes, held = [], [], [], 0
             keys.append(key)
             sets.append(shingles)
-            held, now = held + len(shingles), of
+            classes.append(of)
+            held += len(shingles)
     if keys:
-        yield now, keys, sets
+        yield keys, sets, classes
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -127,7 +132,7 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, size: int, percent: i
         rows = []
         for text in texts.cast(pa.binary()):
             s = shingle_set(text.as_py(), size)
-            probe = s[:2 * _missing(len(s), percent) + 1]
+            probe = s[:_missing(len(s), percent) + _surplus(len(s), percent)]
             rows.append({"n": len(s), "key": _set_key(s) if len(s) else None, "probe": probe.tobytes()})
         return pa.array(rows, pa.struct([("n", pa.int64()), ("key", pa.int64()), ("probe", pa.binary())]))
 
@@ -162,7 +167,7 @@ def _shared_hashes(described: DataFrame) -> DataFrame:
 def _possible_sets(docs: DataFrame, described: DataFrame, text_col: str, size: int, percent: int) -> DataFrame:
     """``key``, ``shingles`` and ``marks`` of the sets that share enough shingles with others to be similar to one."""
     smallest = F.ceil(F.col("n") * percent / 100)
-    needed = F.floor(smallest * (100 - percent) / 100) + 1
+    needed = F.floor(F.floor(smallest * (100 - percent) / 100) / 2) + 1
     sets = described.filter("key is not null").groupBy("key").agg(
         F.first("n").alias("n"), F.min("text_key").alias("text_key"), F.count("*").alias("n_texts"))
     wanted = sets.join(_shared_hashes(described), "key").filter(F.col("n_shared") >= needed)
@@ -186,7 +191,7 @@ def _links_of_neighbours(sets: DataFrame, order: int, percent: int) -> DataFrame
     """Links among sets that stand together when sorted by one of their marks."""
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, members in _neighbours(batches):
+        for keys, members, _ in _neighbours(batches):
             links = np.array(_links(keys, members, percent), dtype=np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
@@ -223,32 +228,31 @@ def _rare_shingles(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Sets with their ``class`` of linked sets, and their ``group`` within it, named by its first member."""
+    """Sets with their ``class`` of linked sets, and their ``group`` of neighbours, named by its first member."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for of, keys, members in _neighbours(batches):
-            columns = [keys, [of] * len(keys), [keys[0]] * len(keys)]
+        for keys, members, classes in _neighbours(batches):
+            columns = [keys, classes, [keys[0]] * len(keys)]
             shingles = pa.array([m.tobytes() for m in members], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns] + [shingles], ["key", "class", "group", "shingles"])
 
     classes = connected_components(links)
     classed = sets.join(classes, F.col("key") == F.col("node"), "left").select(
         "key", "shingles", F.col("marks")[0].alias("mark"), F.coalesce("component", "key").alias("class"))
-    order = ["class", "mark", "key"]
-    rows = classed.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = classed.repartitionByRange("mark", "key").sortWithinPartitions("mark", "key")
     return _written(rows.mapInArrow(numbered, "key long, class long, group long, shingles binary"), "shingle-groups")
 
 
 def _questions(members: DataFrame, percent: int) -> DataFrame:
-    """``group`` and ``key``: sets that may be similar to a member of a group of another class."""
+    """``group``, ``key`` and ``own``, the key's class: sets that may be similar to a group's members of other classes."""
     rare = cut_lineage(_rare_shingles(members, percent))
-    answers = rare.select("hash", "group", "class").distinct()
+    answers = rare.groupBy("hash", "group").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     of_class = rare.groupBy("hash", "class").agg(F.count("*").alias("n"))
     # The class that holds a shingle most often only answers.
     largest = of_class.groupBy("hash").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes"), F.sum("n").alias("n"))
     asked = cut_lineage(largest.filter("classes > 1").select("hash", "largest", "n"))
     asking = join_by_key(rare.select("hash", "key", F.col("class").alias("own")), asked, "hash", "n").filter("own != largest")
-    return asking.join(answers, "hash").filter(F.col("own") != F.col("class")).select("group", "key").distinct()
+    return asking.join(answers, "hash").filter("own != low or own != high").select("group", "key", "own").distinct()
 
 
 def _links_between_classes(members: DataFrame, percent: int) -> DataFrame:
@@ -257,12 +261,14 @@ def _links_between_classes(members: DataFrame, percent: int) -> DataFrame:
     def opened(group: pa.Table, queries: pa.Table) -> pa.Table:
         links = []
         if len(group) and len(queries):
-            keys = group.column("key").to_pylist()
+            keys, classes = group.column("key").to_pylist(), group.column("class").to_numpy()
             matrix = ShingleGroup([s for b in group.to_batches() for s in _unpacked(b)])
             for batch in queries.to_batches():
-                for key, shingles in zip(batch.column("key").to_pylist(), _unpacked(batch)):
-                    # All members are linked already, so one is enough.
-                    links += [(keys[i], key) for i in matrix.similar(shingles, percent)[:1]]
+                for key, own, shingles in zip(batch.column("key").to_pylist(), batch.column("own").to_pylist(), _unpacked(batch)):
+                    near = matrix.similar(shingles, percent)
+                    # Members of a class are linked already, so one of each other class is enough.
+                    of, first = np.unique(classes[near], return_index=True)
+                    links += [(keys[i], key) for i in near[first[of != own]]]
         ends = np.array(links, dtype=np.int64).reshape(-1, 2)
         return pa.table([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
@@ -270,9 +276,9 @@ def _links_between_classes(members: DataFrame, percent: int) -> DataFrame:
     parts = questions.groupBy("group").agg((1 + F.floor(F.count("*") / GROUP_QUERIES)).alias("parts"))
     asked = cut_lineage(parts)
     queries = questions.join(asked, "group").join(members.select("key", "shingles"), "key").select(
-        "group", F.pmod(F.xxhash64("key"), "parts").alias("part"), "key", F.col("shingles").alias("shingles"))
+        "group", F.pmod(F.xxhash64("key"), "parts").alias("part"), "key", "own", F.col("shingles").alias("shingles"))
     groups = members.join(asked, "group").select(
-        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "key", "shingles")
+        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "key", "class", "shingles")
     return groups.groupBy("group", "part").cogroup(queries.groupBy("group", "part")).applyInArrow(opened, "a long, b long")
 
 

@@ -4,8 +4,8 @@ Candidates come from an index of letter pairs. All pairs are ranked, rare ones f
 three rarest pairs, and its pivots are two of these that share no letter, chosen for least frequency. One edit
 spoils one pivot at most, so of two near words, the one whose prefix ends earlier in the ranking has a pivot that
 is also in the other's prefix. The edit lies on one side of that pivot: on the other side, both words are equal up to
-their start or their end. The index therefore holds each pair with all the letters on one of its sides, which keeps
-common pairs apart, and a last comparison decides.
+their start or their end. The index therefore holds each pair with all the letters on one of its sides and with the
+length of the word, which keeps common pairs apart, and a last comparison decides.
 """
 
 from __future__ import annotations
@@ -89,9 +89,11 @@ def _gram_index(words: DataFrame) -> DataFrame:
                 grams = sorted((rank[word[i:i + _GRAM]], i) for i in range(len(word) - 1))
                 last = grams[_EDITS * _GRAM][0]
                 prefix = [g for g in grams if g[0] <= last]
-                for pivot, entries in ((False, prefix), (True, choose_pivots(prefix, cost))):
+                # Lengths are halved, so that a length and its neighbours have two values together.
+                own, around = [len(word) // 2], [(len(word) - 1) // 2, (len(word) + 1) // 2]
+                for pivot, entries, sizes in ((False, prefix, own), (True, choose_pivots(prefix, cost), around)):
                     for _, i in entries:
-                        rows += [(word, pivot, last, "<" + word[:i + _GRAM]), (word, pivot, last, ">" + word[i:])]
+                        rows += [(word, pivot, last, f"{size}{side}") for size in sizes for side in ("<" + word[:i + _GRAM], ">" + word[i:])]
             columns = [list(c) for c in zip(*rows)] or [[]] * 4
             types = [pa.string(), pa.bool_(), pa.int32(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["word", "pivot", "last", "key"])

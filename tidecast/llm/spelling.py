@@ -4,8 +4,8 @@ Candidates come from an index of letter pairs. All pairs are ranked, rare ones f
 three rarest pairs, and its pivots are two of these that share no letter, chosen for least frequency. One edit
 spoils one pivot at most, so of two near words, the one whose prefix ends earlier in the ranking has a pivot that
 is also in the other's prefix. The edit lies on one side of that pivot: on the other side, both words are equal up to
-their start or their end. The index therefore holds each pair with all the letters on one of its sides and with the
-length of the word, which keeps common pairs apart, and a last comparison decides.
+their start or their end. The index therefore holds each pair with all the letters on one of its sides, which keeps
+common pairs apart. Words that meet there and use nearly the same letters are compared in full.
 """
 
 from __future__ import annotations
@@ -34,14 +34,15 @@ _KEPT_WORDS = 200_000
 
 def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_LETTERS) -> DataFrame:
     """``word`` and ``n``: how often each word of ``min_letters`` letters or more occurs. Only A to Z lose their case."""
-    find = re.compile(_LETTER + "{%d,}" % min_letters).findall
+    find = re.compile(_LETTER + "+").findall
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 
         def rows() -> pa.RecordBatch:
-            words = pa.array([w.encode().lower() for w in counts], pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
+            long = {w: n for w, n in counts.items() if len(w) >= min_letters}
+            words = pa.array([w.encode().lower() for w in long], pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(long.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
@@ -75,7 +76,11 @@ def choose_pivots(prefix: list[tuple[int, int]], cost: dict[int, int], count: in
 
 
 def _gram_index(words: DataFrame) -> DataFrame:
-    """``word``, ``pivot``, ``last`` and ``key``: index entries of each word's pivots and of its gram prefix."""
+    """Index entries of each word's pivots and of its gram prefix.
+
+    ``key`` is a pair with the letters on one of its sides, ``last`` the rank at which the prefix ends, and
+    ``letters`` has a bit for each letter of the word.
+    """
     starts = F.sequence(F.lit(1), F.length("word") - 1)
     pairs = words.select(F.explode(F.transform(starts, lambda i: F.substr("word", i, F.lit(_GRAM)))).alias("pair"))
     usual = sorted((n, pair) for pair, n in pairs.groupBy("pair").count().collect())
@@ -89,16 +94,15 @@ def _gram_index(words: DataFrame) -> DataFrame:
                 grams = sorted((rank[word[i:i + _GRAM]], i) for i in range(len(word) - 1))
                 last = grams[_EDITS * _GRAM][0]
                 prefix = [g for g in grams if g[0] <= last]
-                # Lengths are halved, so that a length and its neighbours have two values together.
-                own, around = [len(word) // 2], [(len(word) - 1) // 2, (len(word) + 1) // 2]
-                for pivot, entries, sizes in ((False, prefix, own), (True, choose_pivots(prefix, cost), around)):
+                letters = sum({1 << ord(letter) % 63 for letter in word})
+                for pivot, entries in ((False, prefix), (True, choose_pivots(prefix, cost))):
                     for _, i in entries:
-                        rows += [(word, pivot, last, f"{size}{side}") for size in sizes for side in ("<" + word[:i + _GRAM], ">" + word[i:])]
-            columns = [list(c) for c in zip(*rows)] or [[]] * 4
-            types = [pa.string(), pa.bool_(), pa.int32(), pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["word", "pivot", "last", "key"])
+                        rows += [(word, letters, pivot, last, "<" + word[:i + _GRAM]), (word, letters, pivot, last, ">" + word[i:])]
+            columns = [list(c) for c in zip(*rows)] or [[]] * 5
+            types = [pa.string(), pa.int64(), pa.bool_(), pa.int32(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["word", "letters", "pivot", "last", "key"])
 
-    return words.select("word").mapInArrow(indexed, "word string, pivot boolean, last int, key string")
+    return words.select("word").mapInArrow(indexed, "word string, letters long, pivot boolean, last int, key string")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -107,9 +111,10 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` has a column ``word`` of different words from ``count_words``, of four letters at least.
     """
     index = cut_lineage(_gram_index(words))
-    pivots = index.filter("pivot").select(F.col("word").alias("a"), F.col("last").alias("a_last"), "key")
-    prefixes = index.filter("not pivot").select(F.col("word").alias("b"), F.col("last").alias("b_last"), "key")
-    met = pivots.join(prefixes, "key").filter("a_last <= b_last and a != b and abs(length(a) - length(b)) <= 1")
+    pivots = index.filter("pivot").select(F.col("word").alias("a"), F.col("last").alias("a_last"), F.col("letters").alias("a_letters"), "key")
+    prefixes = index.filter("not pivot").select(F.col("word").alias("b"), F.col("last").alias("b_last"), F.col("letters").alias("b_letters"), "key")
+    # An edit takes one letter out of use and another one into use at most.
+    met = pivots.join(prefixes, "key").filter("a_last <= b_last and bit_count(a_letters ^ b_letters) <= 2 and a != b")
     pairs = met.filter(F.levenshtein("a", "b", _EDITS) == _EDITS).select(F.least("a", "b").alias("word"), F.greatest("a", "b").alias("near")).distinct()
     both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
     return pairs.select(F.inline(both))

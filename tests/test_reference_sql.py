@@ -9,6 +9,8 @@ from tidecast.plans import features as fx
 from tidecast.plans import features_sql as fxs
 from tidecast.plans import feeds as fd
 from tidecast.plans import feeds_sql as fds
+from tidecast.plans import levels as lv
+from tidecast.plans import levels_sql as lvs
 from tidecast.plans import metrics as mt
 from tidecast.plans import metrics_sql as mts
 from tidecast.plans import sales as sl
@@ -61,6 +63,10 @@ CASES = [
     (dg.top_correlated_features, dgs.TOP_CORRELATED_FEATURES_SQL),
     (dg.collinear_pairs, dgs.COLLINEAR_PAIRS_SQL),
     (dg.trend_check, dgs.TREND_CHECK_SQL),
+    (lv.regime_breaks, lvs.REGIME_BREAKS_SQL),
+    (lv.customer_cohort_retention, lvs.CUSTOMER_COHORT_RETENTION_SQL),
+    (lv.revenue_change_drivers, lvs.REVENUE_CHANGE_DRIVERS_SQL),
+    (lv.payment_reconciliation, lvs.PAYMENT_RECONCILIATION_SQL),
     (fd.order_feed_ingest, fds.ORDER_FEED_INGEST_SQL),
     (fd.current_orders_upsert, fds.CURRENT_ORDERS_UPSERT_SQL),
     (fd.daily_sales_incremental_refresh, fds.DAILY_SALES_INCREMENTAL_REFRESH_SQL),

@@ -172,7 +172,7 @@ def to_long(wide: DataFrame, features: Sequence[str], keys: Sequence[str] = (),
     """Unpivot ``features`` of a wide table to (keys, date, feature, value double)."""
     keys = list(keys)
     cast = wide.select(*keys, "date", *[F.col(f"`{c}`").cast("double").alias(c) for c in features])
-    return cast.unpivot([*keys, "date"], list(features), feature_col, value_col)
+    return cast.unpivot([*keys, "date"], [F.col(f"`{c}`") for c in features], feature_col, value_col)
 
 
 # Same-day order measures: known only at the end of the day they describe.

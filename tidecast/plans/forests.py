@@ -24,6 +24,7 @@ from tidecast.operators import baseline as bl
 from tidecast.operators import explain as ex
 from tidecast.operators import features as fx
 from tidecast.operators import forest as fo
+from tidecast.operators.clusters import feature_clusters
 from tidecast.operators.horizon import future_feature_rows, to_wide
 from tidecast.operators.ranking import average_rank_desc
 from tidecast.plans import features as pf
@@ -357,3 +358,9 @@ def category_best_forecast(spark: SparkSession, folder: str, settings: ForestSet
     path = os.path.join(output, "forecast")
     write_parquet(out, path, partition_by=["category"])
     return spark.read.schema(out.schema).parquet(path).select(*out.columns)
+
+
+def redundant_feature_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The model features in groups of near-copies, with the one to keep per group."""
+    data = training_table(spark, folder)
+    return feature_clusters(data.table, data.features)

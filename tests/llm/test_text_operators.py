@@ -141,6 +141,18 @@ def test_lines_of_many_pages_go(documents):
     assert kept[12]["text"] == "menu"
 
 
+def test_an_empty_rest_counts_as_a_line(documents):
+    pages = [(f"menu\n{i}", "en", "x") for i in range(9)] + [("menu\n", "en", "x"), ("menu", "en", "x")]
+    found = lines.drop_boilerplate(documents(pages), max_ratio=0.5).orderBy("doc_id").collect()
+    assert [r["n_dropped_lines"] for r in found] == [1] * 11 and [r["text"] for r in found[9:]] == ["", ""]
+
+
+def test_items_without_an_id_cover_words_and_are_not_listed(spark, documents):
+    items = spark.createDataFrame([(None, "a b c"), ("q", "c d")], "item_id string, text string")
+    row = decontamination.find_contamination(documents(["a b c d x"]), items).head()["contamination"]
+    assert (row["n_words"], row["n_hit"], row["items"]) == (5, 4, ["q"])
+
+
 def test_copies_of_a_page_are_not_boilerplate(documents):
     pages = documents(["the same\ntwo lines"] * 20 + [f"page {i}" for i in range(5)])
     found = lines.drop_boilerplate(pages, max_ratio=0.1, min_pages=2).collect()

@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 from tidecast.llm.words import BYTE_SYMBOLS, Vocabulary, WordSplitter
 
 # Pieces of text whose encodings a Python worker keeps; all are dropped when there are more.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 200_000
+# Longer pieces are not kept, so that the kept ones have a bounded size.
+_LONGEST_KEPT = 100
+# Pairs of tokens whose compatibility a Python worker keeps.
+_KEPT_PAIRS = 200_000
 # Ids decoded at once, so that a very long text needs little memory beside its own.
 DECODE_BLOCK = 1 << 17
 # The last symbol of a word is another symbol than the same byte inside a word.
@@ -42,7 +46,7 @@ class BacktrackingEncoder:
     def __init__(self, vocabulary: Vocabulary):
         self.inside = {b: s for b, s in BYTE_SYMBOLS.items()}
         self.last = {b: chr(ord(s) + _WORD_END) for b, s in BYTE_SYMBOLS.items()}
-        self.merged: dict[tuple[int, int], int] = {}
+        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         own = {self._own(t): i for t, i in vocabulary.ids.items()}
         # Tokens are numbered by the order of their merges; single symbols come first.
         names = [t for t in own if len(t) == 1]
@@ -51,12 +55,10 @@ class BacktrackingEncoder:
         self.number = {t: n for n, t in enumerate(names)}
         self.packed = [own[t].to_bytes(4, "little") for t in names]
         self.length = [len(t) for t in names]
-        self.halves = [(n, n) for n in range(len(names))]
-        for left, right in vocabulary.merges:
-            a, b = self.number[self._own(left)], self.number[self._own(right)]
-            n = self.number[self._own(left) + self._own(right)]
-            self.halves[n] = (a, b)
-            self.merged[a, b] = n
+        self.symbols = names
+        for rank, (left, right) in enumerate(vocabulary.merges):
+            a, b = self._own(left), self._own(right)
+            self.merges[self.number[a], self.number[b]] = (rank, self.number[a + b])
         self.shorter = [self._longest_proper_prefix(t) for t in names]
         self.automaton = ahocorasick.Automaton()
         for t, n in self.number.items():
@@ -75,35 +77,20 @@ class BacktrackingEncoder:
         """Whether merging the joined text of two tokens by rank gives back these two."""
         known = self.pairs.get((left, right))
         if known is None:
-            known = self.pairs[left, right] = self._compatible(left, right)
+            if len(self.pairs) >= _KEPT_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[left, right] = self.merge(self.symbols[left] + self.symbols[right]) == [left, right]
         return known
 
-    def _compatible(self, left: int, right: int) -> bool:
-        # Undo the merges on both sides of the seam, latest first. A merge across the seam would
-        # have happened if it ranks before the one that was undone last.
-        limit = len(self.packed)
+    def merge(self, text: str) -> list[int]:
+        """The tokens left of a text's single symbols when the earliest merge is made as long as there is one."""
+        tokens = [self.number[symbol] for symbol in text]
         while True:
-            across = self.merged.get((left, right))
-            if across is not None and across < limit:
-                return False
-            if left > right:
-                limit, inner = left, self.halves[left][1]
-                if inner == left:
-                    limit, inner = right + 1, self.halves[right][0]
-                    if inner == right:
-                        return True
-                    right = inner
-                else:
-                    left = inner
-            else:
-                limit, inner = right + 1, self.halves[right][0]
-                if inner == right:
-                    limit, inner = left, self.halves[left][1]
-                    if inner == left:
-                        return True
-                    left = inner
-                else:
-                    right = inner
+            possible = [(self.merges[pair], i) for i, pair in enumerate(zip(tokens, tokens[1:])) if pair in self.merges]
+            if not possible:
+                return tokens
+            (_, merged), i = min(possible)
+            tokens[i:i + 2] = [merged]
 
     def encode(self, word: str) -> bytes:
         """The packed ids of one word."""
@@ -161,7 +148,8 @@ class PieceIds(dict):
         if packed is None:
             words = self.words(piece)
             packed = self.encode(piece) if words == [piece] else b"".join([self[w] for w in words])
-        self[piece] = packed
+        if len(piece) <= _LONGEST_KEPT:
+            self[piece] = packed
         return packed
 
     def encode_text(self, text: str) -> bytes:

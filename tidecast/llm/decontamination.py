@@ -79,7 +79,7 @@ def covered_words(text: bytes, items: list[dict]) -> tuple[int, int, list[str]]:
                 found.update(known[window])
                 marks[k] += 1
                 marks[k + size] -= 1
-    return len(words), int((np.cumsum(marks[:-1]) > 0).sum()), sorted(found)
+    return len(words), int((np.cumsum(marks[:-1]) > 0).sum()), sorted(found - {None})
 
 
 _HITS = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))])

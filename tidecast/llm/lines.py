@@ -94,12 +94,10 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str =
     joined = pages.select(F.struct("*").alias("row")).join(sites, F.col("row")[site_col].eqNullSafe(F.col("site")), "left")
     text = F.col("row")[text_col]
     keep = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(F.col("boilerplate"), F.xxhash64(F.trim(line))))
-    kept = joined.select("row", F.when(F.col("boilerplate").isNotNull(), F.array_join(keep, "\n")).otherwise(text).alias("kept"))
-    kept = kept.select("row", F.when(F.length("kept") >= (1 - max_loss) * F.length(text), F.col("kept")).otherwise(text).alias("kept"))
-    columns = [F.col("kept").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in pages.columns]
-    dropped = _n_lines(text) - F.when(F.col("kept") == "", F.lit(0)).otherwise(_n_lines(F.col("kept")))
-    return kept.select(*columns, F.when(F.col("kept") == text, 0).otherwise(F.coalesce(dropped, F.lit(0))).cast("long").alias("n_dropped_lines"))
-
-
-def _n_lines(text: Column) -> Column:
-    return F.size(F.split(text, "\n"))
+    kept = joined.select("row", F.when(F.col("boilerplate").isNotNull(), keep).alias("lines"))
+    kept = kept.select("row", F.array_join("lines", "\n").alias("kept"), F.size("lines").alias("n_lines"))
+    # Null where the site has no boilerplate, the text is null, or the page would lose too much.
+    changed = F.coalesce(F.length("kept") >= (1 - max_loss) * F.length(text), F.lit(False))
+    columns = [F.when(changed, F.col("kept")).otherwise(text).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in pages.columns]
+    dropped = F.when(changed, F.size(F.split(text, "\n")) - F.col("n_lines")).otherwise(0)
+    return kept.select(*columns, dropped.cast("long").alias("n_dropped_lines"))

@@ -51,6 +51,10 @@ def library_encoder(path: str) -> Callable[[str], bytes]:
 
 
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:
+    # Hadoop has names of its own for some stores.
+    for own, name in (("s3a://", "s3://"), ("s3n://", "s3://"), ("abfss://", "abfs://")):
+        if root.startswith(own):
+            root = name + root[len(own):]
     return fs.FileSystem.from_uri(root) if "://" in root or root.startswith("file:") else (fs.LocalFileSystem(), root)
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import math
+import os
 import shutil
 import zlib
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tidecast.operators import explain as ex
 from tidecast.operators import features as fx
 from tidecast.operators import forest as fo
+from tidecast.operators import stopping as sp
 from tidecast.plans import forests as pf
 
 
@@ -155,8 +157,12 @@ def test_table_too_short_for_folds(spark):
 
 def test_whole_job_writes_its_files_and_follows_the_folder(spark, small_folder, tmp_path):
     quick = pf.ForestSettings(trials=1, trees=5)
-    folder = str(tmp_path / "tables")
-    shutil.copytree(small_folder, folder)
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for file in os.listdir(small_folder):
+        # Contents alone: the source may be read-only.
+        shutil.copyfile(os.path.join(small_folder, file), folder / file)
+    folder = str(folder)
     first = pf.forest_forecast(spark, folder, quick, str(tmp_path / "run")).orderBy("Date").collect()
     assert len(first) == 548 and first[0].Date == "2023-01-01" and first[-1].Date == "2024-07-01"
     assert all(math.isfinite(v) and v >= 0 for r in first for v in (r.Revenue, r.COGS))
@@ -185,3 +191,27 @@ def test_best_forecast_of_each_category(spark, small_folder, tmp_path):
         kept = out[out[f"{target.lower()}_method"] == "seasonal"][["category", "date", target]]
         assert_same(kept, seasonal.merge(kept[["category"]].drop_duplicates())[["category", "date", target]])
         assert np.isfinite(out[target]).all() and (out[target] >= 0).all()
+
+
+def test_growing_stops_after_trees_that_bring_nothing():
+    assert sp.stopping_point([5, 4, 4, 3, 3, 3], patience=2, most=10) == (4, 6)
+    assert sp.stopping_point([5, 4, 4, 4, 1], patience=2, most=10) == (2, 4)
+    assert sp.stopping_point([5, 4, 3], patience=2, most=10) is None and sp.stopping_point([5, 4, 3], patience=2, most=3) == (3, 3)
+
+
+def test_error_curve_equals_forests_of_each_size(planted):
+    frame = planted.frame("Revenue").select("date", "features", "label", "weight", "actual")
+    cut = dt.date(2022, 6, 1)
+    training, later = frame.where(F.col("date") < cut), frame.where(F.col("date") >= cut)
+    params = fo.ForestParams(max_depth=4)
+    best, losses = sp.held_out_curve(training, later, params, block=4, patience=3, most=8)
+    assert len(losses) == min(best + 3, 8) and losses[best - 1] == min(losses)
+    model = fo.fit(training, params, 4)
+    rmse = model.transform(later).agg(F.sqrt(F.avg((F.col("z") - F.col("label")) ** 2))).head()[0]
+    first_tree = model.trees[0].transform(later.select("features", "label")).agg(F.sqrt(F.avg((F.col("z") - F.col("label")) ** 2))).head()[0]
+    assert losses[3] == pytest.approx(rmse) and losses[0] == pytest.approx(first_tree)
+
+
+def test_training_windows_are_compared_on_the_same_days(spark, small_folder):
+    out = pf.training_window_comparison(spark, small_folder, pf.ForestSettings(trials=1, trees=5)).toPandas()
+    assert len(out) and not out.isna().any().any() and (out.mae <= out.rmse).all()

@@ -60,6 +60,20 @@ def test_upsert_resumes_compacts_and_matches_the_latest_versions(spark):
     assert len(kept) <= 4
 
 
+def test_upsert_stopped_within_a_period_takes_up_the_rest_of_it(spark):
+    feed = _feed(spark)
+    root = tempfile.mkdtemp(prefix="tidecast-upsert-")
+    arrived = feed.where(F.col("updated_at") < F.lit(_dates(feed)[1]))
+    so.upsert_batches(spark, root, arrived, so.period_bounds(arrived, "year"))
+    assert_same(so.upsert_batches(spark, root, feed, so.period_bounds(feed, "year")).toPandas(), current_orders(feed).toPandas())
+
+
+def test_a_state_folder_may_have_a_name_like_a_run(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="tidecast-refresh-"), "run-abc123-state")
+    refresh.apply_waiting_dates(spark, root, _feed(spark), *_lines_products(spark))
+    assert not refresh.stored_series(spark, root).isEmpty()
+
+
 def test_a_batch_reads_only_its_own_rows(spark, small_folder):
     feed = spark.read.parquet(f"{small_folder}/shop_orders.parquet")
     _, start, end = so.period_bounds(feed, "year")[2]

@@ -24,6 +24,7 @@ from tidecast.operators import baseline as bl
 from tidecast.operators import explain as ex
 from tidecast.operators import features as fx
 from tidecast.operators import forest as fo
+from tidecast.operators import stopping
 from tidecast.operators.clusters import feature_clusters
 from tidecast.operators.horizon import future_feature_rows, to_wide
 from tidecast.operators.ranking import average_rank_desc
@@ -121,7 +122,8 @@ def searched(data: TrainingTable, settings: ForestSettings = DEFAULT) -> DataFra
     settings, so changed data always starts a new search.
     """
     spark = data.table.sparkSession
-    values = [F.col(f"`{c}`").cast("float") if t == "double" else F.col(f"`{c}`") for c, t in data.table.dtypes]
+    # Features are cut to single precision, as the fits cut them; targets count in full.
+    values = [F.col(f"`{c}`").cast("float") if t == "double" and c not in config.TARGETS else F.col(f"`{c}`") for c, t in data.table.dtypes]
     row = F.xxhash64(*values)
     rows, mark, check = data.table.agg(F.count("*"), F.bit_xor(row), F.bit_xor(F.xxhash64(row))).head()
     budget = f"{settings.trials}-{settings.trees}-{settings.search_folds}-{settings.seed}"
@@ -364,3 +366,24 @@ def redundant_feature_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The model features in groups of near-copies, with the one to keep per group."""
     data = training_table(spark, folder)
     return feature_clusters(data.table, data.features)
+
+
+def forest_early_stopping(spark: SparkSession, folder: str, settings: ForestSettings = DEFAULT,
+                          patience: int = stopping.PATIENCE, most: int = stopping.MOST_TREES) -> DataFrame:
+    """How many trees each target's tuned forest needs: its log-scale error on the last fold per number of trees.
+
+    Ends ``patience`` trees after the best number, or at ``most``. Empty if the table has too few dates for folds.
+    """
+    data = training_table(spark, folder)
+    params = best_params(searched(data, settings))
+    folds = fo.fold_bounds(data.table, settings.backtest_folds)
+
+    def run(target):
+        frame, (_, first, last, _, _) = data.frame(target), folds[-1]
+        training, held_out = frame.where(F.col("date") < F.lit(first)), frame.where(F.col("date").between(first, last))
+        best, losses = stopping.held_out_curve(training, held_out, params, settings.trees, settings.seed, patience, most)
+        frame.unpersist()
+        return [(target, n, loss, best) for n, loss in enumerate(losses, 1)]
+
+    rows = [r for curve in fo.run_together(run, config.TARGETS if folds else (), settings.parallelism) for r in curve]
+    return spark.createDataFrame(rows, "target string, trees int, loss double, best_trees int")

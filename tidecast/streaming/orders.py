@@ -21,7 +21,7 @@ from tidecast.operators.orders import ORDER_COLUMNS, current_orders
 
 # Live folders that are merged into one.
 COMPACT_AFTER = 8
-_LOG = "step int, batch int, folders array<string>"
+_LOG = "step int, start date, folders array<string>"
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -52,29 +52,30 @@ def feed_between(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def upsert_batches(spark: SparkSession, root: str, feed: DataFrame, bounds: Iterable[tuple[int, dt.date, dt.date]],
                    compact_after: int = COMPACT_AFTER) -> DataFrame:
-    """Apply numbered spans of the feed in order to the current-orders table under ``root``.
+    """Apply spans of the feed in order to the current-orders table under ``root``.
 
-    Batches at or below the last committed number are skipped, so a restarted run resumes where it stopped.
-    Returns the table after the last batch.
+    A restarted run takes up the last committed span again, since more of its rows may have arrived, and skips those
+    that start before it. Returns the table after the last batch.
     """
     step, done, live = _last_commit(spark, root)
     own: set[str] = set()
 
-    def commit(batch: int, rows: DataFrame, others: list[str]) -> None:
+    def commit(start: dt.date, rows: DataFrame, others: list[str]) -> None:
         nonlocal step, done, live
         folder = f"orders-{uuid.uuid4().hex}"
         rows.write.parquet(os.path.join(root, folder))
         own.add(folder)
-        step, done, live = step + 1, batch, [*others, folder]
+        step, done, live = step + 1, start, [*others, folder]
         spark.createDataFrame([(step, done, live)], _LOG).coalesce(1).write.mode("append").json(os.path.join(root, "_commits"))
 
-    for n, start, end in bounds:
-        if n <= done:
+    resumed = done
+    for _, start, end in bounds:
+        if resumed and start < resumed:
             continue
-        commit(n, current_orders(feed_between(feed, start, end)), live)
+        commit(start, current_orders(feed_between(feed, start, end)), live)
         if len(live) > compact_after:
             merged = list(live)
-            commit(n, current_orders(_read(spark, root, merged)), [])
+            commit(start, current_orders(_read(spark, root, merged)), [])
             # Folders of an earlier run may still be read elsewhere; only those of this run go.
             _delete(spark, [os.path.join(root, f) for f in merged if f in own])
     if not live:
@@ -82,12 +83,12 @@ def upsert_batches(spark: SparkSession, root: str, feed: DataFrame, bounds: Iter
     return current_orders(_read(spark, root, live))
 
 
-def _last_commit(spark: SparkSession, root: str) -> tuple[int, int, list[str]]:
+def _last_commit(spark: SparkSession, root: str) -> tuple[int, dt.date | None, list[str]]:
     try:
         row = spark.read.schema(_LOG).json(os.path.join(root, "_commits")).orderBy(F.desc("step")).head()
     except AnalysisException:
         row = None
-    return (row["step"], row["batch"], row["folders"]) if row else (-1, -1, [])
+    return (row["step"], row["start"], row["folders"]) if row else (-1, None, [])
 
 
 def _read(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:

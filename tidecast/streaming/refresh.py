@@ -93,7 +93,7 @@ def stored_series(spark: SparkSession, root: str, as_of: dt.date | None = None)
         raise ValueError("no date was committed")
     runs = spark.createDataFrame(list(done.items()), "batch date, of_run string")
     paths = [f"{root}/changes/{run}" for run in sorted(set(done.values()))]
-    changes = spark.read.parquet(*paths).withColumn("run", F.regexp_extract(F.input_file_name(), "(run-[0-9a-f]+)", 1))
+    changes = spark.read.parquet(*paths).withColumn("run", F.regexp_extract(F.input_file_name(), "/changes/(run-[0-9a-f]+)/[^/]*$", 1))
     # A date that two runs worked out at the same time counts once.
     changes = changes.join(runs, (changes["batch"] == runs["batch"]) & (F.col("run") == F.col("of_run"))).drop(runs["batch"])
     if as_of:

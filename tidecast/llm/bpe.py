@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidecast.llm.words import BYTE_SYMBOLS, Vocabulary, WordSplitter
 
 # Pieces of text whose encodings a Python worker keeps; all are dropped when there are more.
-KEPT_PIECES = 200_000
+KEPT_PIECES = 120_000
 # Longer pieces are not kept, so that the kept ones have a bounded size.
 _LONGEST_KEPT = 100
 # Pairs of tokens whose compatibility a Python worker keeps.

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,8 +62,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     re-reads the checkpoint instead of recomputing the whole plan.
     """
     checkpoint_root(df.sparkSession)
-    # Persist first so that writing the checkpoint does not compute the plan a second time.
-    cached = df.persist()
+    # Persist first so that writing the checkpoint does not compute the plan a second time; on disk, as it is read once.
+    cached = df.persist(StorageLevel.DISK_ONLY)
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out

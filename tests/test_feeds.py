@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same
 from tidecast.operators.orders import ORDER_COLUMNS, current_orders, valid_lines
 from tidecast.operators.rollup import daily_sales
+from tidecast.plans import feeds as fd
 from tidecast.sources.tables import SCHEMAS
 from tidecast.streaming import orders as so
 from tidecast.streaming import traffic as st
@@ -150,3 +151,23 @@ def test_ingest_writes_clean_and_quarantine_tables(spark, small_folder, tmp_path
     assert clean_o.count() + sum(v for k, v in rejected.items() if k[0] == "shop_orders") == n_o
     assert clean_l.count() + sum(v for k, v in rejected.items() if k[0] == "order_lines") == n_l
     assert clean_o.count() == clean_o.distinct().count()
+
+
+def test_ledger_is_the_same_for_any_batches_order_and_restart(spark, tmp_path):
+    # Each file is a batch; the later versions of orders come first, and some rows twice.
+    folder = tmp_path / "tables"
+    arriving = folder / "shop_orders.parquet"
+    lines, products = _lines_products(spark)
+    lines.write.parquet(str(folder / "order_lines.parquet"))
+    products.write.parquet(str(folder / "products.parquet"))
+    days = [batch for _, batch in _by_day(_feed(spark))]
+    for part in (days[3:], days[1:4], days[:3]):
+        for batch in part:
+            batch.coalesce(1).write.mode("append").parquet(str(arriving))
+        got = fd.sales_revision_ledger(spark, str(folder), str(tmp_path / "state"), files_per_trigger=1).toPandas()
+        want = fd.sales_revision_ledger(spark, str(folder)).toPandas()
+        assert_same(got, want)
+    daily = got.groupby("date")[["Revenue", "COGS"]].sum()
+    series = daily_sales(valid_lines(_feed(spark), lines, products)).toPandas().set_index("date")
+    assert all(abs(daily.loc[d, t] - series.loc[d, t]) < 1e-6 for d in series.index for t in daily if d in daily.index)
+    assert set(series.index[series.Revenue != 0]) <= set(daily.index)

@@ -10,6 +10,7 @@ import pytest
 from tidecast import config
 from tidecast.operators.breaks import break_months
 from tidecast.operators.clusters import feature_clusters
+from tidecast.operators.reconcile import reconcile_parts
 from tidecast.plans import csv_tables as ct
 from tidecast.plans import features as pf
 from tidecast.plans import levels as lv
@@ -111,3 +112,11 @@ def test_the_csv_table_of_the_shop_equals_its_own_features(spark, small_folder,
     assert len(got) == len(expected) and set(config.CALENDAR_COLUMNS) <= {f for _, f in got}
     for r in expected:
         assert got[r.date, r.feature] == pytest.approx(r.value, rel=1e-9, abs=1e-6), r
+
+
+def test_parts_add_up_to_the_whole(spark):
+    whole = spark.createDataFrame([(1, 10.0, 3.0), (2, 9.0, 0.0), (3, 7.0, 4.0)], "date int, Revenue double, COGS double")
+    parts = spark.createDataFrame([(1, "a", 1.0, 1.0), (1, "b", 4.0, 2.0), (2, "a", 0.0, 5.0), (2, "b", 0.0, 5.0)],
+                                  "date int, category string, Revenue double, COGS double")
+    found = {(r.date, r.category): (r.base_revenue, r.Revenue, r.COGS) for r in reconcile_parts(whole, parts, ["category"]).collect()}
+    assert found == {(1, "a"): (1.0, 2.0, 1.0), (1, "b"): (4.0, 8.0, 2.0), (2, "a"): (0.0, 4.5, 0.0), (2, "b"): (0.0, 4.5, 0.0)}

@@ -71,6 +71,7 @@ CASES = [
     (fd.current_orders_upsert, fds.CURRENT_ORDERS_UPSERT_SQL),
     (fd.daily_sales_incremental_refresh, fds.DAILY_SALES_INCREMENTAL_REFRESH_SQL),
     (fd.streaming_traffic_metrics, fds.STREAMING_TRAFFIC_METRICS_SQL),
+    (fd.sales_revision_ledger, fds.SALES_REVISION_LEDGER_SQL),
     (fd.streaming_daily_sales, fds.STREAMING_DAILY_SALES_SQL),
 ]
 

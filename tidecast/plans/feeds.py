@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators.ingest import rejection_counts, write_ingest
 from tidecast.session import scratch_path
+from tidecast.sources.files import write_parquet
 from tidecast.sources.tables import Tables, read_stream
+from tidecast.streaming import ledger as sl
 from tidecast.streaming import orders as so
 from tidecast.streaming import refresh
 from tidecast.streaming import sales as ss
@@ -67,3 +69,18 @@ def streaming_daily_sales(spark: SparkSession, folder: str, delay_days: int = 45
 def late_versions(spark: SparkSession, root: str) -> DataFrame:
     """The side table of late order versions written by the sales stream under ``root``."""
     return spark.read.parquet(os.path.join(root, "data", "late_versions")).drop("batch")
+
+
+def sales_revision_ledger(spark: SparkSession, folder: str, state: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """How each day's sales figures changed as order versions arrived, from the order feed read as a stream.
+
+    With a kept ``state`` folder, each call takes up the files that arrived since. The ledger is written there too.
+    """
+    root = state or scratch_path(spark, "sales-ledger")
+    moves = os.path.join(root, "moves")
+    feed = read_stream(spark, folder, "shop_orders", files_per_trigger)
+    sl.start_ledger_stream(feed, moves, os.path.join(root, "checkpoint")).awaitTermination()
+    t = Tables(spark, folder)
+    entries = sl.ledger(spark.read.schema(sl.MOVES).parquet(moves), refresh.order_totals(t.order_lines, t.products))
+    write_parquet(entries, os.path.join(root, "ledger"))
+    return spark.read.parquet(os.path.join(root, "ledger"))

@@ -38,3 +38,22 @@ allr AS (
 )
 SELECT table_name, reason, CAST(rows AS BIGINT) AS rows FROM allr WHERE rows > 0
 """
+
+SALES_REVISION_LEDGER_SQL = """
+WITH v AS (
+  SELECT DISTINCT order_id, updated_at,
+         CASE WHEN lower(trim(order_status)) <> 'cancelled' THEN CAST(order_ts AS DATE) END AS day FROM shop_orders
+),
+m AS (SELECT *, lag(day) OVER (PARTITION BY order_id ORDER BY updated_at) AS before FROM v),
+c AS (
+  SELECT order_id, CAST(updated_at AS DATE) AS posted_on, day AS date, 1 AS sign FROM m WHERE day IS DISTINCT FROM before AND day IS NOT NULL
+  UNION ALL SELECT order_id, CAST(updated_at AS DATE), before, -1 FROM m WHERE day IS DISTINCT FROM before AND before IS NOT NULL
+),
+t AS (
+  SELECT order_id, sum(quantity * unit_price - coalesce(discount_amount, 0)) AS r, sum(quantity * coalesce(cogs, 0)) AS g
+  FROM (SELECT DISTINCT * FROM order_lines) JOIN products USING (product_id) WHERE quantity > 0 AND unit_price IS NOT NULL GROUP BY 1
+)
+SELECT posted_on, date, count(*) FILTER (WHERE sign > 0) AS orders_added, count(*) FILTER (WHERE sign < 0) AS orders_removed,
+       sum(sign * r) AS Revenue, sum(sign * g) AS COGS
+FROM c JOIN t USING (order_id) GROUP BY 1, 2
+"""

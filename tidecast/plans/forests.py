@@ -28,6 +28,7 @@ from tidecast.operators import stopping
 from tidecast.operators.clusters import feature_clusters
 from tidecast.operators.horizon import future_feature_rows, to_wide
 from tidecast.operators.ranking import average_rank_desc
+from tidecast.operators.reconcile import reconcile_parts
 from tidecast.plans import features as pf
 from tidecast.plans.sales import category_daily_sales, category_seasonal_forecast
 from tidecast.session import checkpoint_root, cut_lineage, scratch_path
@@ -387,3 +388,20 @@ def forest_early_stopping(spark: SparkSession, folder: str, settings: ForestSett
 
     rows = [r for curve in fo.run_together(run, config.TARGETS if folds else (), settings.parallelism) for r in curve]
     return spark.createDataFrame(rows, "target string, trees int, loss double, best_trees int")
+
+
+def reconciled_forecast(spark: SparkSession, folder: str, settings: ForestSettings = DEFAULT, output: str | None = None) -> DataFrame:
+    """One set of daily forecasts in which the categories add up to the shop.
+
+    The shop's forecast comes from its tuned forest and stands; each category's is its best one, scaled on every date.
+    The forecasts are written as Parquet to ``output``, or to a new folder under the shared root.
+    """
+    shop = predict_ahead(*final_models(spark, folder, settings)).select("date", *[round2(t).alias(t) for t in config.TARGETS])
+    shop = cut_lineage(shop)
+    parts = category_best_forecast(spark, folder, settings).select("category", "date", *config.TARGETS)
+    parts = reconcile_parts(shop, parts, ["category"]).select(F.lit("category").alias("level"), "*")
+    whole = shop.select(F.lit("shop").alias("level"), F.lit("").alias("category"), "date",
+                        *[F.col(t).alias(f"base_{t.lower()}") for t in config.TARGETS], *config.TARGETS)
+    path = output or scratch_path(spark, "reconciled-forecast")
+    write_parquet(whole.unionByName(parts), path)
+    return spark.read.parquet(path)

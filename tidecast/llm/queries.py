@@ -14,6 +14,8 @@ from tidecast.llm.batches import in_small_batches
 from tidecast.session import cut_lineage, scratch_path
 
 N_SHARDS = 16
+# Letters of a token, about, for counts before a text is encoded.
+CHARS_PER_TOKEN = 4
 # The id that ends each document in token files.
 END_ID = 2
 
@@ -51,16 +53,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals by source, language and tokenizer version, after toxic documents were withdrawn.
 
-    The first batch inserts every document; the second deletes those that the labels call toxic.
+    Documents come in with a count estimated from their length, which is revised once they are encoded. Those that the
+    labels call toxic are then deleted; that batch is delivered twice and counts once.
     """
     docs = _table(spark, folder, "documents")
+    estimate = F.coalesce(F.ceil(F.length("text") / CHARS_PER_TOKEN), F.lit(0)).cast("long")
     counts = cut_lineage(docs.select(
-        "doc_id", "source", "lang", F.lit("word_bpe_49k").alias("tokenizer"), F.lit(None).cast("long").alias("old_n_tokens"),
+        "doc_id", "source", "lang", F.lit("word_bpe_49k").alias("tokenizer"), estimate.alias("old_n_tokens"),
         bpe.n_ids(bpe.encode_text(F.col("text"))).alias("n_tokens")))
     toxic = _table(spark, folder, "labels").filter("toxic = 1").select("doc_id")
     store = scratch_path(spark, "token-totals")
-    token_totals.apply_batch(counts.withColumn("change", F.lit("insert")), store, "documents")
-    token_totals.apply_batch(counts.join(toxic, "doc_id", "left_semi").withColumn("change", F.lit("delete")), store, "withdrawn")
+    arrived = counts.withColumn("n_tokens", F.col("old_n_tokens"))
+    withdrawn = counts.join(toxic, "doc_id", "left_semi").withColumn("change", F.lit("delete"))
+    token_totals.apply_batch(arrived.withColumn("change", F.lit("insert")), store, "arrived")
+    token_totals.apply_batch(counts.withColumn("change", F.lit("revise")), store, "encoded")
+    for _ in range(2):
+        token_totals.apply_batch(withdrawn, store, "withdrawn")
     return token_totals.read_totals(spark, store)
 
 

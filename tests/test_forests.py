@@ -215,3 +215,16 @@ def test_error_curve_equals_forests_of_each_size(planted):
 def test_training_windows_are_compared_on_the_same_days(spark, small_folder):
     out = pf.training_window_comparison(spark, small_folder, pf.ForestSettings(trials=1, trees=5)).toPandas()
     assert len(out) and not out.isna().any().any() and (out.mae <= out.rmse).all()
+
+
+def test_categories_add_up_to_the_shop_and_trees_are_counted(spark, small_folder, tmp_path):
+    quick = pf.ForestSettings(trials=1, trees=5)
+    out = pf.reconciled_forecast(spark, small_folder, quick, str(tmp_path / "run")).toPandas()
+    shop, parts = out[out.level == "shop"].set_index("date"), out[out.level == "category"].groupby("date")
+    assert len(shop) == 548 and (shop.Revenue == shop.base_revenue).all()
+    for t in ("Revenue", "COGS"):
+        assert parts[t].sum().to_numpy() == pytest.approx(shop[t].sort_index().to_numpy())
+    curves = pf.forest_early_stopping(spark, small_folder, quick, patience=4, most=30).toPandas()
+    for _, c in curves.groupby("target"):
+        best = c.best_trees.iloc[0]
+        assert c.trees.tolist() == list(range(1, min(best + 4, 30) + 1)) and c.loss.idxmin() == c.index[best - 1]

@@ -8,8 +8,8 @@ group is not opened; otherwise the matrix gives the exact overlap with all membe
   must share a known part of these with each other, so a set that shares fewer with all others together is done.
 * The sets left over are sorted so that similar ones mostly stand together, and groups of neighbours are joined.
   This is done in two different orders, and links most copies at a cost that grows with the number of sets.
-* Sets then query the groups that hold sets of other classes with which they share one of their rarest shingles. For
-  each shingle, the largest class only answers, so a class with a large part of all texts is never compared with itself.
+* Sets then query the groups that hold sets of larger classes, if they share enough of their rarest shingles with the
+  group as a whole.
 """
 
 from __future__ import annotations
@@ -200,7 +200,10 @@ def _links_of_neighbours(sets: DataFrame, order: int, percent: int) -> DataFrame
 
 
 def _rare_shingles(members: DataFrame, percent: int) -> DataFrame:
-    """``hash``, ``key``, ``class``, ``group``: each set's rarest shingles, of which any similar set has one among its own."""
+    """``hash``, ``needed``, ``key``, ``class``, ``group``: each set's rarest shingles.
+
+    A similar set has at least ``needed`` of them among its own rarest.
+    """
 
     def all_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,44 +218,54 @@ def _rare_shingles(members: DataFrame, percent: int) -> DataFrame:
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = []
+            chosen, needed = [], []
             for s in _unpacked(batch):
                 at = np.searchsorted(hashes[:-1], s)
                 seen = np.where(hashes[at] == s, counts[at], 0)
-                chosen.append(s[np.lexsort((s, seen))][:_missing(len(s), percent) + 1])
+                chosen.append(s[np.lexsort((s, seen))][:_missing(len(s), percent) + _surplus(len(s), percent)])
+                needed.append(_surplus(-(-len(s) * percent // 100), percent))
             of = pa.array(np.repeat(np.arange(len(chosen)), [len(c) for c in chosen]))
             columns = [pa.array(np.concatenate(chosen).view(np.int64))] if chosen else [pa.array([], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns + [batch.column(c).take(of) for c in ("key", "class", "group")], ["hash", "key", "class", "group"])
+            columns += [pa.array(needed, pa.int64()).take(of), *[batch.column(c).take(of) for c in ("key", "class", "group")]]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "needed", "key", "class", "group"])
 
-    return members.mapInArrow(rare, "hash long, key long, class long, group long")
+    return members.mapInArrow(rare, "hash long, needed long, key long, class string, group long")
 
 
 def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Sets with their ``class`` of linked sets, and their ``group`` of neighbours, named by its first member."""
+    """Sets with their ``class`` of linked sets, and their ``group`` of neighbours, named by its first member.
+
+    The name of a class starts with its size, so that larger classes come later in order.
+    """
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, members, classes in _neighbours(batches):
-            columns = [keys, classes, [keys[0]] * len(keys)]
+            columns = [pa.array(keys, pa.int64()), pa.array(classes, pa.string()), pa.array([keys[0]] * len(keys), pa.int64())]
             shingles = pa.array([m.tobytes() for m in members], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns] + [shingles], ["key", "class", "group", "shingles"])
+            yield pa.RecordBatch.from_arrays([*columns, shingles], ["key", "class", "group", "shingles"])
 
-    classes = connected_components(links)
+    classes = cut_lineage(connected_components(links))
+    sizes = cut_lineage(classes.groupBy("component").agg(F.count("*").alias("n"), F.count("*").alias("size")))
+    classes = join_by_key(classes, sizes, "component", "n")
+    name = F.format_string("%018d:%d", F.coalesce("size", F.lit(1)), F.coalesce("component", "key"))
     classed = sets.join(classes, F.col("key") == F.col("node"), "left").select(
-        "key", "shingles", F.col("marks")[0].alias("mark"), F.coalesce("component", "key").alias("class"))
+        "key", "shingles", F.col("marks")[0].alias("mark"), name.alias("class"))
     rows = classed.repartitionByRange("mark", "key").sortWithinPartitions("mark", "key")
-    return _written(rows.mapInArrow(numbered, "key long, class long, group long, shingles binary"), "shingle-groups")
+    return _written(rows.mapInArrow(numbered, "key long, class string, group long, shingles binary"), "shingle-groups")
 
 
 def _questions(members: DataFrame, percent: int) -> DataFrame:
-    """``group``, ``key`` and ``own``, the key's class: sets that may be similar to a group's members of other classes."""
+    """``group``, ``key`` and ``own``, the key's class: sets that may be similar to a group's members of larger classes.
+
+    Of two classes only the smaller one asks, so a class with a large part of all sets is never compared with itself.
+    """
     rare = cut_lineage(_rare_shingles(members, percent))
-    answers = rare.groupBy("hash", "group").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    of_class = rare.groupBy("hash", "class").agg(F.count("*").alias("n"))
-    # The class that holds a shingle most often only answers.
-    largest = of_class.groupBy("hash").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count("*").alias("classes"), F.sum("n").alias("n"))
-    asked = cut_lineage(largest.filter("classes > 1").select("hash", "largest", "n"))
-    asking = join_by_key(rare.select("hash", "key", F.col("class").alias("own")), asked, "hash", "n").filter("own != largest")
-    return asking.join(answers, "hash").filter("own != low or own != high").select("group", "key", "own").distinct()
+    answers = rare.groupBy("hash", "group").agg(F.max("class").alias("largest"))
+    held = rare.groupBy("hash").agg(F.min("class").alias("smallest"), F.max("class").alias("top"), F.count("*").alias("n"))
+    asked = cut_lineage(held.filter("smallest < top").select("hash", "top", "n"))
+    asking = join_by_key(rare.select("hash", "needed", "key", F.col("class").alias("own")), asked, "hash", "n").filter("own < top")
+    met = asking.join(answers, "hash").filter("own < largest").groupBy("group", "key", "own", "needed").agg(F.count("*").alias("n"))
+    return met.filter("n >= needed").select("group", "key", "own")
 
 
 def _links_between_classes(members: DataFrame, percent: int) -> DataFrame:
@@ -261,7 +274,7 @@ def _links_between_classes(members: DataFrame, percent: int) -> DataFrame:
     def opened(group: pa.Table, queries: pa.Table) -> pa.Table:
         links = []
         if len(group) and len(queries):
-            keys, classes = group.column("key").to_pylist(), group.column("class").to_numpy()
+            keys, classes = group.column("key").to_pylist(), np.array(group.column("class").to_pylist())
             matrix = ShingleGroup([s for b in group.to_batches() for s in _unpacked(b)])
             for batch in queries.to_batches():
                 for key, own, shingles in zip(batch.column("key").to_pylist(), batch.column("own").to_pylist(), _unpacked(batch)):

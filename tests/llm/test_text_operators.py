@@ -243,10 +243,39 @@ def test_clean_text_with_many_copies_is_kept(documents):
     assert all(r["quality"]["kept"] for r in rows)
 
 
+def sentences(n, seed):
+    """Made-up sentences with a fixed order of kinds of words."""
+    draw = random.Random(seed)
+    kinds = [["The", "One", "Every"], WORDS[2:17], ["sold", "bought", "found", "carried", "opened", "painted"], ["a", "the", "this"], WORDS[2:17],
+             ["near", "behind", "under", "after", "before"], ["our", "that", "his"], WORDS[40:50]]
+    return " ".join(" ".join(draw.choice(kind) for kind in kinds) + "." for _ in range(n))
+
+
+def test_words_in_scrambled_order_are_rejected(documents):
+    texts = [sentences(20, i) for i in range(1000)]
+    scrambled = [" ".join(random.Random(i).sample(words := sentences(20, 5000 + i).split(), len(words))) for i in range(20)]
+    rows = perplexity.rate_quality(documents(texts + scrambled)).orderBy("doc_id").collect()
+    kept = [r["quality"]["kept"] for r in rows]
+    assert sum(kept[:1000]) >= 990 and sum(kept[1000:]) <= 1
+
+
 def test_text_of_another_kind_is_above_the_band(documents):
-    model = perplexity.language_models(perplexity.count_ngrams(documents([prose(80, i) for i in range(50)])))["en"]
-    assert model.cross_entropy(prose(80, 99)) == pytest.approx(model.mean, rel=0.1)
-    assert model.cross_entropy("QX#7 ZW@9 " * 20) > 2.0 * model.mean
+    symbols = " ".join("".join(random.Random(i).sample("QXZWVKJY#7@9$3&5", 5)) for i in range(60))
+    rows = perplexity.rate_quality(documents([prose(80, i) for i in range(50)] + [symbols])).orderBy("doc_id").collect()
+    scores = [r["quality"]["cross_entropy"] for r in rows]
+    assert scores[50] > 2.0 * max(scores[:50]) and not rows[50]["quality"]["kept"]
+
+
+def test_large_models_stay_where_they_are(documents):
+    """Joined to the texts' n-grams, a model gives the same scores as when each task has it. Texts have clashing column names."""
+    texts = documents([prose(40, i) for i in range(30)] + [prose(40, 1)] * 20 + ["", None, "a", ("a b", None, "x"), (prose(30, 7), "fr", "x")])
+    texts = texts.selectExpr("*", "1 AS quality", "2 AS text_key", "3 AS key", "4 AS lang_number", "5 AS median", "6 AS cross_entropy")
+    near, far = (perplexity.rate_quality(texts, model_limit=limit).orderBy("doc_id").collect() for limit in (1 << 20, 0))
+    assert len(near) == len(far) == 55 and near[0].asDict().keys() == {*texts.columns}
+    for a, b in zip(near, far):
+        x, y = a["quality"].asDict(), b["quality"].asDict()
+        assert x.pop("cross_entropy") == pytest.approx(y.pop("cross_entropy"), abs=1e-6) and x == y
+        assert a["text"] == b["text"] and (a["key"], a["median"]) == (3, 5)
 
 
 def test_bands_follow_the_scores_of_each_language(documents):
@@ -260,21 +289,34 @@ def test_bands_follow_the_scores_of_each_language(documents):
     assert kept == [True] * 300 + [False] * 10
 
 
-def test_model_probabilities_sum_to_one(documents):
-    counts = perplexity.count_ngrams(documents([prose(200, i) for i in range(20)]))
-    model = perplexity.language_models(counts)["en"]
-    import numpy as np
-
-    grams, logs, contexts, weights = model.tables[-1]
-    for context, weight in list(zip(contexts, weights))[:50]:
-        seen = (grams >> 8) == context
-        lower_grams, lower_logs = model.tables[-2][:2]
-        in_lower = (lower_grams >> 8) == (context & 0xFF)
-        followed = np.isin(lower_grams & 0xFF, grams[seen] & 0xFF)
-        # What the context never saw is left to the shorter context, scaled by the back-off weight.
-        own = np.exp(logs[seen]).sum()
-        rest = np.exp(weight) * (1 - np.exp(lower_logs[in_lower & followed]).sum())
-        assert own + rest == pytest.approx(1, abs=1e-6)
+def plain_model(texts, order=perplexity.ORDER):
+    """Interpolated modified Kneser-Ney by its definition: the probability of each n-gram's last byte, by n-gram."""
+    grams = Counter(data[i:i + order] for t in texts for data in [b"\n" * (order - 1) + t.encode() + b"\n"] for i in range(len(data) - order + 1))
+    levels = [grams]
+    while len(next(iter(levels[0]))) > 1:
+        levels.insert(0, Counter(g[1:] for g in levels[0]))
+    shorter = None
+    for level in levels:
+        n = Counter(level.values())
+        cuts = perplexity.discounts([n[k] for k in (1, 2, 3, 4)])
+        total, left, p = Counter(), Counter(), {}
+        for g, c in level.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += cuts[min(c, 3) - 1]
+        for g, c in level.items():
+            p[g] = (c - cuts[min(c, 3) - 1] + left[g[:-1]] * (shorter[g[1:]] if shorter else 1 / 256)) / total[g[:-1]]
+        shorter = p
+    return shorter
+
+
+def test_model_matches_its_definition(documents):
+    texts = [prose(200, i) for i in range(20)]
+    rows = perplexity.model_probabilities(perplexity.count_ngrams(documents(texts + texts[:5]))).collect()
+    want = plain_model(texts)
+    got = {(r["key"] & ((1 << 8 * perplexity.ORDER) - 1)).to_bytes(perplexity.ORDER, "big"): r for r in rows}
+    assert got.keys() == want.keys()
+    assert all(r["p"] == pytest.approx(want[g], rel=1e-9) for g, r in got.items())
+    assert all((r["held_out_p"] < r["p"]) == (r["n"] == 1) for r in rows)
 
 
 # Benchmark passages.

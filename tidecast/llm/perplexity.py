@@ -1,28 +1,39 @@
-"""Quality rules: repetition rules, and perplexity bands under a character n-gram model of each language.
+"""Quality rules: repetition rules, and perplexity bands under an n-gram model of each language.
 
-The model is an interpolated modified Kneser-Ney model over the bytes of the text. Spark counts the trigrams
-of all different texts; a language has at most 256 ** 3 of them, so the counts and the model stay small
-however large the corpus is. The model is a set of sorted arrays that are searched by the n-gram's number. The
-cross-entropies of a language's different texts set its band: text far below them repeats itself, text far
-above them is not written in that language.
+The model is an interpolated modified Kneser-Ney model over the bytes of the text. Its n-grams reach from one word into the
+next, so it knows spelling, word endings and which kinds of words follow each other. Spark counts the n-grams of all
+different texts and turns the counts into probabilities with joins, so the model may grow with the corpus. A model of
+proven size goes to every task as sorted arrays; a larger one stays where it is, and the texts' n-grams are joined to it.
+
+The cross-entropies of a language's different texts set its band: text far below them repeats itself, text far above them
+is not written in that language, or not in its order.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ORDER = 3
-# A language's band reaches so many times as far from the median score as the 5th and 95th percentiles do.
-BAND_WIDTH = 5.0
-# Bytes of text whose n-grams are counted at once.
-_BLOCK = 2 << 20
+from tidecast.llm.common_keys import join_by_key
+from tidecast.session import cut_lineage, scratch_path
+
+ORDER = 5
+# An n-gram's key holds its bytes in the low bits and a number of its language above them.
+_GRAM_BITS = 8 * ORDER
+_LANG_MASK = (1 << 63 - _GRAM_BITS) - 1
+# N-grams of a model that goes to every task: 12 bytes each.
+MODEL_LIMIT = 8_000_000
+# A language's band reaches so many times as far from the median as the 5th and 95th percentiles do.
+BAND_WIDTH = 2.5
+# Scores of texts that are much shorter than this many bytes scatter by chance, and count as nearer to the median.
+STEADY_BYTES = 1000
+# N-grams that are counted at once.
+_BLOCK = 4 << 20
 _SPACES = " \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
@@ -31,101 +42,128 @@ MAX_REPEAT_PERCENT = 20
 
 
 def _framed(text: str) -> bytes:
-    return b"\n\n" + text.encode() + b"\n"
+    return b"\n" * (ORDER - 1) + text.encode() + b"\n"
 
 
-def _grams(data: bytes, order: int = ORDER) -> np.ndarray:
+def _grams(data: bytes) -> np.ndarray:
     """The numbers of all n-grams: their bytes read as one big-endian integer."""
-    raw = np.frombuffer(data, dtype=np.uint8).astype(np.int32)
-    out = np.zeros(max(0, len(raw) - order + 1), dtype=np.int32)
-    for k in range(order):
+    raw = np.frombuffer(data, dtype=np.uint8).astype(np.int64)
+    out = np.zeros(max(0, len(raw) - ORDER + 1), dtype=np.int64)
+    for k in range(ORDER):
         out = (out << 8) | raw[k:k + len(out)]
     return out
 
 
+def _lang_number(lang_col: str) -> Column:
+    """A number for each language; null is a language of its own."""
+    return F.xxhash64(F.col(lang_col).cast("string")).bitwiseAND(_LANG_MASK)
+
+
+def _texts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    """All different texts with their language's number. Null counts as empty."""
+    return docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), _lang_number(lang_col).alias("lang")).distinct()
+
+
 def count_ngrams(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Trigram counts by language over all different texts: ``lang``, ``gram``, ``n``. Null texts count nothing.
+    """How often each language's different texts hold each n-gram: ``key``, ``n``.
 
     Copies count once, or a text with many copies would seem to repeat itself.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str | None, list[bytes]] = defaultdict(list)
-        held: dict[str | None, int] = defaultdict(int)
+        waiting: dict[int, list[np.ndarray]] = defaultdict(list)
+        held: dict[int, int] = defaultdict(int)
 
-        def counted(lang: str | None) -> pa.RecordBatch:
-            grams, n = np.unique(_grams(b"".join(waiting.pop(lang))), return_counts=True)
+        def counted(lang: int) -> pa.RecordBatch:
+            grams, n = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
             held[lang] = 0
-            columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int64()), pa.array(n, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(grams | (lang << _GRAM_BITS)), pa.array(n, pa.int64())], ["key", "n"])
 
         for batch in batches:
             for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
-                data = _framed(text)
-                waiting[lang].append(data)
-                held[lang] += len(data)
+                waiting[lang].append(_grams(_framed(text)))
+                held[lang] += len(waiting[lang][-1])
                 if held[lang] >= _BLOCK:
                     yield counted(lang)
         for lang in list(waiting):
             yield counted(lang)
 
-    texts = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter("text is not null").distinct()
-    return texts.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-class KneserNey:
-    """Sorted arrays of one language's n-grams with their log probabilities and back-off weights."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order].astype(np.float64)
-        levels = [(grams, counts)]
-        for n in range(ORDER - 1, 0, -1):
-            # A shorter n-gram counts by how many different bytes it follows.
-            levels.append(tuple(np.unique(levels[-1][0] & ((1 << 8 * n) - 1), return_counts=True)))
-        self.tables = []
-        lower = np.full(1, 1 / 256)
-        at_lower = np.zeros(len(levels[-1][0]), dtype=np.int64)
-        for n, (keys, c) in enumerate(reversed(levels), 1):
-            context, start = np.unique(keys >> 8, return_index=True)
-            inside = np.repeat(np.arange(len(context)), np.diff([*start, len(keys)]))
-            total = np.add.reduceat(c, start)
-            cut = self._discounts(c)[np.minimum(c, 3).astype(np.int64)]
-            weight = np.add.reduceat(cut, start) / total
-            p = (c - cut) / total[inside] + weight[inside] * lower[at_lower]
-            self.tables.append((keys, np.log(p), context, np.log(weight)))
-            if n < ORDER:
-                lower, longer = p, levels[ORDER - n - 1][0]
-                at_lower = np.searchsorted(keys, longer & ((1 << 8 * n) - 1))
-        self.mean = float(-(counts * self.tables[-1][1]).sum() / counts.sum())
-
-    @staticmethod
-    def _discounts(c: np.ndarray) -> np.ndarray:
-        """What counts of 0, 1, 2 and more lose; one half of a count where counts of counts are missing."""
-        n = [int((c == k).sum()) for k in range(5)]
-        if not all(n[1:]):
-            return np.array([0, 0.5, 0.5, 0.5])
-        y = n[1] / (n[1] + 2 * n[2])
-        return np.array([0, *(np.clip(k - (k + 1) * y * n[k + 1] / n[k], 0.1, k - 0.1) for k in (1, 2, 3))])
-
-    def cross_entropy(self, text: str) -> float:
-        """Mean negative log probability of a byte, in nats; its exponential is the perplexity."""
-        grams = _grams(_framed(text))
-        out = np.zeros(len(grams))
-        left = np.arange(len(grams))
-        for n in range(ORDER, 0, -1):
-            keys, logs, contexts, weights = self.tables[n - 1]
-            key = grams[left] & ((1 << 8 * n) - 1)
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            found = keys[at] == key
-            out[left[found]] += logs[at[found]]
-            left, key = left[~found], key[~found] >> 8
-            if not len(left):
-                break
-            at = np.minimum(np.searchsorted(contexts, key), len(contexts) - 1)
-            out[left] += np.where(contexts[at] == key, weights[at], 0)
-        out[left] -= np.log(256)
-        return float(-out.mean())
+    return _texts(docs, text_col, lang_col).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _ending(key: Column, order: int) -> Column:
+    """The key of an n-gram's last ``order`` bytes."""
+    lang = F.shiftleft(F.shiftright(key, _GRAM_BITS), _GRAM_BITS)
+    return lang.bitwiseOR(key.bitwiseAND((1 << 8 * order) - 1))
+
+
+def discounts(n: list[int]) -> list[float]:
+    """What counts of 1, 2 and more lose, from how many n-grams have a count of 1, 2, 3 and 4."""
+    if not all(n):
+        return [0.5, 0.5, 0.5]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+
+
+def model_probabilities(counts: DataFrame) -> DataFrame:
+    """The Kneser-Ney model of the counted n-grams: ``key``, ``n``, ``p`` and ``held_out_p``.
+
+    ``p`` is the probability of the last byte after the others. ``held_out_p`` is the same for the texts that were counted: an
+    n-gram that occurs once is known from the scored text alone, so it gets what an unseen one would.
+    """
+    levels = {ORDER: counts.select("key", F.col("n").alias("c"))}
+    for order in range(ORDER - 1, 0, -1):
+        # A shorter n-gram counts by how many different bytes it follows.
+        levels[order] = levels[order + 1].groupBy(_ending(F.col("key"), order).alias("key")).agg(F.count("*").alias("c"))
+    few = [F.count_if(F.col("c") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]
+    sizes = {order: list(levels[order].agg(*few).head()) for order in levels}
+    model = None
+    for order in range(1, ORDER + 1):
+        one, two, more = discounts(sizes[order])
+        cut = F.when(F.col("c") == 1, one).when(F.col("c") == 2, two).otherwise(more)
+        context = Window.partitionBy(F.shiftright("key", 8))
+        level = levels[order].withColumn("cut", cut).select(
+            "key", "c", "cut", F.sum("c").over(context).alias("total"), F.sum("cut").over(context).alias("left"))
+        if model is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            shorter = model.select(F.col("key").alias("ending"), F.col("p").alias("shorter"))
+            level = level.join(shorter, _ending(F.col("key"), order - 1) == F.col("ending"))
+        unseen = F.col("left") / F.col("total") * F.col("shorter")
+        model = level.select("key", F.col("c").alias("n"), ((F.col("c") - F.col("cut")) / F.col("total") + unseen).alias("p"), unseen.alias("unseen"))
+    return model.select("key", "n", "p", F.when(F.col("n") == 1, F.col("unseen")).otherwise(F.col("p")).alias("held_out_p"))
+
+
+def with_cross_entropy(docs: DataFrame, model: DataFrame, limit: int = MODEL_LIMIT) -> DataFrame:
+    """Add ``cross_entropy`` to ``text``, ``lang_number`` and other columns: mean negative log probability of a byte, in nats.
+
+    The model must have counted these texts. One of at most ``limit`` n-grams goes to every task.
+    """
+    logs = model.select("key", "n", F.log("held_out_p").cast("float").alias("log"))
+    if logs.count() <= limit:
+        table = logs.select("key", "log").toArrow().sort_by("key")
+        shared = docs.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["log"].to_numpy()))
+
+        @F.arrow_udf("double")
+        def scored(texts: pa.Array, langs: pa.Array) -> pa.Array:
+            keys, values = shared.value
+            found = (np.searchsorted(keys, _grams(_framed(t)) | (n << _GRAM_BITS)) for t, n in zip(texts.to_pylist(), langs.to_pylist()))
+            return pa.array([-float(values[at].mean(dtype=np.float64)) for at in found], pa.float64())
+
+        return docs.withColumn("cross_entropy", scored("text", "lang_number"))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for score_key, text, lang in zip(*(c.to_pylist() for c in batch.columns)):
+                grams, times = np.unique(_grams(_framed(text)), return_counts=True)
+                columns = [pa.array(np.full(len(grams), score_key)), pa.array(grams | (lang << _GRAM_BITS)), pa.array(times, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["score_key", "key", "times"])
+
+    keyed = docs.withColumn("score_key", F.xxhash64("text", "lang_number"))
+    texts = keyed.groupBy("score_key").agg(F.count("*").alias("copies"))
+    held = keyed.select("score_key", "text", "lang_number").distinct().mapInArrow(listed, "score_key long, key long, times long")
+    sums = join_by_key(held, logs, "key", "n").groupBy("score_key").agg((-F.sum(F.col("times") * F.col("log")) / F.sum("times")).alias("cross_entropy"))
+    return join_by_key(keyed, cut_lineage(sums.join(texts, "score_key")), "score_key", "copies").drop("score_key")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -166,64 +204,58 @@ def text_measures(text: str) -> dict[str, int | bool]:
     }
 
 
-def language_models(counts: DataFrame) -> dict[str | None, KneserNey]:
-    """One model per language from the counts of all texts."""
-    return {
-        lang if isinstance(lang, str) else None: KneserNey(part["gram"].to_numpy(), part["n"].to_numpy())
-        for lang, part in counts.toPandas().groupby("lang", dropna=False)
-    }
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
 
 
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, cross_entropy double, kept boolean"
+def _measured_type() -> pa.DataType:
+    kinds = {"long": pa.int64(), "boolean": pa.bool_()}
+    return pa.struct([(name, kinds[kind]) for name, kind in (part.split() for part in MEASURES.split(", "))])
 
 
-def score_bands(scores: DataFrame, width: float = BAND_WIDTH) -> dict[str | None, tuple[float, float]]:
-    """Lowest and highest accepted score by language, from ``lang``, ``text_key`` and ``score`` of all texts.
+def _measured(texts: pa.Array) -> pa.Array:
+    return pa.array([text_measures(text) for text in texts.to_pylist()], _measured_type())
 
-    Copies count once. Scores are rounded, so a language has few different ones and its percentiles are exact.
-    """
-    marks = F.percentile("score", F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95)))
-    rows = scores.filter("score is not null").distinct().groupBy("lang").agg(marks.alias("marks")).collect()
-    return {lang: (mid - width * (mid - low), mid + width * (high - mid)) for lang, (low, mid, high) in rows}
 
+def score_bands(scores: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
+    """Each language's ``median`` score and the ``lowest`` and ``highest`` accepted distance from it.
 
-def rate_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", width: float = BAND_WIDTH) -> DataFrame:
-    """Add ``quality``: a struct of the text's measures, its cross-entropy and ``kept``.
-
-    A text is kept when it has MIN_WORDS words, repeats few of them, and its cross-entropy lies in the band of
-    its language, which ``width`` widens. A null language is a language of its own. Null and empty texts have no
-    words and are not kept. An input column named ``quality`` is replaced.
+    ``scores`` has ``lang_number``, ``text_key``, ``n_bytes`` and ``cross_entropy``. Copies count once. Scores are
+    rounded, so a language has few different ones and its percentiles are exact.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(language_models(count_ngrams(docs, text_col, lang_col)))
-    text, lang = F.coalesce(F.col(text_col), F.lit("")), F.col(lang_col).cast("string")
+    different = scores.filter("n_bytes > 0").distinct()
+    medians = different.groupBy("lang_number").agg(F.percentile(F.round("cross_entropy", 3), F.lit(0.5)).alias("median"))
+    marks = F.percentile(F.round(score_distance(), 3), F.array(F.lit(0.05), F.lit(0.95)))
+    reach = different.join(F.broadcast(medians), "lang_number").groupBy("lang_number", "median").agg(marks.alias("marks"))
+    # Rounding must not put a text outside the band that it sets by itself.
+    return reach.select("lang_number", "median", (F.col("marks")[0] * width - 0.001).alias("lowest"), (F.col("marks")[1] * width + 0.001).alias("highest"))
 
-    @F.arrow_udf("double")
-    def scored(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), langs.to_pylist())
-        return pa.array([_score(shared.value[lang].cross_entropy(text)) if text else None for text, lang in pairs], pa.float64())
 
-    scores = docs.select(lang.alias("lang"), F.xxhash64(text).alias("text_key"), scored(text, lang).alias("score"))
-    bands = score_bands(scores, width)
+def score_distance() -> Column:
+    """How far ``cross_entropy`` lies from ``median``; a short text of ``n_bytes`` counts as nearer."""
+    return (F.col("cross_entropy") - F.col("median")) * F.sqrt(F.col("n_bytes") / (F.col("n_bytes") + STEADY_BYTES))
 
-    @F.arrow_udf(MEASURES)
-    def rated(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        rows = []
-        for text, lang in zip(texts.to_pylist(), langs.to_pylist()):
-            row = text_measures(text)
-            row["cross_entropy"] = shared.value[lang].cross_entropy(text) if text else None
-            row["kept"] = not row["base_failed"] and bands[lang][0] <= _score(row["cross_entropy"]) <= bands[lang][1]
-            rows.append(row)
-        return pa.array(rows, rated_type())
-
-    return docs.withColumn("quality", rated(text, lang))
-
-
-def _score(cross_entropy: float) -> float:
-    return round(cross_entropy, 3)
 
+def rate_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", width: float = BAND_WIDTH,
+                 keep: list[str] | None = None, model_limit: int = MODEL_LIMIT) -> DataFrame:
+    """Add ``quality``: a struct of the text's measures, its cross-entropy and ``kept``.
 
-@lru_cache(maxsize=1)
-def rated_type() -> pa.DataType:
-    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
-    return pa.struct([(name, kinds[kind]) for name, kind in (part.split() for part in MEASURES.split(", "))])
+    A text is kept when it has MIN_WORDS words, repeats few of them, and its cross-entropy lies in the band of
+    its language, which ``width`` widens. A null language is a language of its own. Null and empty texts have no
+    words and no cross-entropy, and are not kept. An input column named ``quality`` is replaced. ``keep`` names the columns
+    to return beside it, all by default; scored rows are written to the shared folder once, so leave the text out if you can.
+    """
+    columns = [c for c in keep or docs.columns if c != "quality"]
+    model = cut_lineage(model_probabilities(cut_lineage(count_ngrams(docs, text_col, lang_col))))
+    # The input's columns go into a struct, where their names cannot clash with those used here.
+    texts = docs.select(F.struct(*columns).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), _lang_number(lang_col).alias("lang_number"))
+    path = scratch_path(docs.sparkSession, "quality")
+    with_cross_entropy(texts, model, model_limit).select(
+        "doc", "lang_number", F.xxhash64("text").alias("text_key"), F.octet_length("text").alias("n_bytes"),
+        "cross_entropy", F.arrow_udf(_measured, MEASURES)("text").alias("measures")).write.parquet(path)
+    scored = docs.sparkSession.read.parquet(path)
+    bands = score_bands(scored.select("lang_number", "text_key", "n_bytes", "cross_entropy"), width)
+    in_band = F.coalesce(score_distance().between(F.col("lowest"), F.col("highest")), F.lit(False))
+    measures = [F.col(f"measures.{part.split()[0]}") for part in MEASURES.split(", ")]
+    cross_entropy = F.when(F.col("n_bytes") > 0, F.col("cross_entropy")).alias("cross_entropy")
+    quality = F.struct(*measures, cross_entropy, (~F.col("measures.base_failed") & in_band).alias("kept"))
+    return scored.join(F.broadcast(bands), "lang_number", "left").select("doc.*", quality.alias("quality"))

@@ -96,7 +96,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures, cross-entropy and verdict."""
     docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
-    return perplexity.rate_quality(docs).select("doc_id", "quality.*")
+    return perplexity.rate_quality(docs, keep=["doc_id"]).select("doc_id", "quality.*")
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

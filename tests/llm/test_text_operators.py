@@ -316,7 +316,7 @@ def test_model_matches_its_definition(documents):
     got = {(r["key"] & ((1 << 8 * perplexity.ORDER) - 1)).to_bytes(perplexity.ORDER, "big"): r for r in rows}
     assert got.keys() == want.keys()
     assert all(r["p"] == pytest.approx(want[g], rel=1e-9) for g, r in got.items())
-    assert all((r["held_out_p"] < r["p"]) == (r["n"] == 1) for r in rows)
+    assert all(r["held_out_p"] < r["p"] if r["n"] == 1 else r["held_out_p"] == r["p"] for r in rows)
 
 
 # Benchmark passages.

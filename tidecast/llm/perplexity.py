@@ -109,7 +109,8 @@ def model_probabilities(counts: DataFrame) -> DataFrame:
     """The Kneser-Ney model of the counted n-grams: ``key``, ``n``, ``p`` and ``held_out_p``.
 
     ``p`` is the probability of the last byte after the others. ``held_out_p`` is the same for the texts that were counted: an
-    n-gram that occurs once is known from the scored text alone, so it gets what an unseen one would.
+    n-gram that occurs once is known from the scored text alone, so it gets what an unseen one would. So do its endings
+    and its context if only this n-gram holds them.
     """
     levels = {ORDER: counts.select("key", F.col("n").alias("c"))}
     for order in range(ORDER - 1, 0, -1):
@@ -125,13 +126,15 @@ def model_probabilities(counts: DataFrame) -> DataFrame:
         level = levels[order].withColumn("cut", cut).select(
             "key", "c", "cut", F.sum("c").over(context).alias("total"), F.sum("cut").over(context).alias("left"))
         if model is None:
-            level = level.withColumn("shorter", F.lit(1 / 256))
+            level = level.withColumns({"shorter": F.lit(1 / 256), "shorter_held_out": F.lit(1 / 256)})
         else:
-            shorter = model.select(F.col("key").alias("ending"), F.col("p").alias("shorter"))
+            shorter = model.select(F.col("key").alias("ending"), F.col("p").alias("shorter"), F.col("held_out_p").alias("shorter_held_out"))
             level = level.join(shorter, _ending(F.col("key"), order - 1) == F.col("ending"))
-        unseen = F.col("left") / F.col("total") * F.col("shorter")
-        model = level.select("key", F.col("c").alias("n"), ((F.col("c") - F.col("cut")) / F.col("total") + unseen).alias("p"), unseen.alias("unseen"))
-    return model.select("key", "n", "p", F.when(F.col("n") == 1, F.col("unseen")).otherwise(F.col("p")).alias("held_out_p"))
+        weight = F.col("left") / F.col("total")
+        p = (F.col("c") - F.col("cut")) / F.col("total") + weight * F.col("shorter")
+        unseen = F.when(F.col("total") == 1, 1).otherwise(weight) * F.col("shorter_held_out")
+        model = level.select("key", F.col("c").alias("n"), p.alias("p"), F.when(F.col("c") == 1, unseen).otherwise(p).alias("held_out_p"))
+    return model
 
 
 def with_cross_entropy(docs: DataFrame, model: DataFrame, limit: int = MODEL_LIMIT) -> DataFrame:

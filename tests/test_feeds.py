@@ -10,7 +10,8 @@ from tests.helpers import assert_same
 from tidecast.operators.orders import ORDER_COLUMNS, current_orders, valid_lines
 from tidecast.operators.rollup import daily_sales
 from tidecast.plans import feeds as fd
-from tidecast.sources.tables import SCHEMAS
+from tidecast.sources.tables import SCHEMAS, Tables
+from tidecast.streaming import ledger as sl
 from tidecast.streaming import orders as so
 from tidecast.streaming import traffic as st
 
@@ -171,3 +172,18 @@ def test_ledger_is_the_same_for_any_batches_order_and_restart(spark, tmp_path):
     series = daily_sales(valid_lines(_feed(spark), lines, products)).toPandas().set_index("date")
     assert all(abs(daily.loc[d, t] - series.loc[d, t]) < 1e-6 for d in series.index for t in daily if d in daily.index)
     assert set(series.index[series.Revenue != 0]) <= set(daily.index)
+
+
+def test_moves_follow_from_an_orders_latest_history(spark):
+    # Made-up histories: a version that came late changes what the first batch said, and order 2 is cancelled.
+    first, second = dt.date(2022, 3, 1), dt.date(2022, 3, 5)
+    old, new = (T0, first, first), (T0 + dt.timedelta(days=4), second, second)
+    histories = spark.createDataFrame(
+        [(1, [new], 0), (1, [new, old], 1), (2, [(new[0], second, None), old], 1)], sl.HISTORIES)
+    moves = sorted(tuple(r) for r in sl.moves_between_days(histories).collect())
+    assert moves == [(1, first, first, 1), (1, second, first, -1), (1, second, second, 1), (2, first, first, 1), (2, second, first, -1)]
+
+
+def test_the_ledgers_stream_needs_no_python_per_order(spark, small_folder):
+    plan = sl.order_histories(Tables(spark, small_folder).shop_orders)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan

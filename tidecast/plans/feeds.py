@@ -77,10 +77,10 @@ def sales_revision_ledger(spark: SparkSession, folder: str, state: str | None =
     With a kept ``state`` folder, each call takes up the files that arrived since. The ledger is written there too.
     """
     root = state or scratch_path(spark, "sales-ledger")
-    moves = os.path.join(root, "moves")
+    histories = os.path.join(root, "histories")
     feed = read_stream(spark, folder, "shop_orders", files_per_trigger)
-    sl.start_ledger_stream(feed, moves, os.path.join(root, "checkpoint")).awaitTermination()
+    sl.start_ledger_stream(feed, histories, os.path.join(root, "checkpoint")).awaitTermination()
     t = Tables(spark, folder)
-    entries = sl.ledger(spark.read.schema(sl.MOVES).parquet(moves), refresh.order_totals(t.order_lines, t.products))
+    entries = sl.ledger(spark.read.schema(sl.HISTORIES).parquet(histories), refresh.order_totals(t.order_lines, t.products))
     write_parquet(entries, os.path.join(root, "ledger"))
     return spark.read.parquet(os.path.join(root, "ledger"))

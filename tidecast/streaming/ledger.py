@@ -1,79 +1,63 @@
 """A ledger of how each day's sales change as order versions arrive.
 
-Spark keeps, for every order, when its versions were made and on which day each of them counts the order. New versions
-change the order's history of moves between days; the stream emits what is new in it, and takes back what no longer
-holds because an older version came late. Added up, the emitted moves are the same in whatever order and in however
-many batches the versions arrive. Amounts come from the order lines afterwards, so the state stays small.
+Spark keeps, for every order, when its versions were made and on which day each of them counts the order. Each
+micro-batch writes the histories that it changed to its own folder, so that a replayed batch rewrites rather than
+repeats them. The moves of an order between days follow from its latest history, and are thus the same in whatever order
+and in however many batches the versions arrive. Amounts come from the order lines afterwards, so the state stays small.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidecast.functions.columns import norm_status
 
-# Days are counted from 1970-01-01.
-MOVES = "order_id long, posted_on int, day int, added int, removed int"
-_STATE = "at array<long>, posted_on array<int>, day array<int>"
-_NOWHERE = -(1 << 31)
-
-
-def moves_between_days(versions: dict[int, tuple[int, int]]) -> Counter:
-    """How often each (date of the version, day, 1 or -1) occurs as an order moves from day to day by its versions."""
-    moves, before = Counter(), _NOWHERE
-    for _, (posted_on, day) in sorted(versions.items()):
-        if day != before:
-            moves.update((posted_on, d, sign) for d, sign in ((before, -1), (day, 1)) if d != _NOWHERE)
-            before = day
-    return moves
-
-
-def _post(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    at, posted_on, day = state.get if state.exists else ([], [], [])
-    versions = dict(zip(at, zip(posted_on, day)))
-    old = moves_between_days(versions)
-    for batch in batches:
-        versions.update(zip(batch["at"].tolist(), zip(batch["posted_on"].tolist(), batch["day"].tolist())))
-    state.update((list(versions), [p for p, _ in versions.values()], [d for _, d in versions.values()]))
-    new = moves_between_days(versions)
-    new.subtract(old)
-    rows = [(key[0], p, d, n if sign > 0 else 0, n if sign < 0 else 0) for (p, d, sign), n in new.items() if n]
-    if rows:
-        yield pd.DataFrame(rows, columns=["order_id", "posted_on", "day", "added", "removed"])
-
-
-def order_moves(feed: DataFrame) -> DataFrame:
-    """The moves of orders between days, from a stream of order versions. A cancelled or undated version counts nowhere."""
+# ``day`` is null where a version counts nowhere.
+HISTORIES = "order_id long, versions array<struct<at: timestamp_ntz, posted_on: date, day: date>>, batch long"
+
+
+def order_histories(feed: DataFrame) -> DataFrame:
+    """Every order's distinct versions, from a stream of them. A cancelled or undated version counts nowhere."""
     counts = F.coalesce(norm_status("order_status") != F.lit("cancelled"), F.lit(False))
-    versions = feed.where("updated_at is not null").select(
-        "order_id", F.unix_micros(F.col("updated_at").cast("timestamp")).alias("at"), F.unix_date(F.to_date("updated_at")).alias("posted_on"),
-        F.coalesce(F.when(counts, F.unix_date(F.to_date("order_ts"))), F.lit(_NOWHERE)).alias("day"))
-    return versions.groupBy("order_id").applyInPandasWithState(_post, MOVES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    version = F.struct(
+        F.col("updated_at").alias("at"), F.to_date("updated_at").alias("posted_on"),
+        F.when(counts, F.to_date("order_ts")).alias("day"))
+    return feed.where("updated_at is not null").groupBy("order_id").agg(F.collect_set(version).alias("versions"))
 
 
 def start_ledger_stream(feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Write the moves to ``sink``. A restart from the same ``checkpoint`` loses and repeats none."""
-    writer = order_moves(feed).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    """Write the changed histories to ``sink``. A restart from the same ``checkpoint`` loses and repeats none."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+
+    writer = order_histories(feed).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
+    return writer.start()
+
+
+def moves_between_days(histories: DataFrame) -> DataFrame:
+    """(order_id, posted_on, day, sign): where an order's versions add it to a day (1) or take it away (-1).
+
+    Histories only grow, so the one of an order's latest batch holds all its versions.
+    """
+    latest = histories.groupBy("order_id").agg(F.array_sort(F.max_by("versions", "batch")).alias("v"))
+    steps = F.transform("v", lambda x, i: F.struct(
+        x["posted_on"].alias("posted_on"), x["day"].alias("day"), F.when(i > 0, F.get("v", i - 1)["day"]).alias("before")))
+    moved = latest.select("order_id", F.inline(steps)).where(~F.col("day").eqNullSafe(F.col("before")))
+    signed = F.array(F.struct("day", F.lit(1).alias("sign")), F.struct(F.col("before").alias("day"), F.lit(-1).alias("sign")))
+    return moved.select("order_id", "posted_on", F.inline(signed)).where("day is not null")
 
 
-def ledger(moves: DataFrame, totals: DataFrame) -> DataFrame:
+def ledger(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """Orders and amounts added to and removed from each day, by the date of the versions that did so.
 
-    ``totals`` has revenue and cost per order; orders without a row there do not count. Moves that were taken back
-    cancel out before the join.
+    ``totals`` has revenue and cost per order; orders without a row there do not count.
     """
-    final = moves.groupBy("order_id", "posted_on", "day").agg(F.sum("added").alias("added"), F.sum("removed").alias("removed"))
-    net = F.col("added") - F.col("removed")
-    sums = final.where("added != 0 or removed != 0").join(totals, "order_id").groupBy("posted_on", "day").agg(
-        F.sum("added").alias("orders_added"), F.sum("removed").alias("orders_removed"),
-        F.sum(net * F.col("revenue")).cast("double").alias("Revenue"), F.sum(net * F.col("cost")).cast("double").alias("COGS"))
-    return sums.select(F.date_from_unix_date("posted_on").alias("posted_on"), F.date_from_unix_date("day").alias("date"),
-                       "orders_added", "orders_removed", "Revenue", "COGS")
+    sign = F.col("sign")
+    sums = moves_between_days(histories).join(totals, "order_id").groupBy("posted_on", "day").agg(
+        F.count_if(sign > 0).alias("orders_added"), F.count_if(sign < 0).alias("orders_removed"),
+        F.sum(sign * F.col("revenue")).cast("double").alias("Revenue"), F.sum(sign * F.col("cost")).cast("double").alias("COGS"))
+    return sums.withColumnRenamed("day", "date")

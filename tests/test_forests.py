@@ -16,6 +16,7 @@ from tidecast.operators import explain as ex
 from tidecast.operators import features as fx
 from tidecast.operators import forest as fo
 from tidecast.operators import stopping as sp
+from tidecast.operators import trees as tr
 from tidecast.plans import forests as pf
 
 
@@ -228,3 +229,21 @@ def test_categories_add_up_to_the_shop_and_trees_are_counted(spark, small_folder
     for _, c in curves.groupby("target"):
         best = c.best_trees.iloc[0]
         assert c.trees.tolist() == list(range(1, min(best + 4, 30) + 1)) and c.loss.idxmin() == c.index[best - 1]
+
+
+def test_fits_scored_in_their_tasks_equal_single_forests(planted):
+    frames = {"Revenue": planted.frame("Revenue")}
+    params, cut = fo.ForestParams(max_depth=5), dt.date(2022, 1, 1)
+    spans = (dt.date(2020, 1, 1), dt.date(2021, 12, 31)), (cut, dt.date(2022, 12, 30))
+    got = fo.held_out_errors(frames, [fo.HeldOutFit("Revenue", params, *spans)] * 2, 6, 42, floor_zero=True)
+    train = frames["Revenue"].where(F.col("date").between(*spans[0]))
+    want = fo.score(fo.fit(train, params, 6, 42), frames["Revenue"].where(F.col("date").between(*spans[1])), floor_zero=True)
+    assert got[0] == got[1] and got[0]["rmse"] == pytest.approx(want["rmse"]) and got[0]["r2"] == pytest.approx(want["r2"])
+
+
+def test_a_tree_splits_its_rows_by_value():
+    x = np.repeat(np.arange(16.0), 5)[:, None]
+    rows = {"x": x, "label": np.where(x[:, 0] < 6, 1.0, 3.0), "weight": np.ones(80)}
+    tree = tr.grow_trees(rows, [0], (6, 1.0, 1.0, 5), 42, 16)[0]
+    assert (tree["threshold"][0], list(tree["left"]), list(tree["cover"])) == (5.5, [1, -1, -1], [80, 30, 50])
+    assert tr.tree_values(tree, x) == pytest.approx(rows["label"])

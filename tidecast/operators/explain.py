@@ -1,7 +1,6 @@
 """Explanations of fitted forests: split importance and exact Shapley values.
 
-The node table of a model is read from its saved form with Spark (the model's
-``data`` folder is Parquet: one row per tree node). Importance is a grouped
+A model is saved as a table with one row per tree node. Importance is a grouped
 aggregate over that table. Shapley values are path-dependent, as TreeSHAP
 defines them: a feature outside the coalition sends a row down both branches,
 in proportion to the training weight that went there.
@@ -15,35 +14,29 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.operators.forest import Forest
 from tidecast.session import scratch_path
+from tidecast.sources.files import write_parquet
 
 
-def node_table(spark: SparkSession, model: RandomForestRegressionModel, path: str | None = None) -> DataFrame:
+def node_table(spark: SparkSession, model: Forest, path: str | None = None) -> DataFrame:
     """One row per tree node: tree, node id, children, split feature and threshold, leaf value,
     cover (total sample weight reaching the node) and gain per unit weight.
 
-    The model is saved to ``path``, or to a new folder under the shared root.
-    The layout of the saved model is read in this one place.
+    The model is saved in this form to ``path``, or to a new folder under the shared root; ``Forest(tree_arrays(...))``
+    of the saved table is the model again.
     """
     path = path or os.path.join(scratch_path(spark, "model"), "forest")
-    model.write().overwrite().save(path)
-    return spark.read.parquet(os.path.join(path, "data")).select(
-        "treeID",
-        F.col("nodeData.id").alias("node"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature_index"),
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
-        F.col("nodeData.prediction").alias("value"),
-        F.get(F.col("nodeData.impurityStats"), 0).alias("cover"),
-        F.col("nodeData.gain").alias("gain"),
-    )
+    nodes = pd.concat([pd.DataFrame(t).rename_axis("node").reset_index().assign(treeID=i) for i, t in enumerate(model.arrays)])
+    columns = ["treeID", "node", "left", "right", "feature_index", "threshold", "value", "cover", "gain"]
+    write_parquet(spark.createDataFrame(pa.Table.from_pandas(nodes[columns], preserve_index=False)).coalesce(1), path)
+    return spark.read.parquet(path)
 
 
 def tree_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -70,9 +63,9 @@ def tree_arrays(nodes: DataFrame) -> list[dict]:
     trees of depth 10 have at most 204,800 nodes, about 10 MB.
     """
     trees = []
-    for _, g in nodes.toPandas().sort_values(["treeID", "node"]).groupby("treeID", sort=True):
+    for _, g in nodes.toArrow().to_pandas().sort_values(["treeID", "node"]).groupby("treeID", sort=True):
         whole = {c: g[c].fillna(-1).to_numpy(dtype=np.int64) for c in ("left", "right", "feature_index")}
-        trees.append(whole | {c: g[c].fillna(0.0).to_numpy(dtype=float) for c in ("threshold", "value", "cover")})
+        trees.append(whole | {c: g[c].fillna(0.0).to_numpy(dtype=float) for c in ("threshold", "value", "cover", "gain")})
     return trees
 
 

@@ -1,29 +1,38 @@
-"""Random forests for daily targets with MLlib, and the time-ordered splits that score them.
+"""Random forests for daily targets, and the time-ordered splits that score them.
 
 A training table has one row per series and day, so it stays small however
-many orders lie behind it: a century of days is 36,525 rows a series. Each fit
-therefore runs over one sorted partition, which also makes it repeatable, and
-the work is spread by running many fits at once. Only parameters, fold bounds
-and scores reach the driver.
+many orders lie behind it: a century of days is 36,525 rows a series. It is
+therefore broadcast in sorted order, and the work is spread by trees: each task
+grows some trees of a forest, or all trees of one of many forests to be scored.
+No sums of nodes are shuffled, and every tree follows from the seed and its number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import datetime as dt
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast import config
 from tidecast.functions.columns import inverse_target, log_target
+from tidecast.operators import trees as tr
 from tidecast.operators.baseline import regression_metric_columns
 from tidecast.operators.features import time_series_folds
 
+# Ship the code that grows trees with the tasks, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(tr)
+
+MOST_BINS = 16
+
 
 @dataclass(frozen=True)
 class ForestParams:
@@ -76,15 +85,97 @@ def one_partition(frame: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return frame.repartition(1).sortWithinPartitions("date", *keys).cache()
 
 
-def fit(frame: DataFrame, params: ForestParams, trees: int, seed: int = config.SEED,
-        max_bins: int = 16) -> RandomForestRegressionModel:
-    """A forest of ``trees`` trees on the rows of an assembled frame that have a label."""
-    return RandomForestRegressor(
-        featuresCol="features", labelCol="label", weightCol="weight", predictionCol="z", numTrees=trees,
-        maxDepth=params.max_depth, bootstrap=False, subsamplingRate=params.subsample,
-        featureSubsetStrategy=str(round(params.feature_fraction, 6)), minInstancesPerNode=params.min_child_weight,
-        maxBins=max_bins, seed=seed,
-    ).fit(frame.where(F.col("label").isNotNull()))
+class Forest:
+    """Grown trees whose mean is the output ``z``. Its members are named as those of MLlib's models."""
+
+    def __init__(self, arrays: Sequence[dict]):
+        self.arrays = list(arrays)
+
+    @property
+    def trees(self) -> list[Forest]:
+        return [Forest([tree]) for tree in self.arrays]
+
+    @property
+    def numNodes(self) -> int:
+        return sum(len(tree["left"]) for tree in self.arrays)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the output for their vector ``features``."""
+        shared = rows.sparkSession.sparkContext.broadcast(self.arrays)
+
+        @F.pandas_udf("double")
+        def output(x: pd.Series) -> pd.Series:
+            return pd.Series(tr.forest_values(shared.value, np.stack(x.to_numpy())) if len(x) else [], dtype=float)
+
+        return rows.withColumn("z", output(vector_to_array("features")))
+
+
+def training_arrays(frame: DataFrame) -> dict[str, np.ndarray]:
+    """The rows of an assembled frame, one per series and date, as arrays."""
+    table = frame.select("date", "label", "weight", "actual", vector_to_array("features", "float32").alias("x")).toArrow()
+    arrays = {c: table[c].to_numpy() for c in ("date", "label", "weight", "actual")}
+    return arrays | {"x": table["x"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)}
+
+
+def fit(frame: DataFrame | dict, params: ForestParams, trees: int, seed: int = config.SEED, max_bins: int = MOST_BINS) -> Forest:
+    """A forest of ``trees`` trees on the rows of an assembled frame (or its ``training_arrays``) that have a label."""
+    rows = frame if isinstance(frame, dict) else training_arrays(frame)
+    spark = SparkSession.active()
+    shared, shape = spark.sparkContext.broadcast(rows), astuple(params)
+
+    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, tree in zip(batch["id"], tr.grow_trees(shared.value, batch["id"], shape, seed, max_bins)):
+                yield pd.DataFrame({"tree": number} | {c: [v] for c, v in tree.items()})
+
+    whole, parts = ("left", "right", "feature_index"), ("threshold", "value", "cover", "gain")
+    schema = ", ".join(["tree long", *[f"`{c}` array<long>" for c in whole], *[f"`{c}` array<double>" for c in parts]])
+    tasks = min(trees, 2 * spark.sparkContext.defaultParallelism)
+    grown = spark.range(0, trees, 1, tasks).mapInPandas(grow, schema).toArrow().to_pandas().sort_values("tree")
+    shared.unpersist()
+    return Forest(grown.drop(columns="tree").to_dict("records"))
+
+
+@dataclass(frozen=True)
+class HeldOutFit:
+    """A forest to be trained on one span of dates and judged on a later one; both include their ends."""
+
+    target: str
+    params: ForestParams
+    train: tuple[dt.date, dt.date]
+    held_out: tuple[dt.date, dt.date]
+    weighted: bool = True
+
+
+def held_out_errors(frames: dict[str, DataFrame], fits: Sequence[HeldOutFit], trees: int, seed: int, floor_zero: bool) -> list[dict]:
+    """RMSE, MAE and R^2 of each fit on its held-out dates, unweighted and on the original scale.
+
+    ``frames`` has the assembled frame of every target. Each fit is one task; only its held-out outputs leave it.
+    """
+    if not fits:
+        return []
+    spark = SparkSession.active()
+    jobs = [(f.target, astuple(f.params), np.array([f.train, f.held_out], dtype="datetime64[D]"), f.weighted) for f in fits]
+    shared = spark.sparkContext.broadcast(({t: training_arrays(f) for t, f in frames.items()}, jobs))
+    most_bins = MOST_BINS
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tables, jobs = shared.value
+        for number in (n for batch in batches for n in batch["id"]):
+            target, shape, spans, weighted = jobs[number]
+            table = tables[target]
+            train, held_out = ({c: v[(table["date"] >= a) & (table["date"] <= z)] for c, v in table.items()} for a, z in spans)
+            if not weighted:
+                train["weight"] = np.ones(len(train["label"]))
+            z = tr.forest_values(tr.grow_trees(train, range(trees), shape, seed, most_bins), held_out["x"].astype(float))
+            yield pd.DataFrame({"fit": number, "actual": held_out["actual"], "z": z})
+
+    outputs = spark.range(0, len(fits), 1, len(fits)).mapInPandas(run, "fit long, actual double, z double")
+    scored = outputs.select("fit", "actual", inverse_target("z", floor_zero).alias("pred"))
+    rows = [r.asDict() for r in scored.groupBy("fit").agg(*regression_metric_columns()).collect()]
+    errors = {r.pop("fit"): r for r in rows}
+    shared.unpersist()
+    return [errors[i] for i in range(len(fits))]
 
 
 def fold_bounds(dates: DataFrame, k: int) -> list[tuple]:
@@ -97,7 +188,7 @@ def fold_bounds(dates: DataFrame, k: int) -> list[tuple]:
     return sorted(tuple(r) for r in rows.collect())
 
 
-def score(model: RandomForestRegressionModel, rows: DataFrame, floor_zero: bool) -> dict:
+def score(model: Forest, rows: DataFrame, floor_zero: bool) -> dict:
     """RMSE, MAE and R^2 of the model on ``rows``, unweighted and on the original scale."""
     scored = model.transform(rows).select("actual", inverse_target("z", floor_zero).alias("pred"))
     return scored.agg(*regression_metric_columns()).head().asDict()

@@ -86,6 +86,12 @@ def training_table(spark: SparkSession, folder: str) -> TrainingTable:
 # ---- search and backtest -------------------------------------------------------------------
 
 
+def spans(fold: tuple) -> tuple[tuple, tuple]:
+    """The first and last dates to train on and to validate on, of one of ``fold_bounds``."""
+    _, first, last, _, _ = fold
+    return (dt.date.min, first - dt.timedelta(days=1)), (first, last)
+
+
 def search(data: TrainingTable, settings: ForestSettings = DEFAULT) -> DataFrame:
     """One row per seeded trial: its parameters, and its mean RMSE over both targets and all folds.
 
@@ -94,24 +100,15 @@ def search(data: TrainingTable, settings: ForestSettings = DEFAULT) -> DataFrame
     """
     candidates = fo.draw_candidates(settings.trials, settings.seed)
     frames = {t: data.frame(t) for t in config.TARGETS}
-    jobs = [(i, t, fold) for i in range(len(candidates)) for t in config.TARGETS
-            for fold in fo.fold_bounds(data.table, settings.search_folds)]
-
-    def run(job):
-        i, target, (_, first, last, _, _) = job
-        rows = frames[target]
-        model = fo.fit(rows.where(F.col("date") < F.lit(first)), candidates[i], settings.trees, settings.seed)
-        rmse = fo.score(model, rows.where(F.col("date").between(first, last)), floor_zero=False)["rmse"]
-        return i, model.getNumTrees, rmse
-
-    fits = fo.run_together(run, jobs, settings.parallelism)
+    folds = fo.fold_bounds(data.table, settings.search_folds)
+    fits = [fo.HeldOutFit(t, params, *spans(fold)) for params in candidates for t in config.TARGETS for fold in folds]
+    scores = [e["rmse"] for e in fo.held_out_errors(frames, fits, settings.trees, settings.seed, floor_zero=False)]
     for frame in frames.values():
         frame.unpersist()
-    rows = []
+    rows, each = [], len(config.TARGETS) * len(folds)
     for i, params in enumerate(candidates):
-        mine = [(trees, rmse) for j, trees, rmse in fits if j == i]
-        score = sum(rmse for _, rmse in mine) / len(mine) if mine else None
-        rows.append({"trial": i, **asdict(params), "trees": min((n for n, _ in mine), default=settings.trees), "score": score})
+        score = sum(scores[i * each:(i + 1) * each]) / each if each else None
+        rows.append({"trial": i, **asdict(params), "trees": settings.trees, "score": score})
     best = min(rows, key=lambda r: (r["score"] or 0.0, r["trial"]))
     return data.table.sparkSession.createDataFrame([r | {"is_best": r is best} for r in rows], TRIALS_SCHEMA)
 
@@ -128,7 +125,7 @@ def searched(data: TrainingTable, settings: ForestSettings = DEFAULT) -> DataFra
     row = F.xxhash64(*values)
     rows, mark, check = data.table.agg(F.count("*"), F.bit_xor(row), F.bit_xor(F.xxhash64(row))).head()
     budget = f"{settings.trials}-{settings.trees}-{settings.search_folds}-{settings.seed}"
-    path = os.path.join(checkpoint_root(spark), f"forest-search-{budget}-{rows}-{mark}-{check}")
+    path = os.path.join(checkpoint_root(spark), f"forest-trials-{budget}-{rows}-{mark}-{check}")
     try:
         saved = spark.read.schema(TRIALS_SCHEMA).parquet(path)
         if saved.count() == settings.trials:
@@ -149,17 +146,13 @@ def backtest(data: TrainingTable, params: fo.ForestParams, settings: ForestSetti
     """Per target and fold, the errors of a forest trained on earlier dates; fold -1 holds the plain means."""
     frames = {t: data.frame(t) for t in config.TARGETS}
     jobs = [(t, fold) for t in config.TARGETS for fold in fo.fold_bounds(data.table, settings.backtest_folds)]
-
-    def run(job):
-        target, (fold, first, last, train, validation) = job
-        rows = frames[target]
-        model = fo.fit(rows.where(F.col("date") < F.lit(first)), params, settings.trees, settings.seed)
-        m = fo.score(model, rows.where(F.col("date").between(first, last)), floor_zero=True)
-        return target, fold, train, validation, m["rmse"], m["mae"], m["r2"]
-
-    rows = data.table.sparkSession.createDataFrame(fo.run_together(run, jobs, settings.parallelism), METRICS_SCHEMA)
+    fits = [fo.HeldOutFit(t, params, *spans(fold)) for t, fold in jobs]
+    errors = fo.held_out_errors(frames, fits, settings.trees, settings.seed, floor_zero=True)
     for frame in frames.values():
         frame.unpersist()
+    rows = data.table.sparkSession.createDataFrame(
+        [(t, fold, train, validation, m["rmse"], m["mae"], m["r2"])
+         for (t, (fold, _, _, train, validation)), m in zip(jobs, errors)], METRICS_SCHEMA)
     means = rows.groupBy("target").agg(
         F.lit(-1).alias("fold"), *[F.avg(c).cast("bigint").alias(c) for c in ("train_rows", "validation_rows")],
         *[F.avg(c).alias(c) for c in ("rmse", "mae", "r2")],
@@ -284,23 +277,14 @@ def training_window_comparison(spark: SparkSession, folder: str, settings: Fores
     """Errors in 2021-2022 of forests trained on all history, on weighted history and on 2017 onward."""
     data = training_table(spark, folder)
     frames = {t: data.frame(t) for t in config.TARGETS}
-    year = F.year("date")
-    equal = F.lit(1.0)
-    policies = {"all": (year <= 2020, equal), "recency": (year <= 2020, F.col("weight")),
-                "since_2017": (year.between(2017, 2020), equal)}
-
-    def run(job):
-        target, policy = job
-        span, weight = policies[policy]
-        train = frames[target].where(span).withColumn("weight", weight)
-        held_out = frames[target].where(year.between(2021, 2022))
-        sizes = train.count(), held_out.count()
-        if not all(sizes):
-            return target, policy, *sizes, None, None, None
-        m = fo.score(fo.fit(train, params, settings.trees, settings.seed), held_out, floor_zero=True)
-        return target, policy, *sizes, m["rmse"], m["mae"], m["r2"]
-
-    rows = fo.run_together(run, [(t, p) for t in config.TARGETS for p in policies], settings.parallelism)
+    early, held_out = (dt.date.min, dt.date(2020, 12, 31)), (dt.date(2021, 1, 1), dt.date(2022, 12, 31))
+    policies = {"all": (early, False), "recency": (early, True), "since_2017": ((dt.date(2017, 1, 1), early[1]), False)}
+    dates = [r["date"] for r in data.table.select("date").collect()]
+    sizes = {p: tuple(sum(a <= d <= z for d in dates) for a, z in (train, held_out)) for p, (train, _) in policies.items()}
+    jobs = [(t, p) for t in config.TARGETS for p in policies]
+    fits = {job: fo.HeldOutFit(job[0], params, policies[job[1]][0], held_out, policies[job[1]][1]) for job in jobs if all(sizes[job[1]])}
+    errors = dict(zip(fits, fo.held_out_errors(frames, list(fits.values()), settings.trees, settings.seed, floor_zero=True)))
+    rows = [(t, p, *sizes[p], *[errors.get((t, p), {}).get(m) for m in ("rmse", "mae", "r2")]) for t, p in jobs]
     schema = "target string, policy string, train_rows bigint, validation_rows bigint, rmse double, mae double, r2 double"
     order = Window.partitionBy("target").orderBy(F.asc_nulls_last("rmse"), "policy")
     best = (F.row_number().over(order) == 1) & F.col("rmse").isNotNull()

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same
+from tidecast.operators import orders
 from tidecast.operators.orders import ORDER_COLUMNS, current_orders, valid_lines
 from tidecast.operators.rollup import daily_sales
 from tidecast.plans import feeds as fd
@@ -187,3 +188,10 @@ def test_moves_follow_from_an_orders_latest_history(spark):
 def test_the_ledgers_stream_needs_no_python_per_order(spark, small_folder):
     plan = sl.order_histories(Tables(spark, small_folder).shop_orders)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_more_orders_are_dealt_out_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(orders, "ROWS_PER_PART", 10)
+    feed = spark.range(400).selectExpr("id % 200 AS order_id", "id AS line_no")
+    parts = orders.distinct_lines(feed)
+    assert parts.count() == 400 and parts.rdd.getNumPartitions() == 40

@@ -3,9 +3,8 @@
 The order table is a change feed with one row per order version. The current
 version of an order is its row with the greatest ``updated_at``; versions equal
 in ``order_id`` and ``updated_at`` are identical copies. The current version is
-taken with a grouped ``max_by``, which Spark computes with a partial
-aggregate before the shuffle, so an order with many versions is collapsed on
-the map side and never gathered whole into one task.
+taken with a grouped ``max_by``. Large tables are dealt out by order in parts of
+a fixed size first, so that a task's memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -21,6 +20,16 @@ ORDER_COLUMNS = (
     "shipping_fee", "shipped_at", "delivered_at", "updated_at",
 )
 
+ROWS_PER_PART = 500_000
+
+
+def by_order(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by ``order_id``; more rows than the session's shuffle partitions should hold get more parts."""
+    parts = rows.count() // ROWS_PER_PART
+    if parts > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(parts, "order_id")
+    return rows.repartition("order_id")
+
 
 def latest_versions(orders: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """One row per ``order_id``: the listed columns of its latest version.
@@ -36,7 +45,7 @@ def latest_versions(orders: DataFrame, columns: tuple[str, ...] | list[str] | No
         keep_with_version = keep
     packed = F.struct(*[F.col(c) for c in keep_with_version])
     latest = (
-        orders.where(F.col("updated_at").isNotNull())
+        by_order(orders.where(F.col("updated_at").isNotNull()))
         .groupBy("order_id")
         .agg(F.max_by(packed, F.col("updated_at")).alias("v"))
     )
@@ -55,7 +64,7 @@ def latest_values(orders: DataFrame, values: dict) -> DataFrame:
     ``order_id`` and ``updated_at`` are identical, so column-wise picks agree.
     """
     return (
-        orders.where(F.col("updated_at").isNotNull())
+        by_order(orders.where(F.col("updated_at").isNotNull()))
         .groupBy("order_id")
         .agg(*[F.max_by(expr, F.col("updated_at")).alias(name) for name, expr in values.items()])
     )
@@ -97,7 +106,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     The lines are dealt out by order, so that a join or sum by order needs no second shuffle.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
+    return by_order(lines).dropDuplicates(["order_id", "line_no"])
 
 
 def valid_lines(orders: DataFrame, lines: DataFrame, products: DataFrame,

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,14 @@ def test_no_texts_and_rows_without_an_id(spark, documents):
     rows = [(None, "a b"), (None, "a b"), (3, "x"), (2, "X"), (3, "x"), (None, None)]
     found = group_similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(None, 1, None)] * 2 + [(3, 1, 2)] * 2 + [(2, 1, 2), (None, 0, None)], key=str)
+
+
+def test_versions_that_differ_too_much_do_not_query_each_other(spark):
+    rng = np.random.default_rng(3)
+    base, rows = rng.integers(0, 1 << 63, 150, dtype=np.uint64), []
+    # Made-up sets: each shares 85 percent with the base, so any two are below 80 percent.
+    for key in range(200):
+        own = np.sort(np.concatenate([rng.choice(base, 128, replace=False), rng.integers(0, 1 << 63, 22, dtype=np.uint64)]))
+        rows.append((key, f"{1:018d}:{key}", key // 20, bytearray(own.tobytes())))
+    members = spark.createDataFrame(rows, "key long, class string, group long, shingles binary")
+    assert similar_texts._questions(members, 80).count() == 0
